@@ -46,7 +46,7 @@ def norm(v, digits: int = 9):
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict") and isinstance(v, tuple):
-        return tuple(norm(x, digits) for x in v)
+        return tuple(sorted((k, norm(x, digits)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     return v
