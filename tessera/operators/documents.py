@@ -45,3 +45,82 @@ def count_documents(df: DataFrame, **standing: Column) -> DataFrame:
     """One row: ``total`` rows and, for each named standing filter, the rows passing it."""
     return df.agg(F.count(F.lit(1)).alias("total"),
                   *[F.count_if(cond).alias(name) for name, cond in standing.items()])
+
+
+def _path_tree(paths: list[str]) -> dict:
+    tree: dict = {}
+    for p in paths:
+        node = tree
+        for s in p.split("."):
+            node = node.setdefault(s, {})
+    return tree
+
+
+def _build(col: Column, node: dict) -> Column:
+    fields = [(_build(col.getField(name), sub) if sub else col.getField(name)).alias(name)
+              for name, sub in node.items()]
+    return F.when(col.isNull(), F.lit(None)).otherwise(F.struct(*fields))
+
+
+def project_fields(df: DataFrame, include: list[str] | None = None, exclude: list[str] | None = None) -> DataFrame:
+    """Keep (``include``) or drop (``exclude``) top-level fields and nested subfields by dotted path.
+
+    A kept subfield keeps its parent's null: a null parent stays null rather
+    than becoming a struct of nulls.
+    """
+    if include:
+        tree = _path_tree(include)
+        cols = [(_build(F.col(f"`{name}`"), sub) if sub else F.col(f"`{name}`")).alias(name)
+                for name, sub in tree.items()]
+        df = df.select(*cols)
+    for path in exclude or []:
+        head, _, rest = path.partition(".")
+        if not rest:
+            df = df.drop(head)
+        else:
+            df = df.withColumn(head, F.col(f"`{head}`").dropFields(rest))
+    return df
+
+
+def map_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Read side of a column mapping: each new name takes the value at its dotted source path."""
+    return df.select(*[extract_path(src).alias(name) for name, src in mapping.items()])
+
+
+def unmap_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Write side of a column mapping: flat columns go back under their full nested paths.
+
+    A rebuilt struct whose fields are all null is written as null.
+    """
+    tree: dict = {}
+    for name, src in mapping.items():
+        node = tree
+        steps = src.split(".")
+        for s in steps[:-1]:
+            node = node.setdefault(s, {})
+        node[steps[-1]] = name
+
+    def build(node) -> Column:
+        fields = [(build(v) if isinstance(v, dict) else F.col(f"`{v}`")).alias(k) for k, v in node.items()]
+        s = F.struct(*fields)
+        return F.when(F.coalesce(*[F.col(f"`{c}`").isNotNull() for c in _leaves(node)]), s)
+
+    return df.select(*[(build(v) if isinstance(v, dict) else F.col(f"`{v}`")).alias(k) for k, v in tree.items()])
+
+
+def _leaves(node: dict) -> list[str]:
+    out = []
+    for v in node.values():
+        out.extend(_leaves(v) if isinstance(v, dict) else [v])
+    return out
+
+
+def hoist_map(df: DataFrame, map_col: str, keys: list[str]) -> DataFrame:
+    """Lift the entries of a map column to top-level fields (null when the key or map is absent)."""
+    others = [F.col(f"`{c}`") for c in df.columns if c != map_col]
+    return df.select(*others, *[F.try_element_at(F.col(map_col), F.lit(k)).alias(k) for k in keys])
+
+
+def wrap_as_tuples(c: Column, field: str) -> Column:
+    """Every array element wrapped as a one-field struct; order, repeats and a null list kept."""
+    return F.transform(c, lambda x: F.struct(x.alias(field)))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ..functions.ids import (document_ref, normalize_object_id, object_id_seconds, object_id_time,
                              tagged_object_id)
 from ..operators.documents import collection_view, group_lists
-from ..operators.keyed import duplicate_keys
 from ..operators.ordering import first_n, key_range, key_range_buckets, split_points
+from ..sinks.collections import write_unique
 from ..sources.tables import read_table
 from ..store import Store
 
@@ -170,15 +170,8 @@ def device_log_split_points_approx(spark: SparkSession, data_dir: str) -> DataFr
 
 def device_logs_unique_write(spark: SparkSession, data_dir: str, on_duplicate: str = "drop") -> DataFrame:
     """Write the logs under a unique key ``_id``: duplicates dropped (or the job fails), files in key order."""
-    lg = logs(spark, data_dir)
-    if on_duplicate == "fail":
-        dup = duplicate_keys(lg, "_id").limit(1).collect()
-        if dup:
-            raise ValueError(f"duplicate _id {dup[0]['_id']!r} under a unique index")
-    elif on_duplicate != "drop":
-        raise ValueError("on_duplicate must be 'drop' or 'fail'")
-    unique = lg.repartitionByRange("_id").dropDuplicates(["_id"])
-    written = Store.for_dataset(spark, data_dir).replace("device_logs_unique", unique, sort_within=["_id"])
+    store = Store.for_dataset(spark, data_dir)
+    written = write_unique(store, "device_logs_unique", logs(spark, data_dir), "_id", on_duplicate)
     return written.orderBy("_id")
 
 
