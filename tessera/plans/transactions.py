@@ -195,3 +195,11 @@ SELECT tenant_id, 'user' AS kind, user_id AS subject_id, rank, item_id, score FR
 UNION ALL
 SELECT tenant_id, 'item', item_id, rank, other_id, sim FROM ir
 """
+
+
+def tenant_als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latent-factor model per tenant (implicit ALS on interaction counts); ten items per user."""
+    from ..operators import als
+    c = counts(spark, data_dir)
+    users, items = als.fit(c, "tenant_id", "user_id", "item_id", "score")
+    return als.recommend(users, items, "tenant_id", "user_id", "item_id", n=TOP_N)
