@@ -65,21 +65,32 @@ def _edge_shares(edges: DataFrame, partitions: int) -> DataFrame:
     return shares.repartition(partitions, "src")
 
 
-def _rank_step(shares: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
-    sent = shares.join(ranks.withColumnRenamed("vertex", "src"), "src")
-    return (sent.groupBy(F.col("dst").alias("vertex"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
-            .select("vertex", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank")))
-
-
-def _largest_change(old: DataFrame, new: DataFrame) -> DataFrame:
-    o = old.select("vertex", F.col("rank").alias("old"))
-    return (new.join(o, "vertex", "full")
-            .agg(F.max(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0)))).alias("d")))
+def _rank_round(shares: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
+    """One round as one join and one aggregation: ``(vertex, rank, change)`` for every vertex old or new.
+
+    Each rank row meets its out-edges in a single left join.  Every joined
+    row sends ``rank * share`` to the edge's target and returns the same
+    amount to its source; a source's shares sum to 1, so the returned parts
+    add up to its previous rank (a vertex without out-edges returns its whole
+    rank).  The previous ranks are therefore referenced once, the lineage
+    grows linearly, and one shuffle on the vertex yields the new rank (null
+    when nothing arrived) and the change against the previous round.
+    """
+    j = ranks.join(shares, ranks["vertex"] == shares["src"], "left")
+    none = F.lit(None).cast("double")
+    parts = F.array(
+        F.struct(F.col("dst").alias("v"), (F.col("rank") * F.col("share")).alias("c"), none.alias("o")),
+        F.struct(F.col("vertex").alias("v"), none.alias("c"),
+                 (F.col("rank") * F.coalesce(F.col("share"), F.lit(1.0))).alias("o")))
+    flows = j.select(F.explode(parts).alias("p")).where(F.col("p.v").isNotNull()).select("p.*")
+    g = flows.groupBy(F.col("v").alias("vertex")).agg(F.sum("c").alias("received"), F.sum("o").alias("old"))
+    rank = F.when(F.col("received").isNotNull(), F.lit(1.0 - damping) + F.lit(damping) * F.col("received"))
+    return g.select("vertex", rank.alias("rank"),
+                    F.abs(F.coalesce(rank, F.lit(0.0)) - F.coalesce(F.col("old"), F.lit(0.0))).alias("change"))
 
 
 def pagerank(edges: DataFrame, rounds: int = 1, damping: float = 0.85,
-             tolerance: float | None = None, batch: int = 5) -> tuple[DataFrame, int]:
+             tolerance: float | None = None) -> tuple[DataFrame, int]:
     """Unnormalised PageRank: ``rank(v) = (1 - d) + d * sum(rank(s) / out(s))``.
 
     Every vertex with an out-edge starts at 1.0.  Each round only vertices
@@ -92,46 +103,28 @@ def pagerank(edges: DataFrame, rounds: int = 1, damping: float = 0.85,
     rounds counts its whole rank), or after ``rounds`` rounds.  Returns the
     final ranks ``(vertex, rank)`` and the number of rounds run.
 
-    The edge shares are cached once, partitioned by source; the rank table is
-    produced by an aggregation on the target vertex and renamed to the source
-    key, so each round shuffles only partial sums.  Rounds run in batches of
-    ``batch``: the changes of a whole batch are measured by one job, and the
-    last ranks of each batch are checkpointed reliably to cut the lineage.
+    The edge shares are cached once, partitioned by source.  Each round is
+    one join and one aggregation that yields the new ranks and their changes
+    together, and is checkpointed reliably: the next round starts from a
+    one-node plan (plan analysis would otherwise grow with every round) and
+    a lost executor costs at most one round.  Only the rank table is
+    written, never the edges.
     """
     spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = _edge_shares(edges, parts).persist(StorageLevel.MEMORY_AND_DISK)
     ranks = (shares.select(F.col("src").alias("vertex")).distinct()
              .withColumn("rank", F.lit(1.0)))
     done = 0
-    while done < rounds:
-        steps = []
-        prev = ranks
-        for r in range(done + 1, min(done + batch, rounds) + 1):
-            new = _rank_step(shares, prev, damping).persist(StorageLevel.MEMORY_AND_DISK)
-            steps.append((r, prev, new))
-            prev = new
-        ensure_checkpoint_dir(spark)
-        last = steps[-1][2].checkpoint(eager=True)
-        steps[-1] = (steps[-1][0], steps[-1][1], last)
-        stop_at = None
+    for r in range(1, rounds + 1):
+        step = _rank_round(shares, ranks, damping).checkpoint(eager=True)
+        ranks = step.where(F.col("rank").isNotNull()).select("vertex", "rank")
+        done = r
         if tolerance is not None:
-            checks = None
-            for r, old, new in steps:
-                c = _largest_change(old, new).withColumn("round", F.lit(r))
-                checks = c if checks is None else checks.unionByName(c)
-            for row in sorted(checks.collect(), key=lambda x: x["round"]):
-                d = 0.0 if row["d"] is None else row["d"]
-                log.info("pagerank round %d: largest change %.3g", row["round"], d)
-                if d < tolerance:
-                    stop_at = row["round"]
-                    break
-        keep = stop_at if stop_at is not None else steps[-1][0]
-        chosen = next(new for r, _, new in steps if r == keep)
-        for r, _, new in steps:
-            if new is not chosen:
-                new.unpersist()
-        ranks, done = chosen, keep
-        if stop_at is not None:
-            break
+            d = step.agg(F.max("change")).first()[0]
+            d = 0.0 if d is None else d
+            log.info("pagerank round %d: largest change %.3g", r, d)
+            if d < tolerance:
+                break
     return ranks, done

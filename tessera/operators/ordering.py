@@ -100,44 +100,41 @@ TYPE_ORDER = ["minkey", "null", "number", "string", "document", "array", "binary
 _RANK = {name: i for i, name in enumerate(TYPE_ORDER)}
 
 
-def variant_type_rank(v) -> Column:
-    """Rank of a variant value in :data:`TYPE_ORDER`.
-
-    Objects shaped ``{oid, bsontype}`` are object ids, ``{$minKey}`` and
-    ``{$maxKey}`` are the bound sentinels, ``{pattern, flags}`` a regex and
-    ``{code, ...}`` code; other objects are documents.  A SQL null or a
-    variant null ranks as null.
-    """
-    t = F.schema_of_variant(v)
+def _rank_from_type(v: Column, t: Column) -> Column:
     is_obj = t.startswith("OBJECT")
-    has = lambda f: F.variant_get(v, f"$.{f}", "variant").isNotNull()
+
+    def has(name: str) -> Column:
+        return F.variant_get(v, f"$.{name}", "variant").isNotNull()
+
     return (F.when(v.isNull() | (t == "VOID"), F.lit(_RANK["null"]))
             .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
                   F.lit(_RANK["number"]))
             .when(t == "STRING", F.lit(_RANK["string"]))
+            .when(t.startswith("ARRAY"), F.lit(_RANK["array"]))
+            .when(t == "BINARY", F.lit(_RANK["binary"]))
+            .when(t == "BOOLEAN", F.lit(_RANK["boolean"]))
+            .when(t.isin("TIMESTAMP", "TIMESTAMP_NTZ", "DATE"), F.lit(_RANK["date"]))
             .when(is_obj & has("$minKey"), F.lit(_RANK["minkey"]))
             .when(is_obj & has("$maxKey"), F.lit(_RANK["maxkey"]))
             .when(is_obj & has("oid") & has("bsontype"), F.lit(_RANK["objectid"]))
             .when(is_obj & has("pattern") & has("flags"), F.lit(_RANK["regex"]))
             .when(is_obj & has("code"), F.lit(_RANK["code"]))
-            .when(is_obj, F.lit(_RANK["document"]))
-            .when(t.startswith("ARRAY"), F.lit(_RANK["array"]))
-            .when(t == "BINARY", F.lit(_RANK["binary"]))
-            .when(t == "BOOLEAN", F.lit(_RANK["boolean"]))
-            .when(t.isin("TIMESTAMP", "TIMESTAMP_NTZ", "DATE"), F.lit(_RANK["date"]))
             .otherwise(F.lit(_RANK["document"])))
 
 
-def mixed_sort_keys(v) -> list[Column]:
-    """Sort keys for a variant column: type rank, then the value compared within its type.
+def variant_type_rank(v) -> Column:
+    """Rank of a variant value in :data:`TYPE_ORDER`.
 
-    Numbers compare as doubles, strings by code point, booleans false before
-    true, dates by instant, object ids by their hex text; documents and
-    arrays fall back to their JSON text.
+    Objects shaped ``{oid, bsontype}`` are object ids, ``{$minKey}`` and
+    ``{$maxKey}`` are the bound sentinels, ``{pattern, flags}`` a regex and
+    ``{code, ...}`` code; other objects are documents.  A SQL null or a
+    variant null ranks as null.
     """
-    rank = variant_type_rank(v)
+    return _rank_from_type(v, F.schema_of_variant(v))
+
+
+def _typed_keys(v: Column, rank: Column) -> list[Column]:
     return [
-        rank,
         F.when(rank == _RANK["number"], F.try_variant_get(v, "$", "double")),
         F.when(rank == _RANK["string"], F.try_variant_get(v, "$", "string")),
         F.when(rank == _RANK["objectid"], F.try_variant_get(v, "$.oid", "string")),
@@ -147,7 +144,27 @@ def mixed_sort_keys(v) -> list[Column]:
     ]
 
 
+def mixed_sort_keys(v) -> list[Column]:
+    """Sort keys for a variant column: type rank, then the value compared within its type.
+
+    Numbers compare as doubles, strings by code point, booleans false before
+    true, dates by instant, object ids by their hex text; documents and
+    arrays fall back to their JSON text.
+    """
+    rank = variant_type_rank(v)
+    return [rank, *_typed_keys(v, rank)]
+
+
 def sort_mixed_types(df: DataFrame, col: str, *tie_breakers) -> DataFrame:
-    """Order rows by a column of mixed value types: type rank first, then the value within its type."""
+    """Order rows by a column of mixed value types: type rank first, then the value within its type.
+
+    The value's type is inspected once per row into plain sort columns, so
+    sampling for the range partitioner and the sort itself compare ordinary
+    values.
+    """
     v = F.col(col)
-    return df.orderBy(*mixed_sort_keys(v), *tie_breakers)
+    typed = df.withColumn("_t", F.schema_of_variant(v))
+    ranked = typed.withColumn("_rank", _rank_from_type(v, F.col("_t")))
+    keyed = ranked.withColumn("_k", F.struct(*[k.alias(f"k{i}") for i, k in
+                                                enumerate(_typed_keys(v, F.col("_rank")))]))
+    return keyed.orderBy(F.col("_rank"), F.col("_k"), *tie_breakers).drop("_t", "_rank", "_k")

@@ -95,7 +95,7 @@ def test_pagerank_matches_sequential_loop(spark):
     e = spark.createDataFrame(edges, "src string, dst string")
     for rounds, tol in [(3, None), (100, 1e-6)]:
         want, n_want = _brute_pagerank(edges, rounds, tol)
-        ranks, n = graph.pagerank(e, rounds=rounds, tolerance=tol, batch=4)
+        ranks, n = graph.pagerank(e, rounds=rounds, tolerance=tol)
         got = {r.vertex: r.rank for r in ranks.collect()}
         assert n == n_want
         assert got.keys() == want.keys()
