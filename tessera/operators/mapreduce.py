@@ -17,7 +17,6 @@ from typing import Any
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -125,7 +124,3 @@ def map_combine_reduce(df: DataFrame, mapper: Callable[[Doc], Iterable[tuple[Any
         return [{"_id": k, **out}]
 
     return reduce_documents(pairs, "key", reduce_key, result_schema)
-
-
-def keyed_values(df: DataFrame, key: str, value: str) -> DataFrame:
-    return df.select(F.col(key).alias("key"), F.col(value).alias("value"))

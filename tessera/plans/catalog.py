@@ -39,8 +39,9 @@ def post_time_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    tags = posts(spark, data_dir).select(F.explode("entities.hashtags").alias("h"))
-    return (tags.select(F.col("h.text").alias("hashtag")).where(F.col("hashtag").isNotNull())
+    """Hashtag occurrences; only ``entities.hashtags.text`` is read from storage."""
+    tags = posts(spark, data_dir).select(F.explode(F.col("entities.hashtags.text")).alias("hashtag"))
+    return (tags.where(F.col("hashtag").isNotNull())
             .groupBy("hashtag").agg(F.count(F.lit(1)).alias("count")))
 
 

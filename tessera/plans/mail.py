@@ -136,3 +136,24 @@ SELECT count(*) AS total, count(*) FILTER (WHERE headers IS NOT NULL AND headers
 FROM mail_messages
 """
 BODY_TO_BINARY_SQL = "SELECT mail_id, encode(body) AS body_bytes FROM mail_messages"
+
+
+def mail_sender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender: mails sent (copies included) and distinct recipients over all its mails.
+
+    A null sender is one group.  Distinct recipients are counted from the
+    pair counts, so the hot sender's recipients are de-duplicated by a
+    partial aggregation before they meet in one task.
+    """
+    m = mail(spark, data_dir)
+    sent = m.groupBy(F.col("headers").getField("From").alias("f")).agg(F.count(F.lit(1)).alias("mails"))
+    reach = pair_counts(m).groupBy("f").agg(F.count(F.lit(1)).alias("recipients"))
+    j = sent.join(reach, sent["f"].eqNullSafe(reach["f"]), "left")
+    return j.select(sent["f"], "mails", F.coalesce(F.col("recipients"), F.lit(0)).alias("recipients"))
+
+
+MAIL_SENDER_TOTALS_SQL = f"""
+WITH s AS (SELECT headers."From" AS f, count(*) AS mails FROM mail_messages GROUP BY 1),
+r AS (SELECT f, count(*) AS recipients FROM ({PAIRS_SQL}) GROUP BY f)
+SELECT s.f, s.mails, coalesce(r.recipients, 0) AS recipients FROM s LEFT JOIN r ON s.f IS NOT DISTINCT FROM r.f
+"""

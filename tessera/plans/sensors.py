@@ -243,3 +243,24 @@ DEVICE_LOGS_UNIQUE_WRITE_SQL = f"""
 {LOGS_SQL} QUALIFY row_number() OVER (PARTITION BY _id) = 1 ORDER BY _id
 """
 COPY_COLLECTION_SQL = LOGS_SQL
+
+
+def device_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and UTC day of the reading: rows, readings present, min, max and mean reading.
+
+    Late rows count on their own reading day; rows without a time are left
+    out.  Partial aggregation keeps the busiest device from landing whole in
+    one task.
+    """
+    lg = logs(spark, data_dir).where(F.col("timestamp").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    return lg.groupBy("d_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("v").alias("readings"),
+        F.min("v").alias("min_v"), F.max("v").alias("max_v"), F.avg("v").alias("avg_v"))
+
+
+DEVICE_DAILY_STATS_SQL = """
+SELECT d_id, CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) AS rows, count(v) AS readings,
+  min(v) AS min_v, max(v) AS max_v, avg(v) AS avg_v
+FROM device_logs WHERE timestamp IS NOT NULL GROUP BY 1, 2
+"""

@@ -11,7 +11,6 @@ shared mount on a cluster).
 from __future__ import annotations
 
 import bz2
-import datetime as dt
 import gzip
 import lzma
 import os
@@ -177,7 +176,3 @@ def rechunk_dump(spark: SparkSession, src: str, dst: str, target_bytes: int, cod
     register(spark)
     (plain.repartition(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
      .write.format(FORMAT).mode("append").option("codec", codec).option("input", "ranges").save(dst))
-
-
-def utc(ts: dt.datetime) -> dt.datetime:
-    return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)

@@ -106,7 +106,7 @@ def test_factor_model_ranks_held_out_items_above_random(spark):
             held.append((t, u, liked[0]))
             rows += [(t, u, i, float(rnd.randrange(1, 3))) for i in liked[1:]]
     train = spark.createDataFrame(rows, "tenant_id string, user_id long, item_id long, score double")
-    users, items = als.fit(train, "tenant_id", "user_id", "item_id", "score", rank=6, iterations=6)
+    users, items = als.fit(train, "tenant_id", "user_id", "item_id", "score", rank=6)
     uf = {(r.tenant_id, r.user_id): [r[f"f{j}"] for j in range(6)] for r in users.collect()}
     itf = {(r.tenant_id, r.item_id): [r[f"f{j}"] for j in range(6)] for r in items.collect()}
     wins = 0
