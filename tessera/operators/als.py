@@ -97,14 +97,13 @@ def fit(ratings: DataFrame, group: str, user: str, item: str, rating: str, rank:
     return users, items
 
 
-def _blocks(factors: DataFrame, group: str, ident: str, k: int, block: int, name: str) -> DataFrame:
-    sizes = factors.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_nb"))
-    f = factors.join(sizes, group)
-    return (f.withColumn(name, F.pmod(F.xxhash64(F.col(ident)), F.col("_nb")))
-            .groupBy(group, name)
+def _blocks(factors: DataFrame, group: str, ident: str, k: int, counts: DataFrame, own: str) -> DataFrame:
+    f = factors.join(counts, group)
+    return (f.withColumn(own, F.pmod(F.xxhash64(F.col(ident)), F.col(f"_n_{own}")))
+            .groupBy(group, own)
             .agg(F.collect_list(F.struct(F.col(ident).alias("id"),
                                          F.array(*[F.col(f"f{j}") for j in range(k)]).alias("v")))
-                 .alias(f"{name}_rows")))
+                 .alias(f"{own}_rows")))
 
 
 def recommend(subjects: DataFrame, candidates: DataFrame, group: str, subject: str, candidate: str,
@@ -113,11 +112,24 @@ def recommend(subjects: DataFrame, candidates: DataFrame, group: str, subject: s
 
     Returns ``(group, subject, rank, candidate, score)``; ties go to the
     smaller candidate id.  Subject and candidate ids keep their types.
+
+    Each group's subjects and candidates are hashed into blocks of about
+    ``block`` members.  Every subject block is copied once per candidate
+    block of its group and vice versa, and the copies meet on the key
+    (group, subject block, candidate block), so each block pair is its own
+    join key and a large group spreads over many tasks.
     """
     k = len([c for c in subjects.columns if c.startswith("f") and c[1:].isdigit()])
-    sb = _blocks(subjects, group, subject, k, block, "sb")
-    cb = _blocks(candidates, group, candidate, k, block, "cb")
-    pairs = sb.join(cb, group)
+    ns = subjects.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_n_sb"))
+    nc = candidates.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_n_cb"))
+    counts = ns.join(nc, group)
+    sb = _blocks(subjects, group, subject, k, counts.select(group, "_n_sb"), "sb")
+    cb = _blocks(candidates, group, candidate, k, counts.select(group, "_n_cb"), "cb")
+    sb = (sb.join(counts.select(group, "_n_cb"), group)
+          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("_n_cb") - 1))).drop("_n_cb"))
+    cb = (cb.join(counts.select(group, "_n_sb"), group)
+          .withColumn("sb", F.explode(F.sequence(F.lit(0), F.col("_n_sb") - 1))).drop("_n_sb"))
+    pairs = sb.join(cb, [group, "sb", "cb"])
     id_s = subjects.schema[subject].dataType.simpleString()
     id_c = candidates.schema[candidate].dataType.simpleString()
     gtype = subjects.schema[group].dataType.simpleString()
