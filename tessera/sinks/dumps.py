@@ -158,9 +158,15 @@ def export_dump(df: DataFrame, path: str, codec: str = "none", max_file_bytes: i
     """Write every row of ``df`` as one document into dump files under ``path`` (one or more per task).
 
     ``object_ids`` names text columns stored as object ids when they hold 24
-    hex digits.  Timestamps are stored with millisecond precision.
+    hex digits.  Timestamps are stored with millisecond precision.  An input
+    with fewer partitions than the cluster has cores is spread out first, so
+    the encoding work uses every core.
     """
-    register(df.sparkSession)
+    spark = df.sparkSession
+    register(spark)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     (df.write.format(FORMAT).mode("append")
      .option("codec", codec).option("max_file_bytes", str(max_file_bytes))
      .option("object_ids", ",".join(object_ids or []))

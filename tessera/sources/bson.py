@@ -38,54 +38,144 @@ class MaxKey:
     pass
 
 
+_NAMES: dict[str, bytes] = {}
+
+
 def _cstring(name: str) -> bytes:
-    b = name.encode("utf-8")
-    if b"\x00" in b:
-        raise ValueError(f"field name {name!r} contains a NUL byte")
-    return b + b"\x00"
-
-
-def _element(name: str, v) -> bytes:
-    key = _cstring(name)
-    if v is None:
-        return bytes([NULL]) + key
-    if isinstance(v, bool):
-        return bytes([BOOLEAN]) + key + (b"\x01" if v else b"\x00")
-    if isinstance(v, int):
-        if -(2 ** 31) <= v < 2 ** 31:
-            return bytes([INT32]) + key + _I32.pack(v)
-        return bytes([INT64]) + key + _I64.pack(v)
-    if isinstance(v, float):
-        return bytes([DOUBLE]) + key + _F64.pack(v)
-    if isinstance(v, ObjectId):
-        return bytes([OBJECT_ID]) + key + bytes.fromhex(v)
-    if isinstance(v, str):
-        b = v.encode("utf-8")
-        return bytes([STRING]) + key + _I32.pack(len(b) + 1) + b + b"\x00"
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        b = bytes(v)
-        return bytes([BINARY]) + key + _I32.pack(len(b)) + b"\x00" + b
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=dt.timezone.utc)
-        ms = (v - _EPOCH) // dt.timedelta(milliseconds=1)
-        return bytes([DATETIME]) + key + _I64.pack(ms)
-    if isinstance(v, dt.date):
-        return _element(name, dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc))
-    if isinstance(v, dict):
-        return bytes([DOCUMENT]) + key + encode(v)
-    if isinstance(v, (list, tuple)):
-        return bytes([ARRAY]) + key + encode({str(i): x for i, x in enumerate(v)})
-    if isinstance(v, MinKey):
-        return bytes([MIN_KEY]) + key
-    if isinstance(v, MaxKey):
-        return bytes([MAX_KEY]) + key
-    raise TypeError(f"cannot encode {type(v).__name__} field {name!r}")
+    b = _NAMES.get(name)
+    if b is None:
+        raw = name.encode("utf-8")
+        if b"\x00" in raw:
+            raise ValueError(f"field name {name!r} contains a NUL byte")
+        b = raw + b"\x00"
+        if len(_NAMES) < 10_000:
+            _NAMES[name] = b
+    return b
+
+
+def _put_none(buf: bytearray, key: bytes, v) -> None:
+    buf.append(NULL)
+    buf += key
+
+
+def _put_bool(buf: bytearray, key: bytes, v) -> None:
+    buf.append(BOOLEAN)
+    buf += key
+    buf.append(1 if v else 0)
+
+
+def _put_int(buf: bytearray, key: bytes, v) -> None:
+    if -(2 ** 31) <= v < 2 ** 31:
+        buf.append(INT32)
+        buf += key
+        buf += _I32.pack(v)
+    else:
+        buf.append(INT64)
+        buf += key
+        buf += _I64.pack(v)
+
+
+def _put_float(buf: bytearray, key: bytes, v) -> None:
+    buf.append(DOUBLE)
+    buf += key
+    buf += _F64.pack(v)
+
+
+def _put_oid(buf: bytearray, key: bytes, v) -> None:
+    buf.append(OBJECT_ID)
+    buf += key
+    buf += bytes.fromhex(v)
+
+
+def _put_str(buf: bytearray, key: bytes, v) -> None:
+    b = v.encode("utf-8")
+    buf.append(STRING)
+    buf += key
+    buf += _I32.pack(len(b) + 1)
+    buf += b
+    buf.append(0)
+
+
+def _put_bytes(buf: bytearray, key: bytes, v) -> None:
+    b = bytes(v)
+    buf.append(BINARY)
+    buf += key
+    buf += _I32.pack(len(b))
+    buf.append(0)
+    buf += b
+
+
+def _put_datetime(buf: bytearray, key: bytes, v) -> None:
+    if v.tzinfo is None:
+        v = v.replace(tzinfo=dt.timezone.utc)
+    buf.append(DATETIME)
+    buf += key
+    buf += _I64.pack((v - _EPOCH) // dt.timedelta(milliseconds=1))
+
+
+def _put_date(buf: bytearray, key: bytes, v) -> None:
+    _put_datetime(buf, key, dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc))
+
+
+def _put_doc(buf: bytearray, key: bytes, v) -> None:
+    buf.append(DOCUMENT)
+    buf += key
+    _write_doc(buf, v.items())
+
+
+def _put_list(buf: bytearray, key: bytes, v) -> None:
+    buf.append(ARRAY)
+    buf += key
+    _write_doc(buf, ((str(i), x) for i, x in enumerate(v)))
+
+
+def _put_min(buf: bytearray, key: bytes, v) -> None:
+    buf.append(MIN_KEY)
+    buf += key
+
+
+def _put_max(buf: bytearray, key: bytes, v) -> None:
+    buf.append(MAX_KEY)
+    buf += key
+
+
+_PUT = {
+    type(None): _put_none, bool: _put_bool, int: _put_int, float: _put_float, ObjectId: _put_oid,
+    str: _put_str, bytes: _put_bytes, bytearray: _put_bytes, memoryview: _put_bytes,
+    dt.datetime: _put_datetime, dt.date: _put_date, dict: _put_doc, list: _put_list, tuple: _put_list,
+    MinKey: _put_min, MaxKey: _put_max,
+}
+# Checked in this order for subclasses of the types above.
+_FALLBACK = [(bool, _put_bool), (int, _put_int), (float, _put_float), (ObjectId, _put_oid), (str, _put_str),
+             ((bytes, bytearray, memoryview), _put_bytes), (dt.datetime, _put_datetime), (dt.date, _put_date),
+             (dict, _put_doc), ((list, tuple), _put_list)]
+
+
+def _put(buf: bytearray, name: str, v) -> None:
+    f = _PUT.get(type(v))
+    if f is None:
+        for types, g in _FALLBACK:
+            if isinstance(v, types):
+                f = g
+                break
+        else:
+            raise TypeError(f"cannot encode {type(v).__name__} field {name!r}")
+    f(buf, _cstring(name), v)
+
+
+def _write_doc(buf: bytearray, items) -> None:
+    start = len(buf)
+    buf += b"\x00\x00\x00\x00"
+    for k, v in items:
+        _put(buf, str(k), v)
+    buf.append(0)
+    _I32.pack_into(buf, start, len(buf) - start)
 
 
 def encode(doc: dict) -> bytes:
-    body = b"".join(_element(str(k), v) for k, v in doc.items())
-    return _I32.pack(len(body) + 5) + body + b"\x00"
+    buf = bytearray()
+    _write_doc(buf, doc.items())
+    return bytes(buf)
 
 
 def _read_cstring(buf: bytes, pos: int) -> tuple[str, int]:

@@ -29,13 +29,15 @@ from urllib.parse import unquote, urlparse
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from .bson import decode, iter_documents
 
-# Default byte size of one read range.
+# Default and smallest byte size of one read range.
 DEFAULT_SPLIT_BYTES = 64 * 1024 * 1024
+MIN_SPLIT_BYTES = 1024 * 1024
 # Dump file names: a .bson suffix (any case), optionally followed by a compression suffix.
 DUMP_NAME = re.compile(r"(?i)\.bson(\.(gz|gzip|bz2|zst|zstd|xz))?$")
 RANGE_SCHEMA = "path string, start bigint, end bigint, codec string"
@@ -174,8 +176,17 @@ def decode_ranges(ranges: DataFrame, schema: T.StructType, batch_rows: int = 409
 
 def ingest_dump(spark: SparkSession, path: str, schema: T.StructType,
                 split_bytes: int = DEFAULT_SPLIT_BYTES, stock_filter: bool = True) -> DataFrame:
-    """Read every dump file under ``path`` into a DataFrame with the declared ``schema``."""
-    ranges = split_ranges(dump_files(spark, path, stock_filter), split_bytes)
+    """Read every dump file under ``path`` into a DataFrame with the declared ``schema``.
+
+    Like Spark's own file splits, a range is at most ``split_bytes`` and at
+    most the total size divided by the cluster's cores (but not under 1 MiB),
+    so a few small files still spread over every core.
+    """
+    files = dump_files(spark, path, stock_filter)
+    total = files.agg(F.sum("length")).first()[0] or 0
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = min(split_bytes, max(MIN_SPLIT_BYTES, total // max(cores, 1)))
+    ranges = split_ranges(files, split_bytes)
     from ..session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     ranges = ranges.checkpoint(eager=True)
