@@ -90,7 +90,7 @@ def _rank_round(shares: DataFrame, ranks: DataFrame, damping: float) -> DataFram
 
 
 def pagerank(edges: DataFrame, rounds: int = 1, damping: float = 0.85,
-             tolerance: float | None = None) -> tuple[DataFrame, int]:
+             tolerance: float | None = None, check_every: int = 4) -> tuple[DataFrame, int]:
     """Unnormalised PageRank: ``rank(v) = (1 - d) + d * sum(rank(s) / out(s))``.
 
     Every vertex with an out-edge starts at 1.0.  Each round only vertices
@@ -108,7 +108,9 @@ def pagerank(edges: DataFrame, rounds: int = 1, damping: float = 0.85,
     together, and is checkpointed reliably: the next round starts from a
     one-node plan (plan analysis would otherwise grow with every round) and
     a lost executor costs at most one round.  Only the rank table is
-    written, never the edges.
+    written, never the edges.  The changes of ``check_every`` rounds are
+    read together by one small job; rounds past the first one under the
+    tolerance are discarded.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -117,14 +119,30 @@ def pagerank(edges: DataFrame, rounds: int = 1, damping: float = 0.85,
     ranks = (shares.select(F.col("src").alias("vertex")).distinct()
              .withColumn("rank", F.lit(1.0)))
     done = 0
-    for r in range(1, rounds + 1):
+    pending: list[tuple[int, DataFrame]] = []
+    while done < rounds:
+        r = done + 1
         step = _rank_round(shares, ranks, damping).checkpoint(eager=True)
         ranks = step.where(F.col("rank").isNotNull()).select("vertex", "rank")
         done = r
-        if tolerance is not None:
-            d = step.agg(F.max("change")).first()[0]
-            d = 0.0 if d is None else d
-            log.info("pagerank round %d: largest change %.3g", r, d)
+        if tolerance is None:
+            continue
+        pending.append((r, step))
+        if len(pending) < check_every and r < rounds:
+            continue
+        changes = None
+        for pr, ps in pending:
+            c = ps.agg(F.max("change").alias("d")).withColumn("round", F.lit(pr))
+            changes = c if changes is None else changes.unionByName(c)
+        stop = None
+        for row in sorted(changes.collect(), key=lambda x: x["round"]):
+            d = 0.0 if row["d"] is None else row["d"]
+            log.info("pagerank round %d: largest change %.3g", row["round"], d)
             if d < tolerance:
+                stop = row["round"]
                 break
+        if stop is not None:
+            chosen = next(ps for pr, ps in pending if pr == stop)
+            return chosen.where(F.col("rank").isNotNull()).select("vertex", "rank"), stop
+        pending = []
     return ranks, done

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 2000
+DEFAULT_BLOCK_ROWS = 512
 
 
 def blocked_join(left: DataFrame, right: DataFrame, keys: list[str],

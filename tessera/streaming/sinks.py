@@ -59,10 +59,13 @@ def append_events_bucketed(events: DataFrame, target: str, checkpoint: str, buck
 
     Each bucket is its own folder ``bucket=<name>`` under ``target``.  Rows
     are shuffled by bucket first so each micro-batch writes one file per
-    bucket instead of one per task and bucket.
+    bucket instead of one per task and bucket.  The shuffle names its
+    partition count, so adaptive execution does not merge small batches into
+    a single task that would then write every bucket's file alone.
     """
     b = bucket if bucket is not None else host_day_bucket()
-    routed = events.select(b.alias("bucket"), *EVENT_COLUMNS).repartition("bucket")
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    routed = events.select(b.alias("bucket"), *EVENT_COLUMNS).repartition(parts, "bucket")
     writer = (routed.writeStream.format("parquet")
               .partitionBy("bucket").option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, target, available_now, timeout_s)
