@@ -54,3 +54,23 @@ def document_ref(collection: str, id_col) -> Column:
 def to_binary(c) -> Column:
     """UTF-8 bytes of a text column (binary input is passed through)."""
     return F.encode(_col(c), "UTF-8")
+
+
+def document_ref_from_map(map_col) -> Column:
+    """A reference built from a map holding both ``$ref`` and ``$id``; a map missing either fails the job."""
+    m = _col(map_col)
+    ref = F.try_element_at(m, F.lit("$ref"))
+    ident = F.try_element_at(m, F.lit("$id"))
+    return F.when(m.isNull(), F.lit(None)).when(
+        ref.isNull() | ident.isNull(), F.raise_error(F.lit("a document reference needs both $ref and $id"))
+    ).otherwise(F.struct(ref.cast("string").alias("ref"), ident.cast("string").alias("id")))
+
+
+def min_key() -> Column:
+    """The lowest key value: sorts before every other value in the mixed-type order."""
+    return F.to_variant_object(F.struct(F.lit(1).alias("$minKey")))
+
+
+def max_key() -> Column:
+    """The highest key value: sorts after every other value in the mixed-type order."""
+    return F.to_variant_object(F.struct(F.lit(1).alias("$maxKey")))

@@ -82,8 +82,28 @@ def project_fields(df: DataFrame, include: list[str] | None = None, exclude: lis
     return df
 
 
+def check_mapping(mapping: dict[str, str]) -> None:
+    """Reject mappings that cannot be reversed.
+
+    Two names lifted from one source path, a path that is both a leaf and a
+    parent of another path, or names differing only in case (Spark column
+    names are case-insensitive) make the write side ambiguous.
+    """
+    lowered = [n.lower() for n in mapping]
+    if len(set(lowered)) != len(lowered):
+        raise ValueError("column names in a mapping must differ beyond case")
+    sources = list(mapping.values())
+    if len(set(sources)) != len(sources):
+        raise ValueError("two columns are mapped from the same source path")
+    for a in sources:
+        for b in sources:
+            if a != b and b.startswith(a + "."):
+                raise ValueError(f"source path {a!r} is both a value and the parent of {b!r}")
+
+
 def map_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Read side of a column mapping: each new name takes the value at its dotted source path."""
+    check_mapping(mapping)
     return df.select(*[extract_path(src).alias(name) for name, src in mapping.items()])
 
 
@@ -92,6 +112,7 @@ def unmap_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
     A rebuilt struct whose fields are all null is written as null.
     """
+    check_mapping(mapping)
     tree: dict = {}
     for name, src in mapping.items():
         node = tree
@@ -124,3 +145,19 @@ def hoist_map(df: DataFrame, map_col: str, keys: list[str]) -> DataFrame:
 def wrap_as_tuples(c: Column, field: str) -> Column:
     """Every array element wrapped as a one-field struct; order, repeats and a null list kept."""
     return F.transform(c, lambda x: F.struct(x.alias(field)))
+
+
+def unwrap_single_field(c: Column, field: str) -> Column:
+    """Array of one-field structs back to an array of the bare values (the inverse of wrapping)."""
+    return F.transform(c, lambda x: x.getField(field))
+
+
+def array_member_join(left: DataFrame, array_col: str, right: DataFrame, key: str,
+                      member_name: str = "_member") -> DataFrame:
+    """Rows of ``left`` joined to the rows of ``right`` whose ``key`` is a member of ``left[array_col]``.
+
+    The array is exploded (each distinct member once) and joined on equality,
+    so the join is a plain shuffle or broadcast join, never a nested loop.
+    """
+    exploded = left.withColumn(member_name, F.explode(F.array_distinct(F.col(array_col))))
+    return exploded.join(right, exploded[member_name] == right[key]).drop(member_name)

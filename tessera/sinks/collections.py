@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.keyed import duplicate_keys
+from ..operators.keyed import duplicate_keys, latest_per_key
 from ..store import Store, _fs_and_path
 
 
@@ -30,6 +30,19 @@ def pairs_to_documents(df: DataFrame, key: str | list[str], value: str, id_wins:
     return df.select(kid.alias("_id"), F.col(value).alias("value"))
 
 
+def load_keyed_table(rows: DataFrame, schema, key: str | list[str], order: list[str]) -> DataFrame:
+    """Rows cast to the declared ``schema`` and keyed: one row per key, the greatest ``order`` winning.
+
+    Casts are strict-but-safe (``try_cast``): a value that does not fit its
+    column becomes null rather than failing the load.  Loading the same rows
+    twice gives the same table.
+    """
+    from pyspark.sql.types import StructType, _parse_datatype_string
+    st = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
+    typed = rows.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in st.fields])
+    return latest_per_key(typed, key, order)
+
+
 def insert_with_id(df: DataFrame, id_col: str | None = None) -> DataFrame:
     """Documents whose ``_id`` is taken from ``id_col``; without one every row gets a fresh unique id."""
     if id_col:
