@@ -112,7 +112,10 @@ def test_factor_model_ranks_held_out_items_above_random(spark):
     wins = 0
     for t, u, i in held:
         x = uf[(t, u)]
-        score = lambda it: sum(a * b for a, b in zip(x, itf[(t, it)])) if (t, it) in itf else -1e9
+
+        def score(it, x=x, t=t):
+            return sum(a * b for a, b in zip(x, itf[(t, it)])) if (t, it) in itf else -1e9
+
         others = [it for (tt, it) in itf if tt == t]
         rand = [score(rnd.choice(others)) for _ in range(20)]
         wins += score(i) > sorted(rand)[len(rand) // 2]

@@ -24,7 +24,10 @@ def test_append_sink_resumes_without_duplicates(spark):
     src, out, ck = (os.path.join(root, d) for d in ("in", "out", "ck"))
     _batch(spark, 0, 40).write.parquet(os.path.join(src, "b1"))
     schema = _batch(spark, 0, 1).schema
-    stream = lambda: file_stream(spark, src + "/*", schema)
+
+    def stream():
+        return file_stream(spark, src + "/*", schema)
+
     append_events(stream(), out, ck)
     assert spark.read.parquet(out).count() == 40
     _batch(spark, 40, 25).write.parquet(os.path.join(src, "b2"))
