@@ -41,3 +41,35 @@ def conform_sql_table(json_col, field: str) -> tuple[Column, Column]:
 def schemaless_document(fields: dict[str, Column]) -> Column:
     """One variant document per row built from named columns; maps and structs become objects."""
     return F.to_variant_object(F.struct(*[c.alias(n) for n, c in fields.items()]))
+
+
+def epoch_millis_to_iso(c) -> Column:
+    """Epoch milliseconds as ISO-8601 UTC text, e.g. ``2015-08-06T07:32:30.062Z``."""
+    ts = F.timestamp_millis(_col(c))
+    return F.concat(F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts),
+                                  "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit("Z"))
+
+
+def normalize_schemaless(df, ref_fields: tuple[str, str] = ("ref", "id")) -> Column:
+    """One schemaless (variant) document per row built from every column.
+
+    Timestamps and dates become epoch milliseconds, binary values their hex
+    text, and reference structs (exactly the fields ``ref`` and ``id``) maps;
+    everything else keeps its value.
+    """
+    from pyspark.sql import types as T
+    fields = {}
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        t = f.dataType
+        if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
+            c = F.unix_millis(c.cast("timestamp"))
+        elif isinstance(t, T.DateType):
+            c = F.unix_date(c).cast("bigint") * 86_400_000
+        elif isinstance(t, T.BinaryType):
+            c = F.lower(F.hex(c))
+        elif isinstance(t, T.StructType) and sorted(t.names) == sorted(ref_fields):
+            c = F.when(c.isNull(), F.lit(None)).otherwise(
+                F.create_map(*[x for n in t.names for x in (F.lit(n), c.getField(n).cast("string"))]))
+        fields[f.name] = c
+    return schemaless_document(fields)

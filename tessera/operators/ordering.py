@@ -36,13 +36,26 @@ def skip_rows(df: DataFrame, skip: int, n: int, order: list, position_col: str |
     return page
 
 
-def key_range(df: DataFrame, key: str, lo=None, hi=None) -> DataFrame:
-    """Rows with ``lo <= key < hi``; a missing bound (None) leaves that side open."""
+def key_range(df: DataFrame, key: str | list[str], lo=None, hi=None) -> DataFrame:
+    """Rows with ``lo <= key < hi``; a missing bound (None) leaves that side open.
+
+    A compound key is a list of columns with tuple bounds, compared field by
+    field like a struct.  Single-column bounds reach the Parquet scan as
+    pushed filters.
+    """
+    if isinstance(key, str):
+        k = F.col(key)
+        lo_c = F.lit(lo) if lo is not None else None
+        hi_c = F.lit(hi) if hi is not None else None
+    else:
+        k = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(key)])
+        lo_c = F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(lo)]) if lo is not None else None
+        hi_c = F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(hi)]) if hi is not None else None
     cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col(key) >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col(key) < F.lit(hi))
+    if lo_c is not None:
+        cond = cond & (k >= lo_c)
+    if hi_c is not None:
+        cond = cond & (k < hi_c)
     return df.where(cond)
 
 

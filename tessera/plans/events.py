@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import conform_sql_table, parse_integer_field, schemaless_document
+from ..functions.json import conform_sql_table, normalize_schemaless, parse_integer_field
 from ..operators.documents import hoist_map
 from ..operators.ordering import skip_rows
 from ..session import dataset_key
@@ -50,15 +50,9 @@ def hoist_event_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_event_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event as one schemaless document: times as epoch milliseconds, the metadata map as an object."""
-    ev = log_events(spark, data_dir)
-    doc = schemaless_document({
-        "timestamp": F.unix_millis("timestamp"),
-        "nanoseconds": F.col("nanoseconds"),
-        "hostname": F.col("hostname"),
-        "priority": F.col("priority"),
-        "message": F.col("message"),
-        "metadata": F.col("metadata"),
-    })
+    ev = log_events(spark, data_dir).select("timestamp", "nanoseconds", "hostname", "priority", "message",
+                                            "metadata")
+    doc = normalize_schemaless(ev)
     return ev.select(doc.alias("doc"), F.to_json(doc).alias("doc_json"))
 
 

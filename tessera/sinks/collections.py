@@ -50,23 +50,31 @@ def insert_with_id(df: DataFrame, id_col: str | None = None) -> DataFrame:
     return df.select(F.expr("uuid()").alias("_id"), *df.columns)
 
 
-def write_unique(store: Store, name: str, df: DataFrame, key: str, on_duplicate: str = "drop",
-                 order: list[str] | None = None) -> DataFrame:
-    """Write ``df`` under a unique index on ``key``, in key order.
+def write_unique(store: Store, name: str, df: DataFrame, key: str | list[str], on_duplicate: str = "drop",
+                 order: list[str] | None = None, sparse: bool = False) -> DataFrame:
+    """Write ``df`` under a unique index on ``key`` (one column or several), in key order.
 
     ``on_duplicate='drop'`` keeps one row per key (rows sharing a key are
-    assumed to be copies); ``'fail'`` raises before writing anything.  Range
-    partitioning on the key feeds both the deduplication and the sorted
-    files, so there is a single shuffle.
+    assumed to be copies); ``'fail'`` raises before writing anything.  With
+    ``sparse`` rows whose key is entirely null are not indexed: they are all
+    kept and never conflict.  Range partitioning on the key feeds both the
+    deduplication and the sorted files, so there is a single shuffle.
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    no_key = F.lit(True)
+    for k in keys:
+        no_key = no_key & F.col(k).isNull()
+    indexed, loose = (df.where(~no_key), df.where(no_key)) if sparse else (df, None)
     if on_duplicate == "fail":
-        dup = duplicate_keys(df, key).limit(1).collect()
+        dup = duplicate_keys(indexed, keys).limit(1).collect()
         if dup:
-            raise ValueError(f"duplicate {key} {dup[0][key]!r} under a unique index")
+            raise ValueError(f"duplicate key {tuple(dup[0][k] for k in keys)!r} under a unique index")
     elif on_duplicate != "drop":
         raise ValueError("on_duplicate must be 'drop' or 'fail'")
-    unique = df.repartitionByRange(key).dropDuplicates([key])
-    return store.replace(name, unique, sort_within=order or [key])
+    unique = indexed.repartitionByRange(*keys).dropDuplicates(keys)
+    if loose is not None:
+        unique = unique.unionByName(loose)
+    return store.replace(name, unique, sort_within=order or keys)
 
 
 def insert_select(spark, table: str, location: str, schema: str, query: str, overwrite: bool = True) -> DataFrame:

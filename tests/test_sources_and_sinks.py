@@ -99,3 +99,37 @@ def test_generic_scans(spark):
     assert scan_table(spark, "parquet", columns=["a"], path=folder + "/t").columns == ["a"]
     got = scan_collection(spark, "parquet", "a int, s struct<p:string>", path=folder + "/t").first()
     assert tuple(got) == (1, ("x",))
+
+
+def test_unique_write_compound_and_sparse(spark):
+    from tessera.sinks.collections import write_unique
+    from tessera.store import Store
+    df = spark.createDataFrame([(1, "a", 1), (1, "a", 1), (1, "b", 2), (None, None, 3), (None, None, 4)],
+                               "k1 int, k2 string, v int")
+    store = Store(spark, namespace="unique-test")
+    got = write_unique(store, "u", df, ["k1", "k2"], sparse=True).collect()
+    assert sorted(r.v for r in got) == [1, 2, 3, 4]
+    dense = write_unique(store, "d", df, ["k1", "k2"]).collect()
+    assert sorted(r.v for r in dense if r.k1 is None) in ([3], [4])
+    with pytest.raises(ValueError):
+        write_unique(store, "f", df, ["k1", "k2"], on_duplicate="fail")
+
+
+def test_compound_key_range(spark):
+    from tessera.operators.ordering import key_range
+    df = spark.createDataFrame([(a, b) for a in range(3) for b in range(3)], "a int, b int")
+    got = sorted(tuple(r) for r in key_range(df, ["a", "b"], (0, 2), (2, 1)).collect())
+    assert got == [(0, 2), (1, 0), (1, 1), (1, 2), (2, 0)]
+
+
+def test_iso_text_and_schemaless_documents(spark):
+    import datetime as dt
+    from tessera.functions.json import epoch_millis_to_iso, normalize_schemaless
+    df = spark.createDataFrame([(1438846350062,)], "ms long")
+    assert df.select(epoch_millis_to_iso("ms")).first()[0] == "2015-08-06T07:32:30.062Z"
+    docs = spark.createDataFrame(
+        [(dt.datetime(2015, 8, 6, 7, 32, 30, 62000, tzinfo=dt.timezone.utc), bytes([1, 255]), ("devices", "x1"))],
+        "t timestamp, b binary, r struct<ref:string,id:string>")
+    import json
+    got = json.loads(docs.select(F.to_json(normalize_schemaless(docs))).first()[0])
+    assert got == {"t": 1438846350062, "b": "01ff", "r": {"ref": "devices", "id": "x1"}}
