@@ -16,6 +16,7 @@ from ..operators.documents import count_documents, map_columns, project_fields
 from ..operators.recommend import top_n
 from ..sinks.collections import pairs_to_documents
 from ..sources.tables import read_table
+from ..session import dataset_key
 from ..store import Store
 
 # Recipients kept per sender in the top list.
@@ -61,20 +62,14 @@ def mail_top_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("f", F.col("rank").cast("int").alias("rank"), "t", "count")
 
 
-def most_common_to(messages: DataFrame):
-    """Scalar subquery: the most frequent exact To value (ties: smallest)."""
-    top = (messages.where(to_header().isNotNull())
-           .groupBy(to_header().alias("to")).agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("to")).limit(1).select("to"))
-    return top.scalar()
-
-
 def messages_to_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened mails whose whole To field equals the most common address (a list holding it does not)."""
-    m = mail(spark, data_dir)
-    flat = m.select("mail_id", to_header().alias("to"), "body")
-    flat.createOrReplaceTempView("mail_flat")
-    return flat.where(F.col("to") == most_common_to(m))
+    view = f"mail_flat_{dataset_key(data_dir)}"
+    mail(spark, data_dir).select("mail_id", to_header().alias("to"), "body").createOrReplaceTempView(view)
+    return spark.sql(f"""
+        SELECT mail_id, `to`, body FROM {view}
+        WHERE `to` = (SELECT `to` FROM {view} WHERE `to` IS NOT NULL
+                      GROUP BY `to` ORDER BY count(*) DESC, `to` LIMIT 1)""")
 
 
 def mail_with_recipients(spark: SparkSession, data_dir: str) -> DataFrame:

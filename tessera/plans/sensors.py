@@ -19,6 +19,7 @@ from ..operators.documents import collection_view, group_lists
 from ..operators.ordering import first_n, key_range, key_range_buckets, split_points
 from ..sinks.collections import write_unique
 from ..sources.tables import read_table
+from ..session import dataset_key
 from ..store import Store
 
 LOG_COLUMNS = ["_id", "d_id", "v", "timestamp", "loc"]
@@ -141,8 +142,9 @@ def filter_logs_or_mod(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """A SQL count over a log view whose standing filter ``v >= 0`` is ANDed with the query's own."""
-    collection_view(spark, "device_log_view", logs(spark, data_dir), ["_id", "d_id", "v"], F.col("v") >= 0)
-    return spark.sql("SELECT count(*) AS n FROM device_log_view WHERE v > 500")
+    view = f"device_log_view_{dataset_key(data_dir)}"
+    collection_view(spark, view, logs(spark, data_dir), ["_id", "d_id", "v"], F.col("v") >= 0)
+    return spark.sql(f"SELECT count(*) AS n FROM {view} WHERE v > 500")
 
 
 def sort_logs_by_device_time(spark: SparkSession, data_dir: str) -> DataFrame:
