@@ -49,7 +49,7 @@ def pair_counts(messages: DataFrame) -> DataFrame:
 def mail_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair counts, stored as a collection keyed by (f, t)."""
     counts = pair_counts(mail(spark, data_dir))
-    return Store.for_dataset(spark, data_dir).replace("mail_pairs", counts)
+    return Store.for_dataset(spark, data_dir).replace("mail_pairs", counts, sort_within=["f", "t"])
 
 
 def mail_pairs_as_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the score collection with every row of the file, all fields kept as text; log the count."""
     docs = scores(spark, data_dir).select(*[F.col(a).alias(b) for a, b in SCORE_DOCUMENT_FIELDS.items()])
-    stored = Store.for_dataset(spark, data_dir).replace("scores", docs)
+    store = Store.for_dataset(spark, data_dir)
+    store.create_empty("scores", docs.schema)
+    stored = store.append("scores", docs)
     log.warning("score import: %d documents stored", stored.count())
     return stored
 

@@ -99,7 +99,7 @@ def tenant_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def tenant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job: per-user and per-item top-10 tables, both replaced, then read as one tagged result.
+    """The whole job: per-user and per-item top-10 tables, both emptied and refilled, read as one tagged result.
 
     The similarity table is computed once and checkpointed, since both
     result tables are built from it.
@@ -114,8 +114,10 @@ def tenant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     per_user = recommend.user_recommendations(c, TOP_N, sims=sims).select(
         "tenant_id", F.col("user_id").alias("subject_id"), "rank", "item_id", "score")
     store = Store.for_dataset(spark, data_dir)
-    users = store.replace("recommendations_per_user", per_user)
-    items = store.replace("recommendations_per_item", per_item)
+    for name, df in (("recommendations_per_user", per_user), ("recommendations_per_item", per_item)):
+        store.create_empty(name, df.schema)
+    users = store.append("recommendations_per_user", per_user)
+    items = store.append("recommendations_per_item", per_item)
     tagged = union_tagged({"user": users, "item": items}, "kind")
     return tagged.select("tenant_id", "kind", "subject_id", "rank", "item_id", "score")
 

@@ -87,7 +87,10 @@ class Store:
         return self.spark.read.parquet(path)
 
     def create_empty(self, name: str, schema: StructType) -> DataFrame:
-        """Start ``name`` as an empty collection with ``schema``."""
+        """Start ``name`` as an empty collection with ``schema`` (a drop, as readers see it).
+
+        Earlier versions stay on disk but are no longer the newest committed one.
+        """
         return self.replace(name, self.spark.createDataFrame([], schema))
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
