@@ -56,32 +56,49 @@ def rank_contributions(edges: DataFrame, ranks: DataFrame | None = None) -> Data
             .drop("out_degree", "rank"))
 
 
-def _edge_shares(edges: DataFrame, partitions: int) -> DataFrame:
-    """Parallel edges collapsed to one row with the fraction of the source's out-edges they carry."""
+def _edge_shares(edges: DataFrame, partitions: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Parallel edges collapsed to one row with the share of the source's out-edges they carry.
+
+    A source with more than ``block_rows`` distinct targets is hot: its rows
+    are spread over ``ceil(targets / block_rows)`` blocks by a hash of the
+    target, so no task has to carry all of its out-edges.  Returns the shares
+    ``(src, blk, dst, share)`` partitioned by ``(src, blk)`` and the hot
+    sources ``(src, nblk)``.
+    """
     per_pair = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    per_src = out_degrees(edges)
+    per_src = per_pair.groupBy("src").agg(F.sum("mult").alias("out_degree"),
+                                          F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("nblk"))
     shares = (per_pair.join(per_src, "src")
-              .select("src", "dst", (F.col("mult") / F.col("out_degree")).alias("share")))
-    return shares.repartition(partitions, "src")
+              .select("src", F.pmod(F.xxhash64("dst"), F.col("nblk")).cast("int").alias("blk"), "dst",
+                      (F.col("mult") / F.col("out_degree")).alias("share")))
+    hot = per_src.where(F.col("nblk") > 1).select("src", "nblk")
+    return shares, hot
 
 
-def _rank_round(shares: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
+def _rank_round(shares: DataFrame, hot: DataFrame | None, ranks: DataFrame, damping: float) -> DataFrame:
     """One round as one join and one aggregation: ``(vertex, rank, change)`` for every vertex old or new.
 
-    Each rank row meets its out-edges in a single left join.  Every joined
-    row sends ``rank * share`` to the edge's target and returns the same
-    amount to its source; a source's shares sum to 1, so the returned parts
-    add up to its previous rank (a vertex without out-edges returns its whole
-    rank).  The previous ranks are therefore referenced once, the lineage
-    grows linearly, and one shuffle on the vertex yields the new rank (null
-    when nothing arrived) and the change against the previous round.
+    Each rank row meets its out-edges in a single left join (a hot source's
+    rank is copied once per block of its edges).  Every joined row sends
+    ``rank * share`` to the edge's target and returns the same amount to its
+    source; a source's shares sum to 1, so the returned parts add up to its
+    previous rank (a vertex without out-edges returns its whole rank).  One
+    shuffle on the vertex, with map-side partial sums, then yields the new
+    rank (null when nothing arrived) and the change against the previous
+    round.
     """
-    j = ranks.join(shares, ranks["vertex"] == shares["src"], "left")
+    if hot is None:
+        r = ranks.withColumn("nblk", F.lit(None).cast("int"))
+        j = r.join(shares, r["vertex"] == shares["src"], "left")
+    else:
+        r = (ranks.join(hot, ranks["vertex"] == hot["src"], "left").drop("src")
+             .withColumn("rblk", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("nblk"), F.lit(1)) - 1))))
+        j = r.join(shares, (r["vertex"] == shares["src"]) & (r["rblk"] == shares["blk"]), "left")
     none = F.lit(None).cast("double")
+    back = F.coalesce(F.col("share"), F.when(F.col("nblk").isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
     parts = F.array(
         F.struct(F.col("dst").alias("v"), (F.col("rank") * F.col("share")).alias("c"), none.alias("o")),
-        F.struct(F.col("vertex").alias("v"), none.alias("c"),
-                 (F.col("rank") * F.coalesce(F.col("share"), F.lit(1.0))).alias("o")))
+        F.struct(F.col("vertex").alias("v"), none.alias("c"), (F.col("rank") * back).alias("o")))
     flows = j.select(F.explode(parts).alias("p")).where(F.col("p.v").isNotNull()).select("p.*")
     g = flows.groupBy(F.col("v").alias("vertex")).agg(F.sum("c").alias("received"), F.sum("o").alias("old"))
     rank = F.when(F.col("received").isNotNull(), F.lit(1.0 - damping) + F.lit(damping) * F.col("received"))
@@ -90,7 +107,8 @@ def _rank_round(shares: DataFrame, ranks: DataFrame, damping: float) -> DataFram
 
 
 def pagerank(edges: DataFrame, rounds: int = 1, damping: float = 0.85,
-             tolerance: float | None = None, check_every: int = 4) -> tuple[DataFrame, int]:
+             tolerance: float | None = None, check_every: int = 4,
+             block_rows: int = 100_000) -> tuple[DataFrame, int]:
     """Unnormalised PageRank: ``rank(v) = (1 - d) + d * sum(rank(s) / out(s))``.
 
     Every vertex with an out-edge starts at 1.0.  Each round only vertices
@@ -103,7 +121,8 @@ def pagerank(edges: DataFrame, rounds: int = 1, damping: float = 0.85,
     rounds counts its whole rank), or after ``rounds`` rounds.  Returns the
     final ranks ``(vertex, rank)`` and the number of rounds run.
 
-    The edge shares are cached once, partitioned by source.  Each round is
+    The edge shares are cached once, partitioned by source (a source with
+    more than ``block_rows`` targets is spread over several blocks).  Each round is
     one join and one aggregation that yields the new ranks and their changes
     together, and is checkpointed reliably: the next round starts from a
     one-node plan (plan analysis would otherwise grow with every round) and
@@ -115,14 +134,21 @@ def pagerank(edges: DataFrame, rounds: int = 1, damping: float = 0.85,
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = _edge_shares(edges, parts).persist(StorageLevel.MEMORY_AND_DISK)
+    shares, hot = _edge_shares(edges, parts, block_rows)
+    hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
+    if hot.limit(1).collect():
+        shares = shares.repartition(parts, "src", "blk")
+    else:
+        hot = None
+        shares = shares.repartition(parts, "src")
+    shares = shares.persist(StorageLevel.MEMORY_AND_DISK)
     ranks = (shares.select(F.col("src").alias("vertex")).distinct()
              .withColumn("rank", F.lit(1.0)))
     done = 0
     pending: list[tuple[int, DataFrame]] = []
     while done < rounds:
         r = done + 1
-        step = _rank_round(shares, ranks, damping).checkpoint(eager=True)
+        step = _rank_round(shares, hot, ranks, damping).checkpoint(eager=True)
         ranks = step.where(F.col("rank").isNotNull()).select("vertex", "rank")
         done = r
         if tolerance is None:

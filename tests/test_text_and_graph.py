@@ -93,9 +93,9 @@ def test_pagerank_matches_sequential_loop(spark):
     # Random edges with parallels, self-loops and a vertex linked to by many.
     edges = [(str(rnd.randrange(30)), str(rnd.choice([0, 0, 0, rnd.randrange(40)]))) for _ in range(200)]
     e = spark.createDataFrame(edges, "src string, dst string")
-    for rounds, tol in [(3, None), (100, 1e-6)]:
+    for rounds, tol, block in [(3, None, 100_000), (100, 1e-6, 100_000), (6, None, 3), (100, 1e-6, 4)]:
         want, n_want = _brute_pagerank(edges, rounds, tol)
-        ranks, n = graph.pagerank(e, rounds=rounds, tolerance=tol)
+        ranks, n = graph.pagerank(e, rounds=rounds, tolerance=tol, block_rows=block)
         got = {r.vertex: r.rank for r in ranks.collect()}
         assert n == n_want
         assert got.keys() == want.keys()
