@@ -66,8 +66,20 @@ class Store:
         return self.latest_path(name) is not None
 
     def _new_version_path(self, name: str) -> str:
+        """A new version folder numbered one past every version present, committed or not.
+
+        The number orders versions; the random suffix keeps concurrent writers
+        apart.  The creation time is kept for operators reading the folder names.
+        """
+        fs, p = _fs_and_path(self.spark, self.location(name))
+        seq = 0
+        if fs.exists(p):
+            for st in fs.listStatus(p):
+                n = st.getPath().getName()
+                if st.isDirectory() and n.startswith("v") and n[1:13].isdigit():
+                    seq = max(seq, int(n[1:13]) + 1)
         stamp = f"{int(time.time() * 1000):015d}"
-        return f"{self.location(name)}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        return f"{self.location(name)}/v{seq:012d}-{stamp}-{uuid.uuid4().hex[:8]}"
 
     def read(self, name: str) -> DataFrame:
         path = self.latest_path(name)
