@@ -101,12 +101,12 @@ def tenant_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
 def tenant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: per-user and per-item top-10 tables, both emptied and refilled, read as one tagged result.
 
-    The similarity table is computed once and checkpointed, since both
-    result tables are built from it.
+    The interaction counts and the similarity table are each computed once
+    and checkpointed, since both result tables are built from them.
     """
-    c = counts(spark, data_dir)
     from ..session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
+    c = counts(spark, data_dir).checkpoint(eager=True)
     sims = recommend.item_similarities(c).checkpoint(eager=True)
     per_item = recommend.similar_items(c, TOP_N, sims=sims).select(
         "tenant_id", F.col("item_id").alias("subject_id"), "rank",
