@@ -6,17 +6,22 @@ of copies:
 1. **Global order.** N-grams are ordered by how rare their words are in the
    whole corpus.  The counts behind the order live in a table of fixed size.
 2. **Classes.** Documents with equal sets form one class; only classes go on.
-3. **Prefixes.** Two sets with Jaccard similarity >= t share an n-gram among
-   the ``n - ceil(t * n) + 1`` rarest of each.  Every n-gram that is in the
-   prefix of two or more classes sends them to the *hub* with the smallest id
-   among them, so any linked pair meets at some hub.
+3. **Prefixes.** Two sets with Jaccard similarity >= t share at least k n-grams
+   among the ``n - ceil(t * n) + k`` rarest of each.  A set whose prefix has
+   fewer n-grams in common with all others together is linked to none and
+   drops out, which also frees documents that merely quote the same passage.
+   Every n-gram that is in the prefix of two or more of the remaining classes
+   sends them to the *hub* with the smallest id among them, so any linked pair
+   meets at some hub.
 4. **Trie join.** At a hub the ordered sets are stored in a trie.  Each set
    walks it once, shares the overlap counted on common branches, and leaves
    branches whose remaining length cannot reach the threshold.  Sets that are
    already connected are not compared again.
-5. **Large hubs** are cut into chunks of bounded size that all hold the hub's
-   own set.  Members that this leaves unconnected are then compared with every
-   chunk, so no link between different groups is lost.
+5. **Two passes.** A set may have several hubs.  The first pass sends it to the
+   smallest one only, which connects most groups of copies.  The second pass
+   visits the hubs whose members are not all connected yet and compares those
+   outside the hub's largest group with all others, so no link between
+   different groups is lost.  Large hubs are cut into chunks of bounded size.
 """
 
 from __future__ import annotations
@@ -81,6 +86,11 @@ def ngram_sets(part: TextSlice, ngram: int, rarity: np.ndarray) -> Iterator[np.n
             yield np.zeros(0, dtype=np.uint64)
 
 
+def _shared_in_prefix(n: int, percent: int) -> int:
+    """How many n-grams the prefixes of a set of size ``n`` and of a linked set of at least that size share."""
+    return (n + (-percent * n // 100)) // 4 + 1
+
+
 def set_id(grams: np.ndarray) -> int:
     """A 64-bit id of a set."""
     return int((mix(grams).sum(dtype=np.uint64) ^ np.uint64(len(grams))).astype(np.int64))
@@ -200,41 +210,41 @@ def _links_in_groups(groups: DataFrame, texts: DataFrame, ngram: int, percent: i
 def _similar_sets(profiles: DataFrame, classes: DataFrame, texts: DataFrame, ngram: int, percent: int, rarity,
                   chunk_ngrams: int) -> DataFrame:
     """Components ``(node, component)`` of set ids that links connect."""
-    keys = profiles.select("set_id", F.explode("prefix").alias("gram"))
-    hubs = (keys.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
-            .where("hub <> last").select("gram", "hub"))
-    met = keys.join(hubs, "gram").select("hub", "set_id").distinct()
+    keys = profiles.select("set_id", "needed", F.explode("prefix").alias("gram"))
+    common = keys.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub <> last")
+    shared = staged(keys.join(common, "gram").select("gram", "set_id", "needed").distinct())
+    alive = shared.groupBy("set_id", "needed").agg(F.count("*").alias("n")).where("n >= needed").select("set_id")
+    shared = shared.join(alive, "set_id").select("gram", "set_id")
+    hubs = shared.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub <> last")
+    met = shared.join(hubs, "gram").select("hub", "set_id").distinct()
     met = staged(met.join(classes, "set_id").select("hub", "set_id", "doc", "n_shingles"))
-    sizes = (met.groupBy("hub").agg(F.sum("n_shingles").alias("n"))
+
+    # First pass: every set at its smallest hub, whose own set goes to all chunks.
+    nearest = met.groupBy("set_id", "doc", "n_shingles").agg(F.min("hub").alias("hub"))
+    sizes = (nearest.groupBy("hub").agg(F.sum("n_shingles").alias("n"), F.count("*").alias("sets")).where("sets > 1")
              .select("hub", F.ceil(F.col("n") / chunk_ngrams).alias("chunks")))
-    whole = met.join(sizes, "hub")
-    # The hub's own set goes to every chunk, any other set to one.
-    chunked = whole.withColumn("chunk", F.explode(F.when(
-        F.col("hub") == F.col("set_id"), F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
-        .otherwise(F.array(F.pmod(F.xxhash64("set_id"), F.col("chunks"))))))
-    groups = chunked.select(F.xxhash64("hub", "chunk").alias("part"), "doc", "set_id", F.col("set_id").alias("label"))
+    chunk = F.explode(F.when(F.col("hub") == F.col("set_id"), F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+                      .otherwise(F.array(F.pmod(F.xxhash64("set_id"), F.col("chunks")))))
+    groups = nearest.join(sizes, "hub").withColumn("chunk", chunk).select(
+        F.xxhash64("hub", "chunk").alias("part"), "doc", "set_id", F.col("set_id").alias("label"))
     links = staged(_links_in_groups(groups, texts, ngram, percent, rarity))
     found = connected_components(links)
 
-    # Only hubs of several chunks can hide further links: those of members outside the hub's largest component.
-    large = chunked.where("chunks > 1")
-    if large.isEmpty():
-        return found
-    labelled = staged(large.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+    # Second pass: hubs with members outside their largest component.
+    labelled = staged(met.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
                       .withColumn("label", F.coalesce("component", "set_id")).drop("component"))
     per_label = labelled.groupBy("hub", "label").agg(F.sum("n_shingles").alias("n"))
-    main = per_label.groupBy("hub").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n"),
-                                        F.max("n").alias("most"))
-    open_hubs = main.where("n > most").select("hub", "main", F.ceil((F.col("n") - F.col("most")) / chunk_ngrams).alias("blocks"))
+    open_hubs = (per_label.groupBy("hub").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("labels"))
+                 .where("labels > 1").select("hub", F.col("main.label").alias("main"), F.ceil(F.col("n") / chunk_ngrams).alias("chunks"),
+                                             F.ceil((F.col("n") - F.col("main.n")) / chunk_ngrams).alias("blocks")))
     rest = labelled.join(open_hubs, "hub")
-    block = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks"))
-    everyone = rest.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    outside = rest.where("label <> main").withColumn("block", block).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    everyone = rest.withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks"))).withColumn("block", every("blocks"))
+    outside = rest.where("label <> main").withColumn("block", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks"))).withColumn(
+        "chunk", every("chunks"))
     columns = [F.xxhash64("hub", "chunk", "block").alias("part"), "doc", "set_id", "label"]
     groups = everyone.select(*columns).unionByName(outside.select(*columns)).distinct()
-    more = _links_in_groups(groups, texts, ngram, percent, rarity)
-    return connected_components(links.unionByName(more))
+    return connected_components(links.unionByName(_links_in_groups(groups, texts, ngram, percent, rarity)))
 
 
 def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", ngram: int = NGRAM,
@@ -254,17 +264,20 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     def profile(batches):
         for batch in batches:
             for row, part in text_slices(batch.column(1)):
-                ids, sizes, prefixes = [], [], []
+                ids, sizes, prefixes, needed = [], [], [], []
                 for grams in ngram_sets(part, ngram, rarity.value):
                     n = len(grams)
                     ids.append(set_id(grams) if n else None)
                     sizes.append(n)
-                    prefixes.append(grams[: n + (-percent * n // 100) + 1].view(np.int64) if n else None)
+                    prefixes.append(grams[: n + (-percent * n // 100) + _shared_in_prefix(n, percent)].view(np.int64) if n else None)
+                    # A linked set may be smaller, and then shares fewer.
+                    needed.append(_shared_in_prefix(-(-percent * n // 100), percent))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(part)), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(prefixes, pa.list_(pa.int64()))], names=["doc", "set_id", "n_shingles", "prefix"])
+                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(needed, pa.int32())],
+                    names=["doc", "set_id", "n_shingles", "prefix", "needed"])
 
-    profiles = staged(texts.mapInArrow(profile, f"doc {id_type}, set_id long, n_shingles long, prefix array<long>"))
+    profiles = staged(texts.mapInArrow(profile, f"doc {id_type}, set_id long, n_shingles long, prefix array<long>, needed int"))
     usable = profiles.where("doc is not null and set_id is not null")
     classes = usable.groupBy("set_id").agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("n_shingles"))
     found = _similar_sets(usable, classes, texts, ngram, percent, rarity, chunk_ngrams)
