@@ -10,8 +10,8 @@ nearby content only, so inserted or deleted lines elsewhere do not move them.
 1. Chunk hashes are counted over all documents.
 2. The hashes that occur again fill a bit table of fixed size, and a second
    scan emits only the chunks that the table lets through, with their bytes.
-3. Each chunk's first occurrence, by document id, stays.  A later one can go
-   only if its bytes equal those of the first.
+3. Each chunk's first occurrence, by document id, stays.  Later ones can go
+   only if the bytes of all occurrences are equal.
 4. A repeated passage rarely begins and ends at chunk boundaries, so matches
    grow line by line as long as the neighbouring lines equal those around the
    first occurrence.  Matches of fewer than ``min_words`` words stay.
@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.sources.tables import read_table
 
-from .scan import SPACE_SEPARATED, TextSlice, run_hashes, text_slices, with_text_results
+from .scan import SPACE_SEPARATED, TextSlice, ranges, run_hashes, spans_to_arrow, text_slices, translate, with_text_results
 from .staging import staged
 
 #: One word in so many ends a line, besides line ends and punctuation marks.
@@ -37,6 +37,10 @@ MIN_WORDS = 25
 
 _FILTER_BITS = 27
 
+#: Lines before and after a chunk's first occurrence that matches can grow over.
+_AROUND = 5
+
+_BLANKS = np.where(SPACE_SEPARATED, np.arange(256), 0x20).astype(np.uint8)
 _LINE_END = np.zeros(256, dtype=bool)
 _LINE_END[[*b".!?,;:"]] = True
 
@@ -57,7 +61,9 @@ class Lines:
         first = np.concatenate([[0], last[:-1] + 1]).astype(np.int64) if len(last) else last
         self.starts, self.ends = words.starts[first], words.ends[last]
         self.n_words = last - first + 1
-        self.hashes = part.span_hashes(self.starts, self.ends)
+        # Chunks are compared with every white-space character as a blank, so wrapped passages are equal.
+        self.text = TextSlice(translate(part.data, _BLANKS), part.offsets)
+        self.hashes = self.text.span_hashes(self.starts, self.ends)
         self.offsets = np.searchsorted(self.starts, part.offsets)
 
     def chunks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,12 +81,8 @@ class Lines:
         cut[-1] = True
         stop = np.flatnonzero(cut) + 1
         start = np.concatenate([[0], stop[:-1]])
-        step = np.cumsum(np.concatenate([[0], self.hashes * run_hashes(self.hashes, 1)]), dtype=np.uint64)
-        size = stop - start
-        ordered = np.cumsum(np.concatenate([[0], rolling * (rolling | np.uint64(1))]), dtype=np.uint64)
-        total = (step[stop] - step[start]) + np.uint64(0x9FB21C651E98DF25) * (ordered[stop - 1] - ordered[start])
-        keep = size >= 2
-        return start[keep], stop[keep], total[keep]
+        start, stop = start[stop - start >= 2], stop[stop - start >= 2]
+        return start, stop, self.text.span_hashes(self.starts[start], self.ends[stop - 1])
 
 
 def _repeated_chunks(texts: DataFrame) -> np.ndarray:
@@ -114,39 +116,42 @@ def _later_occurrences(texts: DataFrame, repeated) -> DataFrame:
                 maybe = (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
                 start, stop, chunk = start[maybe], stop[maybe], chunk[maybe]
                 doc = np.searchsorted(lines.offsets, start, side="right") - 1
-                signed = lines.hashes.view(np.int64)
                 low, high = lines.offsets[doc], lines.offsets[doc + 1]
+                short = lines.hashes.astype(np.uint32).view(np.int32)
+
+                def around(first, last):
+                    at, offsets = ranges(first, last)
+                    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(short[at]))
+
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(row + doc)), batch.column(1).take(pa.array(row + doc)),
                     pa.array((start - low).astype(np.int32)), pa.array(chunk.view(np.int64)),
-                    pa.array([b"\n".join(part.data[lines.starts[i]:lines.ends[i]].tobytes() for i in range(a, b))
-                              for a, b in zip(start, stop, strict=True)], pa.binary()),
-                    pa.array([signed[max(a - 8, lo):a][::-1] for a, lo in zip(start, low, strict=True)], pa.list_(pa.int64())),
-                    pa.array([signed[b:min(b + 8, hi)] for b, hi in zip(stop, high, strict=True)], pa.list_(pa.int64())),
+                    spans_to_arrow(lines.text.data, lines.starts[start], lines.ends[stop - 1]),
+                    around(np.maximum(start - _AROUND, low), start), around(stop, np.minimum(stop + _AROUND, high)),
                 ], names=["doc", "row_key", "line", "chunk", "bytes", "before", "after"])
 
     id_type = texts.schema["doc"].dataType.simpleString()
     found = staged(texts.select("doc", "row_key", "text").mapInArrow(
-        emit, f"doc {id_type}, row_key long, line int, chunk long, bytes binary, before array<long>, after array<long>"))
-    place = F.struct("doc", "row_key", "line")
-    first = (found.groupBy("chunk").agg(F.min_by(F.struct("doc", "row_key", "line", "bytes", "before", "after"), place).alias("first"),
-                                        F.count("*").alias("n")).where("n > 1").select("chunk", "first"))
-    return (found.select("doc", "row_key", "line", "chunk", "bytes").join(first, "chunk")
-            .where((F.col("bytes") == F.col("first.bytes"))
-                   & ~(F.col("row_key").eqNullSafe(F.col("first.row_key")) & (F.col("line") == F.col("first.line"))))
+        emit, f"doc {id_type}, row_key long, line int, chunk long, bytes binary, before array<int>, after array<int>"))
+    # Chunks whose bytes differ in spite of equal hashes have a smallest and a largest value, and stay.
+    first = (found.groupBy("chunk").agg(F.min(F.struct("doc", "row_key", "line", "before", "after")).alias("first"),
+                                        F.min("bytes").alias("low"), F.max("bytes").alias("high"), F.count("*").alias("n"))
+             .where("n > 1 and low = high").select("chunk", "first"))
+    return (found.select("row_key", "line", "chunk").join(first, "chunk")
+            .where(~(F.col("row_key").eqNullSafe(F.col("first.row_key")) & (F.col("line") == F.col("first.line"))))
             .select("row_key", "line", "chunk", "first.before", "first.after"))
 
 
 def _repeated_lines(hashes: np.ndarray, chunks: dict[int, tuple[int, int]], matches: list[dict]) -> np.ndarray:
     """Which lines of one text belong to the matches, grown over equal neighbouring lines."""
     gone = np.zeros(len(hashes), dtype=bool)
-    signed = hashes.view(np.int64).tolist()
+    signed = hashes.astype(np.uint32).view(np.int32).tolist()
     for m in matches:
         stop, chunk = chunks.get(m["line"], (0, None))
         if chunk != m["chunk"]:
             continue
         low, high = m["line"], stop
-        for h in m["before"]:
+        for h in reversed(m["before"]):
             if low == 0 or signed[low - 1] != h:
                 break
             low -= 1

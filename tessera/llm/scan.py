@@ -137,11 +137,16 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the ranges ``[starts, ends)`` in one array, and where each range begins in it."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    return np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1]), offsets.astype(np.int32)
+
+
 def spans_to_arrow(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The byte spans ``[starts, ends)`` as a binary column."""
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    bytes_at = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[bytes_at])])
+    at, offsets = ranges(starts, ends)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[at])])
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, TextSlice]]:
