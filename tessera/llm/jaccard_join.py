@@ -152,11 +152,11 @@ def join_sets(sets: list[np.ndarray], labels: list[int], percent: int) -> list[t
             shortest[j], longest[j] = min(shortest[j], shortest[k]), max(longest[j], longest[k])
 
     links = []
-    marked = np.zeros(len(count) + 1, dtype=np.int64)
-    shared_nodes = np.zeros(len(tokens) + 1, dtype=np.int64)
+    marked = np.zeros(len(count), dtype=np.uint8)
+    shared_nodes = np.zeros(len(tokens) + 1, dtype=np.int32)
     for p, i in enumerate(order):
         marked[paths[i]] = 1
-        np.cumsum(marked[tokens], out=shared_nodes[1:])
+        np.cumsum(marked[tokens], dtype=np.int32, out=shared_nodes[1:])
         marked[paths[i]] = 0
         own, base, k = size[p], [0] * len(order), 0
         root = find(labels[i])
@@ -221,21 +221,23 @@ def _similar_sets(profiles: DataFrame, classes: DataFrame, texts: DataFrame, ngr
 
     # First pass: every set at its smallest hub, whose own set goes to all chunks.
     nearest = met.groupBy("set_id", "doc", "n_shingles").agg(F.min("hub").alias("hub"))
-    sizes = (nearest.groupBy("hub").agg(F.sum("n_shingles").alias("n"), F.count("*").alias("sets")).where("sets > 1")
-             .select("hub", F.ceil(F.col("n") / chunk_ngrams).alias("chunks")))
+    sizes = nearest.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / chunk_ngrams).alias("chunks"), F.count("*").alias("sets"))
+    placed = staged(nearest.join(sizes, "hub").withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks"))))
     chunk = F.explode(F.when(F.col("hub") == F.col("set_id"), F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
-                      .otherwise(F.array(F.pmod(F.xxhash64("set_id"), F.col("chunks")))))
-    groups = nearest.join(sizes, "hub").withColumn("chunk", chunk).select(
+                      .otherwise(F.array("chunk")))
+    groups = placed.where("sets > 1").withColumn("chunk", chunk).select(
         F.xxhash64("hub", "chunk").alias("part"), "doc", "set_id", F.col("set_id").alias("label"))
     links = staged(_links_in_groups(groups, texts, ngram, percent, rarity))
     found = connected_components(links)
 
-    # Second pass: hubs with members outside their largest component.
-    labelled = staged(met.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+    # Second pass: hubs with members outside their largest component, unless the first pass compared all of them.
+    homes = placed.select("set_id", F.xxhash64("hub", "chunk").alias("home"))
+    labelled = staged(met.join(homes, "set_id").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
                       .withColumn("label", F.coalesce("component", "set_id")).drop("component"))
-    per_label = labelled.groupBy("hub", "label").agg(F.sum("n_shingles").alias("n"))
-    open_hubs = (per_label.groupBy("hub").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("labels"))
-                 .where("labels > 1").select("hub", F.col("main.label").alias("main"), F.ceil(F.col("n") / chunk_ngrams).alias("chunks"),
+    per_label = labelled.groupBy("hub", "label").agg(F.sum("n_shingles").alias("n"), F.min("home").alias("low"), F.max("home").alias("high"))
+    open_hubs = (per_label.groupBy("hub").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("labels"),
+                                              F.min("low").alias("low"), F.max("high").alias("high"))
+                 .where("labels > 1 and low <> high").select("hub", F.col("main.label").alias("main"), F.ceil(F.col("n") / chunk_ngrams).alias("chunks"),
                                              F.ceil((F.col("n") - F.col("main.n")) / chunk_ngrams).alias("blocks")))
     rest = labelled.join(open_hubs, "hub")
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
