@@ -14,7 +14,8 @@ nearby content only, so inserted or deleted lines elsewhere do not move them.
    only if the bytes of all occurrences are equal.
 4. A repeated passage rarely begins and ends at chunk boundaries, so matches
    grow line by line as long as the neighbouring lines equal those around the
-   first occurrence.  Matches of fewer than ``min_words`` words stay.
+   first occurrence.  Neighbouring matches form one passage, and passages of
+   fewer than ``min_words`` words stay.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ class Lines:
         self.offsets = np.searchsorted(self.starts, part.offsets)
 
     def chunks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First line, line after the last, and hash of every chunk of two or more lines."""
+        """First line, line after the last, and hash of every chunk."""
         n = len(self.hashes)
         if not n:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
@@ -81,7 +82,6 @@ class Lines:
         cut[-1] = True
         stop = np.flatnonzero(cut) + 1
         start = np.concatenate([[0], stop[:-1]])
-        start, stop = start[stop - start >= 2], stop[stop - start >= 2]
         return start, stop, self.text.span_hashes(self.starts[start], self.ends[stop - 1])
 
 
@@ -142,24 +142,36 @@ def _later_occurrences(texts: DataFrame, repeated) -> DataFrame:
             .select("row_key", "line", "chunk", "first.before", "first.after"))
 
 
-def _repeated_lines(hashes: np.ndarray, chunks: dict[int, tuple[int, int]], matches: list[dict]) -> np.ndarray:
-    """Which lines of one text belong to the matches, grown over equal neighbouring lines."""
-    gone = np.zeros(len(hashes), dtype=bool)
-    signed = hashes.astype(np.uint32).view(np.int32).tolist()
-    for m in matches:
-        stop, chunk = chunks.get(m["line"], (0, None))
-        if chunk != m["chunk"]:
-            continue
-        low, high = m["line"], stop
-        for h in reversed(m["before"]):
-            if low == 0 or signed[low - 1] != h:
+def _repeated_lines(lines: Lines, found: pa.ListArray) -> np.ndarray:
+    """Which lines of a slice belong to matches, grown over equal neighbouring lines."""
+    start, stop, chunk = lines.chunks()
+    matches = found.flatten()
+    doc = np.repeat(np.arange(len(found)), np.nan_to_num(found.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
+    first = lines.offsets[doc] + matches.field("line").to_numpy()
+    slot = np.minimum(np.searchsorted(start, first), len(start) - 1)
+    ok = np.flatnonzero((start[slot] == first) & (chunk[slot].view(np.int64) == matches.field("chunk").to_numpy()))
+    doc, first, last = doc[ok], first[ok], stop[slot[ok]]
+    change = np.zeros(len(lines.hashes) + 1, dtype=np.int64)
+    np.add.at(change, first, 1)
+    np.add.at(change, last, -1)
+    gone = np.cumsum(change)[:-1] > 0
+    short = lines.hashes.astype(np.uint32).view(np.int32)
+    low, high = lines.offsets[doc], lines.offsets[doc + 1]
+    # Only matches at the edge of a run can grow.
+    for k in np.flatnonzero((first > low) & ~gone[first - 1]):
+        at = first[k]
+        for h in reversed(matches.field("before")[int(ok[k])].as_py()):
+            if at == low[k] or short[at - 1] != h:
                 break
-            low -= 1
-        for h in m["after"]:
-            if high == len(signed) or signed[high] != h:
+            at -= 1
+            gone[at] = True
+    for k in np.flatnonzero((last < high) & ~gone[np.minimum(last, len(gone) - 1)]):
+        at = last[k]
+        for h in matches.field("after")[int(ok[k])].as_py():
+            if at == high[k] or short[at] != h:
                 break
-            high += 1
-        gone[low:high] = True
+            gone[at] = True
+            at += 1
     return gone
 
 
@@ -185,32 +197,24 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
 
     def scan_all():
         def scan(part: TextSlice, found: pa.Array, nulls: pa.Array):
-            texts_out, removed = [], []
-            lines = start = stop = chunk = None
-            for i, (own, is_null) in enumerate(zip(found.to_pylist(), nulls.to_pylist(), strict=True)):
-                cut = 0
-                whole = None if is_null else part.text(i)
-                if own:
-                    if lines is None:
-                        lines = Lines(part)
-                        start, stop, chunk = lines.chunks()
+            texts_out = [None if is_null else part.text(i) for i, is_null in enumerate(nulls.to_pylist())]
+            removed = [0] * len(part)
+            if found.null_count < len(found):
+                lines = Lines(part)
+                gone = _repeated_lines(lines, found)
+                touched = np.add.reduceat(np.append(gone, False), lines.offsets[:-1]) * (np.diff(lines.offsets) > 0)
+                for i in np.flatnonzero(touched):
                     a, b = lines.offsets[i], lines.offsets[i + 1]
-                    lo, hi = np.searchsorted(start, [a, b])
-                    chunks = {int(s - a): (int(e - a), int(c)) for s, e, c in
-                              zip(start[lo:hi], stop[lo:hi], chunk[lo:hi].view(np.int64), strict=True)}
-                    gone = _repeated_lines(lines.hashes[a:b], chunks, own)
-                    edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]])))
+                    edges = a + np.flatnonzero(np.diff(np.concatenate([[0], gone[a:b], [0]])))
                     pieces, at = [], part.offsets[i]
                     for s, e in zip(edges[::2], edges[1::2], strict=True):
-                        n = int(lines.n_words[a + s:a + e].sum())
+                        n = int(lines.n_words[s:e].sum())
                         if n >= min_words:
-                            pieces.append(part.data[at:lines.starts[a + s]])
-                            at = lines.starts[a + e] if a + e < b else part.offsets[i + 1]
-                            cut += n
-                    if cut:
-                        whole = b"".join(p.tobytes() for p in [*pieces, part.data[at:part.offsets[i + 1]]])
-                texts_out.append(whole)
-                removed.append(cut)
+                            pieces.append(part.data[at:lines.starts[s]].tobytes())
+                            at = lines.starts[e] if e < b else part.offsets[i + 1]
+                            removed[i] += n
+                    if removed[i]:
+                        texts_out[i] = b"".join([*pieces, part.data[at:part.offsets[i + 1]].tobytes()])
             return [pa.array(texts_out, pa.binary()), removed]
 
         return scan
