@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An object id: exactly 24 hexadecimal digits, either case.
-OBJECT_ID_TEXT = r"^[0-9a-fA-F]{24}$"
+OBJECT_ID_TEXT = r"^[0-9a-fA-F]{24}\z"
 # Type code an object id carries when tagged.
 OBJECT_ID_TYPE = 8
 

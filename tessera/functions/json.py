@@ -13,13 +13,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _only_document(json_col) -> Column:
+    """The value of a JSON text, or null when the text is not exactly one valid JSON value.
+
+    Inside brackets, text after the value breaks the syntax or adds an element.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(json_col), F.lit("]")))
+    return F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
+
+
 def parse_integer_field(json_col, field: str) -> Column:
     """A top-level field of a JSON object text as a long when it is a JSON integer in range, else null.
 
     Null, invalid JSON, a non-object, a missing field, fractions, exponents,
     strings and out-of-range integers all give null.
     """
-    return F.from_json(_col(json_col), f"`{field}` bigint").getField(field)
+    value = F.try_variant_get(_only_document(json_col), f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
 def conform_sql_table(json_col, field: str) -> tuple[Column, Column]:
@@ -29,12 +39,12 @@ def conform_sql_table(json_col, field: str) -> tuple[Column, Column]:
     numeric ones), booleans, objects, out-of-range numbers, missing fields and
     invalid JSON give null.  The text form is the field's JSON value as text.
     """
-    doc = F.try_parse_json(_col(json_col))
+    doc = _only_document(json_col)
     value = F.try_variant_get(doc, f"$.{field}", "variant")
     vtype = F.schema_of_variant(value)
     numeric = vtype.isin(*_NUMERIC_TYPES) | vtype.startswith("DECIMAL")
     as_int = F.when(numeric, F.try_variant_get(value, "$", "double").try_cast("int"))
-    as_text = F.get_json_object(_col(json_col), f"$.{field}")
+    as_text = F.when(doc.isNotNull(), F.get_json_object(_col(json_col), f"$.{field}"))
     return as_int, as_text
 
 

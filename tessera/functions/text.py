@@ -49,7 +49,7 @@ def split_lines(c) -> Column:
     no lines; empty lines inside the text are kept.
     """
     text = _col(c)
-    body = F.regexp_replace(text, r"(\r\n|\n|\r)$", "")
+    body = F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
     return (F.when(text.isNull(), F.lit(None))
             .when(text == "", F.array().cast("array<string>"))
             .otherwise(F.split(body, LINE_BREAK, -1)))

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _utc(ts: str) -> Column:
+    """The time whose fields, read in the session's zone, are the UTC fields of ``ts``."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
 def yearly_stats(df: DataFrame, ts: str, value: str) -> DataFrame:
     """Count, sum and mean of ``value`` per UTC calendar year of ``ts``.
 
-    Rows with a null time or value are skipped.  The sum is taken over exact
-    decimals (six places) so it does not depend on the order rows arrive in.
+    Rows with a null time or value are skipped.
     """
     rows = df.where(F.col(ts).isNotNull() & F.col(value).isNotNull())
-    exact = F.col(value).cast("decimal(30,6)")
-    agg = (rows.groupBy(F.year(ts).alias("_id"))
-           .agg(F.count(F.lit(1)).alias("n"), F.sum(exact).cast("double").alias("sum")))
+    agg = (rows.groupBy(F.year(_utc(ts)).alias("_id"))
+           .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("double")).alias("sum")))
     return agg.select(
         F.col("_id").cast("int").alias("_id"),
         F.col("n").cast("int").alias("count"),
@@ -30,9 +33,8 @@ def yearly_stats(df: DataFrame, ts: str, value: str) -> DataFrame:
 def yearly_average(df: DataFrame, ts: str, value: str) -> DataFrame:
     """Mean of ``value`` per UTC year, the year written as four-digit text."""
     rows = df.where(F.col(ts).isNotNull() & F.col(value).isNotNull())
-    exact = F.col(value).cast("decimal(30,6)")
-    return (rows.groupBy(F.date_format(ts, "yyyy").alias("_id"))
-            .agg((F.sum(exact).cast("double") / F.count(F.lit(1))).alias("value")))
+    return (rows.groupBy(F.date_format(_utc(ts), "yyyy").alias("_id"))
+            .agg((F.sum(F.col(value).cast("double")) / F.count(F.lit(1))).alias("value")))
 
 
 REFRESH_SCHEMA = T.StructType([

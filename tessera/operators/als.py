@@ -80,7 +80,7 @@ def _half_step(ratings: DataFrame, fixed: DataFrame, group: str, own: str, other
 
 
 def fit(ratings: DataFrame, group: str, user: str, item: str, rating: str, rank: int = 8,
-        iterations: int = 5, reg: float = 0.05, alpha: float = 10.0, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+        iterations: int = 5, reg: float = 0.5, alpha: float = 1.0, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Train per-group implicit ALS; returns (user factors, item factors) with columns ``f0..f{rank-1}``.
 
     Ratings must be positive; repeated (user, item) rows should be summed beforehand.

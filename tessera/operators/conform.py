@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Integral text: an optional sign, then ASCII digits only.
-INTEGRAL_TEXT = r"^[+-]?[0-9]+$"
+INTEGRAL_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal text: an optional sign, digits with an optional fraction, an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,7 +34,7 @@ def map_documents(df: DataFrame, fn: Callable[[Doc], Iterable[Doc]], schema: Str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [d for doc in batch.to_pylist() for d in fn(doc)]
+            rows = [d for doc in batch.to_pylist(maps_as_pydicts="strict") for d in fn(doc)]
             cols = {n: [r.get(n) for r in rows] for n in names}
             yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
@@ -46,16 +45,15 @@ def reduce_documents(df: DataFrame, key: str, fn: Callable[[Any, Iterator[Doc]],
                      schema: StructType | str) -> DataFrame:
     """Group rows by ``key`` and apply ``fn(key, documents)``, which returns one or several documents."""
     out_schema = _schema(schema)
+    arrow_schema = to_arrow_schema(out_schema)
     names = out_schema.names
 
-    def run(keys: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def docs() -> Iterator[Doc]:
-            for b in batches:
-                yield from b.to_dict("records")
-        rows = list(fn(keys[0], docs()))
-        yield pd.DataFrame({n: [r.get(n) for r in rows] for n in names}, columns=names)
+    def run(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs = (doc for batch in batches for doc in batch.to_pylist(maps_as_pydicts="strict"))
+        rows = list(fn(keys[0].as_py(), docs))
+        yield pa.RecordBatch.from_pydict({n: [r.get(n) for r in rows] for n in names}, schema=arrow_schema)
 
-    return df.groupBy(key).applyInPandas(run, out_schema)
+    return df.groupBy(key).applyInArrow(run, out_schema)
 
 
 def wrap_scalar(value: Any) -> Doc:

@@ -130,8 +130,8 @@ def rate_curve_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the mean gap between the ten-year and three-month rates on days quoting both."""
     r = rates(spark, data_dir).where(
         F.col("_id").isNotNull() & F.col("bc10Year").isNotNull() & F.col("bc3Month").isNotNull())
-    gap = (F.col("bc10Year").cast("decimal(20,6)") - F.col("bc3Month").cast("decimal(20,6)"))
-    agg = r.groupBy(F.year("_id").alias("_id")).agg(F.count(F.lit(1)).alias("days"), F.sum(gap).alias("total"))
+    gap = F.col("bc10Year") - F.col("bc3Month")
+    agg = r.groupBy(F.year(F.to_utc_timestamp("_id", F.current_timezone())).alias("_id")).agg(F.count(F.lit(1)).alias("days"), F.sum(gap).alias("total"))
     return agg.select(F.col("_id").cast("int").alias("_id"), F.col("days").cast("int").alias("days"),
                       (F.col("total").cast("double") / F.col("days")).alias("avg_spread"))
 

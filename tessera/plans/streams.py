@@ -12,7 +12,9 @@ from ..streaming.sinks import EVENT_COLUMNS, append_events, append_events_bucket
 
 def _events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = read_table(spark, data_dir, "log_events").select(*EVENT_COLUMNS).schema
-    return file_stream(spark, data_dir.rstrip("/"), schema, file_glob=table_path("", "log_events").lstrip("/"))
+    # A file stream needs a folder or a pattern; as a pattern the path matches a table of one file and a folder of parts.
+    path = table_path(data_dir, "log_events")
+    return file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def log_event_sink(spark: SparkSession, data_dir: str) -> DataFrame:

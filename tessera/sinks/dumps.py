@@ -24,8 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-from ..sources.bson import ObjectId, encode
-from ..sources.dumps import local_path, split_ranges
+from ..sources.bson import ObjectId, encode, iter_documents
+from ..sources.dumps import local_path, open_decompressed, split_ranges
 
 FORMAT = "tessera_dump"
 # File suffix written for each codec.
@@ -78,13 +78,32 @@ class _Writer(DataSourceArrowWriter):
                 row[c] = ObjectId(v.lower())
         return row
 
+    def _cut_compressed(self, row: dict, names) -> list[tuple[str, str]]:
+        """Cut a compressed dump, which can only be read from its start, at document boundaries."""
+        done, out, size = [], None, 0
+        with open_decompressed(local_path(row["path"]), row["codec"]) as src:
+            for document in iter_documents(src, None):
+                if out is None or (self.max_bytes and size >= self.max_bytes):
+                    if out is not None:
+                        out.close()
+                    done.append(next(names))
+                    out, size = _open_out(done[-1][0], self.codec), 0
+                out.write(document)
+                size += len(document)
+        if out is not None:
+            out.close()
+        return done
+
     def write(self, iterator: Iterator[pa.RecordBatch]) -> DumpFiles:
         os.makedirs(self.folder, exist_ok=True)
         names = self._names()
         done, out, size, current = [], None, 0, None
         try:
             for batch in iterator:
-                for row in batch.to_pylist():
+                for row in batch.to_pylist(maps_as_pydicts="strict"):
+                    if self.ranges and row["codec"] != "none":
+                        done += self._cut_compressed(row, names)
+                        continue
                     if self.ranges:
                         tmp, final = next(names)
                         with open(local_path(row["path"]), "rb") as src, _open_out(tmp, self.codec) as dst:
@@ -174,11 +193,11 @@ def export_dump(df: DataFrame, path: str, codec: str = "none", max_file_bytes: i
 
 
 def rechunk_dump(spark: SparkSession, src: str, dst: str, target_bytes: int, codec: str = "gz") -> None:
-    """Cut the plain dumps under ``src`` at document boundaries into files of about ``target_bytes``
+    """Cut all dumps under ``src``, plain and compressed, at document boundaries into files of about ``target_bytes``
     (before compression), each compressed separately with ``codec``, written under ``dst``."""
     from ..sources.dumps import dump_files
     ranges = split_ranges(dump_files(spark, src), target_bytes)
-    plain = ranges.where(ranges["codec"] == "none")
     register(spark)
-    (plain.repartition(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-     .write.format(FORMAT).mode("append").option("codec", codec).option("input", "ranges").save(dst))
+    (ranges.repartition(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+     .write.format(FORMAT).mode("append").option("codec", codec).option("input", "ranges")
+     .option("max_file_bytes", str(target_bytes)).save(dst))

@@ -23,9 +23,9 @@ RATE_FIELDS = [
 ]
 
 # A plain decimal number, optionally signed, with an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The date form the feed uses: month-day-year with two, two and four digits.
-FEED_DATE_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+FEED_DATE_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 
 RATE_COLUMNS = ["entry_id", "_id", "dayOfWeek"] + [f for _, f in RATE_FIELDS]
 
@@ -43,7 +43,8 @@ def parse_number(c) -> F.Column:
 def parse_feed_date(c) -> F.Column:
     """Trimmed MM-DD-YYYY text to a UTC midnight timestamp; any other form gives null."""
     t = strip_whitespace(c)
-    return F.when(t.rlike(FEED_DATE_TEXT), F.try_to_timestamp(t, F.lit("MM-dd-yyyy")))
+    return F.when(
+        t.rlike(FEED_DATE_TEXT), F.from_utc_timestamp(F.try_to_timestamp(t, F.lit("MM-dd-yyyy")), F.current_timezone()))
 
 
 def parse_rate_entries(raw: DataFrame, xml_col: str = "xml", id_col: str = "entry_id") -> DataFrame:
