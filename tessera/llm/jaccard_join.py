@@ -10,9 +10,10 @@ of copies:
    among the ``n - ceil(t * n) + k`` rarest of each.  A set whose prefix has
    fewer n-grams in common with all others together is linked to none and
    drops out, which also frees documents that merely quote the same passage.
-   Every n-gram that is in the prefix of two or more of the remaining classes
-   sends them to the *hub* with the smallest id among them, so any linked pair
-   meets at some hub.
+   Linked sets also have similar sizes, so all this happens inside overlapping
+   size bands.  Every n-gram that is in the prefix of two or more of a band's
+   remaining classes sends them to the *hub* with the smallest id among them,
+   so any linked pair meets at some hub.
 4. **Trie join.** At a hub the ordered sets are stored in a trie.  Each set
    walks it once, shares the overlap counted on common branches, and leaves
    branches whose remaining length cannot reach the threshold.  Sets that are
@@ -45,6 +46,7 @@ MIN_SIMILARITY_PERCENT = 80
 CHUNK_NGRAMS = 400_000
 
 _WORD_BUCKETS = 16
+_FILTER_BITS = 25
 
 
 def _word_rarity(docs: DataFrame, text: str) -> np.ndarray:
@@ -180,6 +182,23 @@ def join_sets(sets: list[np.ndarray], labels: list[int], percent: int) -> list[t
     return links
 
 
+def _texts_of(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of (nearly) only those documents that ``groups`` names, found without a shuffle of all texts.
+
+    The documents fill a bit table of fixed size, which is small enough to
+    broadcast.  Others that share a bit with them drop out in the join that follows.
+    """
+    def slot():
+        return F.shiftrightunsigned(F.xxhash64("doc"), 64 - _FILTER_BITS)
+
+    def bit():
+        return F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc), {64 - _FILTER_BITS}) & 63 as int))")
+
+    wanted = staged(groups.groupBy(F.shiftright(slot(), 6).alias("_word")).agg(F.bit_or(bit()).alias("_bits")))
+    return (texts.withColumn("_word", F.shiftright(slot(), 6)).join(F.broadcast(wanted), "_word")
+            .where(F.col("_bits").bitwiseAND(bit()) != 0).drop("_word", "_bits"))
+
+
 def _links_in_groups(groups: DataFrame, texts: DataFrame, ngram: int, percent: int, rarity) -> DataFrame:
     """Links ``(a, b)`` found inside ``groups(part, doc, set_id, label)``; texts are looked up by document."""
 
@@ -203,20 +222,31 @@ def _links_in_groups(groups: DataFrame, texts: DataFrame, ngram: int, percent: i
             yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links], schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
         yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in close(rows)], schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    members = groups.join(texts, "doc").select("part", "set_id", "label", "text")
+    members = groups.join(_texts_of(groups, texts), "doc").select("part", "set_id", "label", "text")
     return members.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long")
 
 
 def _similar_sets(profiles: DataFrame, classes: DataFrame, texts: DataFrame, ngram: int, percent: int, rarity,
                   chunk_ngrams: int) -> DataFrame:
     """Components ``(node, component)`` of set ids that links connect."""
-    keys = profiles.select("set_id", "needed", F.explode("prefix").alias("gram"))
-    common = keys.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub <> last")
-    shared = staged(keys.join(common, "gram").select("gram", "set_id", "needed").distinct())
-    alive = shared.groupBy("set_id", "needed").agg(F.count("*").alias("n")).where("n >= needed").select("set_id")
-    shared = shared.join(alive, "set_id").select("gram", "set_id")
-    hubs = shared.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub <> last")
-    met = shared.join(hubs, "gram").select("hub", "set_id").distinct()
+    keys = profiles.select("set_id", F.col("n_shingles").alias("n"), F.explode("prefix").alias("gram"))
+    common = keys.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high").select("gram")
+    # Sizes of linked sets differ by one band at most, so each set is in its own band and in the next.
+    width = max(np.log(100 / percent), 0.01) * 1.0001
+    band = F.floor(F.log("n") / width)
+    banded = staged(keys.join(common, "gram").distinct()).withColumn("band", F.explode(F.array(band, band + 1)))
+
+    def hubs_of(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("gram", "band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
+                .where("hub <> last").drop("last"))
+
+    shared = staged(banded.join(hubs_of(banded), ["gram", "band"]).drop("hub"))
+    # A linked set may be smaller, and then shares fewer.
+    smaller = F.ceil(F.col("n") * percent / 100)
+    needed = F.floor((smaller - F.ceil(smaller * percent / 100)) / 4) + 1
+    alive = shared.groupBy("set_id", "band", "n").agg(F.count("*").alias("grams")).where(F.col("grams") >= needed)
+    shared = shared.join(alive.select("set_id", "band"), ["set_id", "band"]).select("gram", "band", "set_id")
+    met = shared.join(hubs_of(shared), ["gram", "band"]).select("hub", "set_id").distinct()
     met = staged(met.join(classes, "set_id").select("hub", "set_id", "doc", "n_shingles"))
 
     # First pass: every set at its smallest hub, whose own set goes to all chunks.
@@ -266,20 +296,18 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     def profile(batches):
         for batch in batches:
             for row, part in text_slices(batch.column(1)):
-                ids, sizes, prefixes, needed = [], [], [], []
+                ids, sizes, prefixes = [], [], []
                 for grams in ngram_sets(part, ngram, rarity.value):
                     n = len(grams)
                     ids.append(set_id(grams) if n else None)
                     sizes.append(n)
                     prefixes.append(grams[: n + (-percent * n // 100) + _shared_in_prefix(n, percent)].view(np.int64) if n else None)
-                    # A linked set may be smaller, and then shares fewer.
-                    needed.append(_shared_in_prefix(-(-percent * n // 100), percent))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(part)), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(needed, pa.int32())],
-                    names=["doc", "set_id", "n_shingles", "prefix", "needed"])
+                     pa.array(prefixes, pa.list_(pa.int64()))],
+                    names=["doc", "set_id", "n_shingles", "prefix"])
 
-    profiles = staged(texts.mapInArrow(profile, f"doc {id_type}, set_id long, n_shingles long, prefix array<long>, needed int"))
+    profiles = staged(texts.mapInArrow(profile, f"doc {id_type}, set_id long, n_shingles long, prefix array<long>"))
     usable = profiles.where("doc is not null and set_id is not null")
     classes = usable.groupBy("set_id").agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("n_shingles"))
     found = _similar_sets(usable, classes, texts, ngram, percent, rarity, chunk_ngrams)
