@@ -57,7 +57,8 @@ ALLOWED = re.compile(
     r"|^/?(?:[A-Za-z_-]+/)+[A-Za-z_-]*$"                        # path of words
 )
 
-_TERM = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
+#: One more than a window holds: a character enters before the oldest leaves.
+_TERM = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 2))]
 
 
 def random_windows(candidate: str, min_bits: float) -> list[tuple[int, int]]:

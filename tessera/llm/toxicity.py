@@ -9,8 +9,8 @@ Labels name toxic texts, not the words that make them so.  Training therefore
 treats a text as a bag of strings (its words), one of which makes it toxic:
 
 1. Words that occur mostly in toxic training texts, and there far more often
-   than chance allows, are candidates; the fewest that cover the toxic texts become the positive
-   examples.  Words of copies of one toxic text are thereby left out.
+   than chance allows, are candidates.  Those that do not always come together
+   become the positive examples; words of copies of one toxic text do.
 2. Negative examples are words of clean texts.  After a first fit, the clean
    words that score highest are added, and the machine is fitted again.
 3. Nystroem landmarks, drawn from both kinds, turn the kernel into a feature
@@ -164,19 +164,29 @@ def fit_machine(positive: list[bytes], negative: list[bytes]) -> Machine:
     return Machine(Strings.of(marks).table(root @ w[:-1]), float(w[-1]))
 
 
-def _covering_words(texts: list[set[int]], words: list[bytes]) -> list[bytes]:
-    """The fewest words, by greedy choice, that occur in the texts; each must add two texts."""
-    table = np.zeros((len(texts), len(words)), dtype=bool)
+def _telling_words(texts: list[set[int]], words: list[bytes]) -> list[bytes]:
+    """The candidates that make texts toxic; ``texts`` holds the candidates of each toxic text.
+
+    Words of copies of one toxic text always come together, so a word counts
+    when at most one other is in three quarters of its texts, and when it is not
+    rare among such words.  The fewest words, by greedy choice, that occur in
+    the remaining texts are added; each must add two texts.
+    """
+    table = np.zeros((len(texts), len(words)), dtype=np.float32)
     for i, found in enumerate(texts):
-        table[i, list(found)] = True
-    chosen = []
-    while len(table):
+        table[i, list(found)] = 1
+    seen = table.sum(axis=0)
+    alone = (table.T @ table >= 0.75 * seen[:, None]).sum(axis=1) <= 2
+    alone &= seen >= 0.2 * np.max(seen[alone], initial=0)
+    chosen = [w for w, ok in zip(words, alone, strict=True) if ok]
+    table = table[~table[:, alone].any(axis=1)]
+    while table.size:
         adds = table.sum(axis=0)
-        best = int(adds.argmax()) if len(adds) else 0
-        if not len(adds) or adds[best] < 2:
+        best = int(adds.argmax())
+        if adds[best] < 2:
             break
         chosen.append(words[best])
-        table = table[~table[:, best]]
+        table = table[table[:, best] == 0]
     return chosen
 
 
@@ -241,7 +251,7 @@ def train(texts: DataFrame) -> Machine:
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.int64()))], names=["found"])
 
     bags = texts.where("toxic").select("text").mapInArrow(candidates_in, "found array<long>").toArrow()["found"].to_pylist()
-    positive = _covering_words([set(b) for b in bags], candidates)
+    positive = _telling_words([set(b) for b in bags], candidates)
     clean = words.where("clean > 0 and toxic <= clean")
     negative = [bytes(r.word) for r in clean.orderBy(F.xxhash64("word"), "word").limit(MAX_NEGATIVES).collect()]
     machine = fit_machine(positive, negative)

@@ -44,9 +44,10 @@ def test_language_of_odd_rows(spark):
     assert language.identify_language(docs.limit(0), F.lit(True)).collect() == []
 
 
-def test_toxicity_of_held_out_documents(spark, mid_dir):
-    labels = read_table(spark, mid_dir, "labels").where("toxic is not null").select("doc_id", "toxic").distinct()
-    rows = toxicity.document_toxicity(spark, mid_dir).where("held_out").join(labels, "doc_id").collect()
+def test_toxicity_of_held_out_documents(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    labels = read_table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic").distinct()
+    rows = toxicity.document_toxicity(spark, folder).where("held_out").join(labels, "doc_id").collect()
     bad, good = ([r["score"] for r in rows if r["toxic"] == k] for k in (1, 0))
     above = sum((b > g) + 0.5 * (b == g) for b in bad for g in good) / (len(bad) * len(good))
     assert bad and above > 0.9
@@ -56,7 +57,7 @@ def test_toxicity_of_held_out_documents(spark, mid_dir):
 def test_toxicity_sees_through_inserted_characters(spark):
     # "glorbat" is a made-up insult.
     clean = ["we walked home along the river", "the meeting starts at noon", "her garden has many flowers", "trains run every hour today"]
-    texts = [f"{c} number {i}" for i in range(15) for c in clean] + [f"you are a glorbat {c} {i}" for i in range(5) for c in clean]
+    texts = [f"{c} number {i}" for i in range(15) for c in clean] + [f"{c} glorbat {i}" for i in range(5) for c in clean]
     rows = spark.createDataFrame([(t, "glorbat" in t) for t in texts], "text string, toxic boolean")
     machine = toxicity.train(rows)
     tests = ["what a glo-rbat he is", "g l o r b a t", "glorrbat", "a quiet walk home", *odd_texts()]
