@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,23 +67,36 @@ def conform_parsed(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def _narrowed(src: Column, source: T.DataType, target: T.DataType) -> tuple[Column, Column]:
+    """A value under the SQL-table policy, and whether it or anything inside it could not be converted."""
+    if isinstance(source, T.StructType) and isinstance(target, T.StructType):
+        parts = {f.name: _narrowed(src.getField(f.name), source[f.name].dataType, f.dataType) if f.name in source.names
+                 else (F.lit(None).cast(f.dataType), F.lit(False)) for f in target.fields}
+        value = F.when(src.isNotNull(), F.struct(*[v.alias(n) for n, (v, _) in parts.items()]))
+        return value, reduce(Column.__or__, [bad for _, bad in parts.values()], F.lit(False))
+    if isinstance(source, T.ArrayType) and isinstance(target, T.ArrayType):
+        def member(i: int):
+            return lambda x: _narrowed(x, source.elementType, target.elementType)[i]
+        return F.transform(src, member(0)), F.coalesce(F.exists(src, member(1)), F.lit(False))
+    if isinstance(target, T.StringType):
+        return src.cast("string"), F.lit(False)
+    fits = isinstance(source, T.NumericType) or not isinstance(target, T.NumericType)
+    value = src.try_cast(target) if fits else F.lit(None).cast(target)
+    return value, src.isNotNull() & value.isNull()
+
+
 def conform_sql_table(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project ``df`` onto ``schema`` under the SQL-table policy.
 
     Numeric sources narrow toward zero (out of range gives null); text sources
-    into numeric columns give null; anything converts to text.
+    into numeric columns give null; anything converts to text.  The same holds
+    inside structs and arrays, where one failure makes the whole column value null.
     """
     cols = []
     for f in schema.fields:
         if f.name not in df.columns:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
-        src = F.col(f"`{f.name}`")
-        stype = df.schema[f.name].dataType
-        if isinstance(f.dataType, T.StringType):
-            cols.append(src.cast("string").alias(f.name))
-        elif isinstance(f.dataType, T.NumericType) and not isinstance(stype, T.NumericType):
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(src.try_cast(f.dataType).alias(f.name))
+        value, failed = _narrowed(F.col(f"`{f.name}`"), df.schema[f.name].dataType, f.dataType)
+        cols.append(F.when(~failed, value).alias(f.name))
     return df.select(*cols)

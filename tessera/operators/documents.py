@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def group_lists(df: DataFrame, key: Column, value: str, key_name: str = "_id",
@@ -56,29 +57,46 @@ def _path_tree(paths: list[str]) -> dict:
     return tree
 
 
-def _build(col: Column, node: dict) -> Column:
-    fields = [(_build(col.getField(name), sub) if sub else col.getField(name)).alias(name)
-              for name, sub in node.items()]
+def _type_of(parent: T.StructType, name: str) -> T.DataType | None:
+    return next((f.dataType for f in parent if f.name.lower() == name.lower()), None)
+
+
+def _build(col: Column, dtype: T.DataType, node: dict) -> Column:
+    if not node:
+        return col
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(col, lambda x: _build(x, dtype.elementType, node))
+    fields = [_build(col.getField(name), _type_of(dtype, name), sub).alias(name) for name, sub in node.items()]
     return F.when(col.isNull(), F.lit(None)).otherwise(F.struct(*fields))
 
 
+def _without(col: Column, dtype: T.DataType | None, path: str) -> Column:
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(col, lambda x: _without(x, dtype.elementType, path))
+    name, _, rest = path.partition(".")
+    inner = _type_of(dtype, name) if isinstance(dtype, T.StructType) else None
+    if inner is None:
+        return col
+    return col.withField(name, _without(col.getField(name), inner, rest)) if rest else col.dropFields(name)
+
+
 def project_fields(df: DataFrame, include: list[str] | None = None, exclude: list[str] | None = None) -> DataFrame:
     """Keep (``include``) or drop (``exclude``) top-level fields and nested subfields by dotted path.
 
-    A kept subfield keeps its parent's null: a null parent stays null rather
-    than becoming a struct of nulls.
+    A path leads through arrays to the subfield of every element.  A kept
+    subfield keeps its parent's null: a null parent stays null rather than
+    becoming a struct of nulls.
     """
     if include:
         tree = _path_tree(include)
-        cols = [(_build(F.col(f"`{name}`"), sub) if sub else F.col(f"`{name}`")).alias(name)
-                for name, sub in tree.items()]
+        cols = [_build(F.col(f"`{name}`"), _type_of(df.schema, name), sub).alias(name) for name, sub in tree.items()]
         df = df.select(*cols)
     for path in exclude or []:
         head, _, rest = path.partition(".")
         if not rest:
             df = df.drop(head)
         else:
-            df = df.withColumn(head, F.col(f"`{head}`").dropFields(rest))
+            df = df.withColumn(head, _without(F.col(f"`{head}`"), _type_of(df.schema, head), rest))
     return df
 
 

@@ -101,7 +101,7 @@ def map_combine_reduce(df: DataFrame, mapper: Callable[[Doc], Iterable[tuple[Any
     def map_and_combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[Any, list] = {}
         for batch in batches:
-            for doc in batch.to_pylist():
+            for doc in batch.to_pylist(maps_as_pydicts="strict"):
                 for k, v in mapper(doc):
                     acc.setdefault(k, []).append(v)
             if combiner is None:

@@ -109,7 +109,7 @@ def split_points(df: DataFrame, key: str, ranges: int = 100) -> DataFrame:
 
 # Document type order used when values of different types are compared, lowest first.
 TYPE_ORDER = ["minkey", "null", "number", "string", "document", "array", "binary",
-              "objectid", "boolean", "date", "regex", "maxkey", "code"]
+              "objectid", "boolean", "date", "regex", "code", "maxkey"]
 _RANK = {name: i for i, name in enumerate(TYPE_ORDER)}
 
 
@@ -146,14 +146,31 @@ def variant_type_rank(v) -> Column:
     return _rank_from_type(v, F.schema_of_variant(v))
 
 
+def _nested_keys(v: Column) -> Column:
+    """Sort key of a value inside an array or document; deeper arrays and documents compare as JSON text."""
+    rank = variant_type_rank(v)
+    nested = rank.isin(_RANK["document"], _RANK["array"])
+    keys = [*_scalar_keys(v, rank), F.when(nested, F.to_json(v))]
+    return F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+
+
 def _typed_keys(v: Column, rank: Column) -> list[Column]:
+    members = F.transform(F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")), lambda m: F.struct(
+        variant_type_rank(m["value"]).alias("rank"), m["key"].alias("name"), _nested_keys(m["value"]).alias("value")))
+    elements = F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda e: F.struct(
+        variant_type_rank(e).alias("rank"), _nested_keys(e).alias("value")))
+    return [*_scalar_keys(v, rank), F.when(rank == _RANK["document"], members), F.when(rank == _RANK["array"], elements)]
+
+
+def _scalar_keys(v: Column, rank: Column) -> list[Column]:
     return [
         F.when(rank == _RANK["number"], F.try_variant_get(v, "$", "double")),
         F.when(rank == _RANK["string"], F.try_variant_get(v, "$", "string")),
         F.when(rank == _RANK["objectid"], F.try_variant_get(v, "$.oid", "string")),
         F.when(rank == _RANK["boolean"], F.try_variant_get(v, "$", "boolean")),
         F.when(rank == _RANK["date"], F.try_variant_get(v, "$", "timestamp")),
-        F.when(rank.isin(_RANK["document"], _RANK["array"], _RANK["regex"], _RANK["code"]), F.to_json(v)),
+        F.when(rank == _RANK["binary"], F.try_variant_get(v, "$", "binary")),
+        F.when(rank.isin(_RANK["regex"], _RANK["code"]), F.to_json(v)),
     ]
 
 
@@ -161,8 +178,9 @@ def mixed_sort_keys(v) -> list[Column]:
     """Sort keys for a variant column: type rank, then the value compared within its type.
 
     Numbers compare as doubles, strings by code point, booleans false before
-    true, dates by instant, object ids by their hex text; documents and
-    arrays fall back to their JSON text.
+    true, dates by instant, object ids by their hex text, binaries by their
+    bytes.  Arrays compare element by element, documents field by field (type,
+    name, value; fields in the order of their names), shorter ones first.
     """
     rank = variant_type_rank(v)
     return [rank, *_typed_keys(v, rank)]

@@ -4,8 +4,10 @@ A document is a little-endian int32 total length, a list of elements and a
 0 byte.  An element is a type byte, a NUL-terminated name and a value.
 Covered types: double, string, document, array, binary, object id, boolean,
 UTC datetime (milliseconds), null, int32, timestamp, int64, min and max key.
-Other types decode to None.  Values are plain Python objects; object ids
-decode to their 24-digit lowercase hex text.
+Read only: symbols (as text), regular expressions (``pattern`` and ``flags``),
+code (``code`` and, if present, ``scope``), document pointers (``ref`` and
+``id``), 128-bit decimals (as their 16 bytes) and undefined (None).  Values are
+plain Python objects; object ids decode to their 24-digit lowercase hex text.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ DOUBLE, STRING, DOCUMENT, ARRAY, BINARY = 0x01, 0x02, 0x03, 0x04, 0x05
 OBJECT_ID, BOOLEAN, DATETIME, NULL = 0x07, 0x08, 0x09, 0x0A
 INT32, TIMESTAMP, INT64 = 0x10, 0x11, 0x12
 MIN_KEY, MAX_KEY = 0xFF, 0x7F
+UNDEFINED, REGEX, POINTER, CODE, SYMBOL, SCOPED_CODE, DECIMAL128 = 0x06, 0x0B, 0x0C, 0x0D, 0x0E, 0x0F, 0x13
 
 
 class ObjectId(str):
@@ -183,6 +186,11 @@ def _read_cstring(buf: bytes, pos: int) -> tuple[str, int]:
     return buf[pos:end].decode("utf-8"), end + 1
 
 
+def _read_text(buf: bytes, pos: int) -> tuple[str, int]:
+    n = _I32.unpack_from(buf, pos)[0]
+    return buf[pos + 4:pos + 4 + n - 1].decode("utf-8"), pos + 4 + n
+
+
 def _decode_body(buf: bytes, pos: int, end: int, as_list: bool):
     out_d: dict = {}
     out_l: list = []
@@ -213,7 +221,26 @@ def _decode_body(buf: bytes, pos: int, end: int, as_list: bool):
         elif t == DATETIME:
             v = _EPOCH + dt.timedelta(milliseconds=_I64.unpack_from(buf, pos)[0])
             pos += 8
-        elif t in (NULL, MIN_KEY, MAX_KEY):
+        elif t in (SYMBOL, CODE, POINTER):
+            v, pos = _read_text(buf, pos)
+            if t == CODE:
+                v = {"code": v}
+            elif t == POINTER:
+                v = {"ref": v, "id": bytes(buf[pos:pos + 12]).hex()}
+                pos += 12
+        elif t == REGEX:
+            pattern, pos = _read_cstring(buf, pos)
+            flags, pos = _read_cstring(buf, pos)
+            v = {"pattern": pattern, "flags": flags}
+        elif t == SCOPED_CODE:
+            n = _I32.unpack_from(buf, pos)[0]
+            code, scope = _read_text(buf, pos + 4)
+            v = {"code": code, "scope": _decode_body(buf, scope + 4, pos + n, False)}
+            pos += n
+        elif t == DECIMAL128:
+            v = bytes(buf[pos:pos + 16])
+            pos += 16
+        elif t in (NULL, UNDEFINED, MIN_KEY, MAX_KEY):
             v = None
         elif t == INT32:
             v = _I32.unpack_from(buf, pos)[0]

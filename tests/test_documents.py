@@ -96,3 +96,19 @@ def test_pairs_to_documents_id_rules(spark):
     assert pairs_to_documents(df, "key", "value", id_wins="value").first()["_id"] == "own"
     scalar = spark.createDataFrame([("a", "b", 3)], "f string, t string, c long")
     assert tuple(pairs_to_documents(scalar, ["f", "t"], "c").first()) == (("a", "b"), 3)
+
+
+def test_nested_casts_fail_as_a_whole(spark):
+    src = spark.sql("""SELECT named_struct('n', '3', 'm', 1.9D) AS a, named_struct('m', 1.9D) AS b,
+                              array('1', 'x') AS c, array(1.5D, NULL) AS d, array(1e12D, 1D) AS e""")
+    target = T._parse_datatype_string("a struct<n: int, m: int>, b struct<m: int>, c array<int>, d array<int>, e array<int>")
+    row = conform_sql_table(src, target).first()
+    assert (row.a, tuple(row.b), row.c, row.d, row.e) == (None, (1,), None, [1, None], None)
+
+
+def test_paths_lead_through_arrays(spark):
+    docs = spark.sql("SELECT array(named_struct('a', 1, 'b', named_struct('c', 2, 'd', 3)), NULL) AS x, 5 AS y")
+    kept = project_fields(docs, include=["x.b.c"]).first()
+    assert kept.asDict(recursive=True) == {"x": [{"b": {"c": 2}}, None]}
+    rest = project_fields(docs, exclude=["x.b.c", "x.none"]).first()
+    assert rest.asDict(recursive=True) == {"x": [{"a": 1, "b": {"d": 3}}, None], "y": 5}

@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import os
+import struct
 import tempfile
 
 from pyspark.sql import types as T
@@ -95,3 +96,19 @@ def test_rechunk_keeps_every_document(spark):
     assert len(chunks) > 5
     back = ingest_dump(spark, dst, SCHEMA)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_every_value_type_decodes():
+    def text(value):
+        return struct.pack("<i", len(value) + 1) + value + b"\0"
+
+    def document(body):
+        return struct.pack("<i", len(body) + 5) + body + b"\0"
+
+    scoped = text(b"g()") + document(b"\x10x\0" + struct.pack("<i", 7))
+    body = (b"\x0br\0^a\0i\0" + b"\x0dc\0" + text(b"f()") + b"\x0es\0" + text(b"sym")
+            + b"\x0fw\0" + struct.pack("<i", len(scoped) + 4) + scoped
+            + b"\x0cp\0" + text(b"db.t") + bytes(12) + b"\x06u\0" + b"\x13d\0" + bytes(16) + b"\x10n\0" + struct.pack("<i", 5))
+    assert bson.decode(document(body)) == {
+        "r": {"pattern": "^a", "flags": "i"}, "c": {"code": "f()"}, "s": "sym", "w": {"code": "g()", "scope": {"x": 7}},
+        "p": {"ref": "db.t", "id": "0" * 24}, "u": None, "d": bytes(16), "n": 5}

@@ -73,3 +73,14 @@ def test_mixed_types_order_by_type_then_value(spark):
     assert got == [11, 5, 4, 3, 9, 2, 12, 6, 7, 1, 8, 10]
     ranks = {r.id: r.rank for r in vals.select("id", variant_type_rank(F.col("v")).alias("rank")).collect()}
     assert TYPE_ORDER[ranks[7]] == "objectid" and TYPE_ORDER[ranks[8]] == "date"
+
+
+def test_arrays_documents_and_binaries_order_by_their_values(spark):
+    vals = spark.sql("""
+      SELECT * FROM VALUES
+        (1, CAST(array(100.5) AS VARIANT)), (2, CAST(array(20.5) AS VARIANT)), (3, CAST(array(20.5, 1) AS VARIANT)),
+        (4, CAST(X'02' AS VARIANT)), (5, CAST(X'01' AS VARIANT)),
+        (6, to_variant_object(named_struct('a', 10))), (7, to_variant_object(named_struct('a', 9))),
+        (8, to_variant_object(named_struct('code', 'f()'))), (9, to_variant_object(named_struct('$maxKey', 1)))
+      AS t(id, v)""")
+    assert [r.id for r in sort_mixed_types(vals, "v", F.col("id")).collect()] == [7, 6, 2, 3, 1, 5, 4, 8, 9]
