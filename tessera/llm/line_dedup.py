@@ -1,25 +1,25 @@
-"""Remove passages that other documents already hold, a chunk of lines at a time.
+"""Remove passages that other documents already hold, however their lines are wrapped.
 
-A text is cut into *lines*: at line ends, after sentence and clause marks, and
-after about every eighth word, chosen by the word's hash.  So a passage has
-many lines whether or not it was wrapped.  A rolling hash covers the last two
-line hashes; a chunk of lines ends where it falls, which is after two lines on
-average and hardly ever after more than five.  Boundaries depend on
-nearby content only, so inserted or deleted lines elsewhere do not move them.
+Documents are compared by runs of ``n`` words.  Hashing every run of every text
+would be too much, so each window of ``n`` neighbouring runs sends only the run
+with the smallest hash (winnowing; Schleimer, Wilkerson and Aiken, 2003).  The
+choice depends on the window's words alone.  Two texts that share ``2 * n - 1``
+words or more share a whole window, and so at least one chosen run.
 
-1. Chunk hashes are counted over all documents.
+1. Chosen runs are counted over all documents.
 2. The hashes that occur again fill a bit table of fixed size, and a second
-   scan emits only the chunks that the table lets through, with their bytes.
-3. Each chunk's first occurrence, by document id, stays.  Later ones can go
-   only if the bytes of all occurrences are equal.
-4. A repeated passage rarely begins and ends at chunk boundaries, so matches
-   grow line by line as long as the neighbouring lines equal those around the
-   first occurrence.  Neighbouring matches form one passage, and passages of
-   fewer than ``min_words`` words stay.
+   scan emits only the runs that the table lets through, with a digest of
+   their words.
+3. Each run's first occurrence, by document id, stays, and later ones go.
+4. A repeated passage rarely begins and ends with a chosen run, so matches grow
+   word by word as long as the neighbouring words equal those around the first
+   occurrence.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,96 +28,96 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.sources.tables import read_table
 
-from .scan import SPACE_SEPARATED, TextSlice, ranges, run_hashes, spans_to_arrow, text_slices, translate, with_text_results
+from .scan import SPACE_SEPARATED, TextSlice, mix, ranges, text_slices, translate, with_text_results
 from .staging import staged
 
-#: One word in so many ends a line, besides line ends and punctuation marks.
-WORDS_PER_LINE = 8
 #: Shorter repeats are phrases that documents may share by chance.
 MIN_WORDS = 25
 
 _FILTER_BITS = 27
-
-#: Lines before and after a chunk's first occurrence that matches can grow over.
-_AROUND = 5
+#: Low bits of a run's rank that tell equal runs of one text apart.
+_PLACE_BITS = 20
 
 _BLANKS = np.where(SPACE_SEPARATED, np.arange(256), 0x20).astype(np.uint8)
-_LINE_END = np.zeros(256, dtype=bool)
-_LINE_END[[*b".!?,;:"]] = True
 
 
-class Lines:
-    """Non-blank lines of a slice, without the white space around them."""
+def _sliding(values: np.ndarray, n: int, best: np.ufunc) -> np.ndarray:
+    """The best of the ``n`` values from each position on; windows past the end are cut off there."""
+    out, size = values.copy(), 1
+    while size < n:
+        step = min(size, n - size)
+        out[:-step] = best(out[:-step], out[step:])
+        size += step
+    return out
+
+
+class SpacedWords:
+    """Words of a slice, in a copy of its text that has one blank between words."""
 
     def __init__(self, part: TextSlice):
-        words = part.words(SPACE_SEPARATED)
-        n = len(words.starts)
-        last_byte = part.data[words.ends - 1] if n else np.zeros(0, dtype=np.uint8)
-        newlines = np.cumsum(np.concatenate([[0], part.data == 0x0A]))
-        ends = _LINE_END[last_byte] | ((words.hashes >> np.uint64(40)) % np.uint64(WORDS_PER_LINE) == 0)
-        if n:
-            ends[:-1] |= newlines[words.starts[1:]] > newlines[words.ends[:-1]]
-        ends[words.offsets[1:][words.counts() > 0] - 1] = True
-        last = np.flatnonzero(ends)
-        first = np.concatenate([[0], last[:-1] + 1]).astype(np.int64) if len(last) else last
-        self.starts, self.ends = words.starts[first], words.ends[last]
-        self.n_words = last - first + 1
-        # Chunks are compared with every white-space character as a blank, so wrapped passages are equal.
-        self.text = TextSlice(translate(part.data, _BLANKS), part.offsets)
-        self.hashes = self.text.span_hashes(self.starts, self.ends)
-        self.offsets = np.searchsorted(self.starts, part.offsets)
-
-    def chunks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First line, line after the last, and hash of every chunk."""
-        n = len(self.hashes)
-        if not n:
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-        cut = np.zeros(n, dtype=bool)
-        rolling = run_hashes(self.hashes, 2)
-        cut[2:] = rolling[1:-1] < rolling[:-2]
-        own = self.offsets[:-1][np.diff(self.offsets) > 0]
-        cut[own] = False
-        cut[np.minimum(own + 1, n - 1)] = False
-        cut[own[1:] - 1] = True
-        cut[-1] = True
-        stop = np.flatnonzero(cut) + 1
-        start = np.concatenate([[0], stop[:-1]])
-        return start, stop, self.text.span_hashes(self.starts[start], self.ends[stop - 1])
-
-
-def _repeated_chunks(texts: DataFrame) -> np.ndarray:
-    """A bit table, indexed by the leading bits of a chunk hash, of the chunks that occur more than once."""
+        inside = translate(part.data, SPACE_SEPARATED)
+        at = np.flatnonzero(inside | np.append(False, inside)[:-1])
+        self.text = TextSlice(translate(part.data[at], _BLANKS), np.searchsorted(at, part.offsets))
+        self.words = self.text.words(SPACE_SEPARATED, fold=False)
+        self.offsets = self.words.offsets
+        #: Where each word begins in the slice itself.
+        self.starts = at[self.words.starts]
+
+    def chosen_runs(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of the runs of ``n`` words that stand for their windows."""
+        words = self.words
+        if len(words.hashes) < n:
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+        fits = words.run_fits(n)
+        runs = np.zeros(len(fits), dtype=np.uint64)
+        runs[:len(fits) - n + 1] = self.text.span_hashes(words.starts[:len(fits) - n + 1], words.ends[n - 1:])
+        place = np.arange(len(fits)) - np.repeat(words.offsets[:-1], words.counts())
+        low = np.uint64(_PLACE_BITS)
+        rank = np.where(fits, runs >> low << low | mix(place.astype(np.uint64)) >> np.uint64(64 - _PLACE_BITS), np.uint64(2**64 - 1))
+        # Texts with less than one window of runs have a single, shorter one.
+        smallest = np.where(fits & (words.run_fits(2 * n - 1) | (place == 0)), _sliding(rank, n, np.minimum), np.uint64(0))
+        first = np.flatnonzero(fits & (rank == _sliding(smallest[::-1], n, np.maximum)[::-1]))
+        return first, runs[first]
+
+
+def _repeated_runs(texts: DataFrame, n: int) -> np.ndarray:
+    """A bit table, indexed by the leading bits of a run's hash, of the chosen runs that occur more than once."""
 
     def count(batches):
         for batch in batches:
             for _, part in text_slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(Lines(part).chunks()[2].view(np.int64))], names=["chunk"])
+                yield pa.RecordBatch.from_arrays([pa.array(SpacedWords(part).chosen_runs(n)[1].view(np.int64))], names=["run"])
 
-    slot = F.shiftrightunsigned("chunk", 64 - _FILTER_BITS)
-    found = (texts.select("text").mapInArrow(count, "chunk long").groupBy("chunk").count().where("count > 1")
+    slot = F.shiftrightunsigned("run", 64 - _FILTER_BITS)
+    found = (texts.select("text").mapInArrow(count, "run long").groupBy("run").count().where("count > 1")
              .groupBy(F.shiftright(slot, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(chunk, {64 - _FILTER_BITS}) & 63 as int))")).alias("bits"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(run, {64 - _FILTER_BITS}) & 63 as int))")).alias("bits"))
              .toPandas())
     table = np.zeros(1 << (_FILTER_BITS - 6), dtype=np.int64)
     table[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
     return table.view(np.uint64)
 
 
-def _later_occurrences(texts: DataFrame, repeated) -> DataFrame:
-    """Chunks that occur before, per row key: the line they start at, and the lines around their first occurrence."""
+def _later_occurrences(texts: DataFrame, repeated, n: int) -> DataFrame:
+    """Runs that occur before, per row key: their first word, and the words around their first occurrence.
+
+    ``free`` is the first word that may go: a run may overlap its own first occurrence.
+    """
 
     def emit(batches):
         table = repeated.value
         for batch in batches:
             for row, part in text_slices(batch.column(2)):
-                lines = Lines(part)
-                start, stop, chunk = lines.chunks()
-                slot = chunk >> np.uint64(64 - _FILTER_BITS)
-                maybe = (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-                start, stop, chunk = start[maybe], stop[maybe], chunk[maybe]
-                doc = np.searchsorted(lines.offsets, start, side="right") - 1
-                low, high = lines.offsets[doc], lines.offsets[doc + 1]
-                short = lines.hashes.astype(np.uint32).view(np.int32)
+                spaced = SpacedWords(part)
+                start, run = spaced.chosen_runs(n)
+                slot = run >> np.uint64(64 - _FILTER_BITS)
+                start = start[(table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1]
+                doc = np.searchsorted(spaced.offsets, start, side="right") - 1
+                low, high = spaced.offsets[doc], spaced.offsets[doc + 1]
+                short = spaced.words.hashes.astype(np.uint32).view(np.int32)
+                data = spaced.text.data.tobytes()
+                digests = [blake2b(data[a:b], digest_size=16).digest()
+                           for a, b in zip(spaced.words.starts[start].tolist(), spaced.words.ends[start + n - 1].tolist(), strict=True)]
 
                 def around(first, last):
                     at, offsets = ranges(first, last)
@@ -125,49 +125,45 @@ def _later_occurrences(texts: DataFrame, repeated) -> DataFrame:
 
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(row + doc)), batch.column(1).take(pa.array(row + doc)),
-                    pa.array((start - low).astype(np.int32)), pa.array(chunk.view(np.int64)),
-                    spans_to_arrow(lines.text.data, lines.starts[start], lines.ends[stop - 1]),
-                    around(np.maximum(start - _AROUND, low), start), around(stop, np.minimum(stop + _AROUND, high)),
-                ], names=["doc", "row_key", "line", "chunk", "bytes", "before", "after"])
+                    pa.array((start - low).astype(np.int32)), pa.array(digests, pa.binary()),
+                    around(np.maximum(start - n + 1, low), start), around(start + n, np.minimum(start + 2 * n - 1, high)),
+                ], names=["doc", "row_key", "word", "run", "before", "after"])
 
     id_type = texts.schema["doc"].dataType.simpleString()
     found = staged(texts.select("doc", "row_key", "text").mapInArrow(
-        emit, f"doc {id_type}, row_key long, line int, chunk long, bytes binary, before array<int>, after array<int>"))
-    # Chunks whose bytes differ in spite of equal hashes have a smallest and a largest value, and stay.
-    first = (found.groupBy("chunk").agg(F.min(F.struct("doc", "row_key", "line", "before", "after")).alias("first"),
-                                        F.min("bytes").alias("low"), F.max("bytes").alias("high"), F.count("*").alias("n"))
-             .where("n > 1 and low = high").select("chunk", "first"))
-    return (found.select("row_key", "line", "chunk").join(first, "chunk")
-            .where(~(F.col("row_key").eqNullSafe(F.col("first.row_key")) & (F.col("line") == F.col("first.line"))))
-            .select("row_key", "line", "chunk", "first.before", "first.after"))
-
-
-def _repeated_lines(lines: Lines, found: pa.ListArray) -> np.ndarray:
-    """Which lines of a slice belong to matches, grown over equal neighbouring lines."""
-    start, stop, chunk = lines.chunks()
+        emit, f"doc {id_type}, row_key long, word int, run binary, before array<int>, after array<int>"))
+    first = (found.groupBy("run").agg(F.min(F.struct("doc", "row_key", "word", "before", "after")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("run", "first"))
+    same_row = F.col("row_key").eqNullSafe(F.col("first.row_key"))
+    return (found.select("row_key", "word", "run").join(first, "run")
+            .where(~(same_row & (F.col("word") == F.col("first.word"))))
+            .select("row_key", "word", F.when(same_row, F.col("first.word") + n).otherwise(0).alias("free"), "first.before", "first.after"))
+
+
+def _repeated_words(spaced: SpacedWords, found: pa.ListArray, n: int) -> np.ndarray:
+    """Which words of a slice belong to matches, grown over equal neighbouring words."""
     matches = found.flatten()
     doc = np.repeat(np.arange(len(found)), np.nan_to_num(found.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
-    first = lines.offsets[doc] + matches.field("line").to_numpy()
-    slot = np.minimum(np.searchsorted(start, first), len(start) - 1)
-    ok = np.flatnonzero((start[slot] == first) & (chunk[slot].view(np.int64) == matches.field("chunk").to_numpy()))
-    doc, first, last = doc[ok], first[ok], stop[slot[ok]]
-    change = np.zeros(len(lines.hashes) + 1, dtype=np.int64)
+    low, high = spaced.offsets[doc], spaced.offsets[doc + 1]
+    last = low + matches.field("word").to_numpy() + n
+    low = low + matches.field("free").to_numpy()
+    first = np.maximum(last - n, low)
+    change = np.zeros(len(spaced.words.hashes) + 1, dtype=np.int64)
     np.add.at(change, first, 1)
     np.add.at(change, last, -1)
     gone = np.cumsum(change)[:-1] > 0
-    short = lines.hashes.astype(np.uint32).view(np.int32)
-    low, high = lines.offsets[doc], lines.offsets[doc + 1]
+    short = spaced.words.hashes.astype(np.uint32).view(np.int32)
     # Only matches at the edge of a run can grow.
     for k in np.flatnonzero((first > low) & ~gone[first - 1]):
         at = first[k]
-        for h in reversed(matches.field("before")[int(ok[k])].as_py()):
+        for h in reversed(matches.field("before")[int(k)].as_py()):
             if at == low[k] or short[at - 1] != h:
                 break
             at -= 1
             gone[at] = True
     for k in np.flatnonzero((last < high) & ~gone[np.minimum(last, len(gone) - 1)]):
         at = last[k]
-        for h in matches.field("after")[int(ok[k])].as_py():
+        for h in matches.field("after")[int(k)].as_py():
             if at == high[k] or short[at] != h:
                 break
             gone[at] = True
@@ -179,17 +175,20 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
                               min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed_words`` (long).
 
-    A passage stays in the document with the smallest id (null first) and, in
-    there, at its first place.  Texts without a repeated passage are returned
-    unchanged; a text that consists of repeated passages becomes empty.  Null
-    texts stay null.  Rows with equal id and text are one document here, so
+    Passages of ``2 * min_words - 1`` words or more are always found, those of
+    fewer than ``min_words`` words stay, and those in between are found when the
+    texts around them allow it.  Any white space between two words counts as the
+    same.  A passage stays in the document with the smallest id (null first)
+    and, in there, at its first place.  Texts without a repeated passage are
+    returned unchanged; a text that consists of repeated passages becomes empty.
+    Null texts stay null.  Rows with equal id and text are one document here, so
     they come back equal.  A carried column named ``removed_words`` is replaced.
     """
     key = F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`"))
     texts = docs.select(F.col(f"`{doc_id}`").alias("doc"), key.alias("row_key"), F.col(f"`{text}`").cast("string").alias("text"))
-    repeated = docs.sparkSession.sparkContext.broadcast(_repeated_chunks(texts))
-    matches = (_later_occurrences(texts, repeated).groupBy("row_key")
-               .agg(F.collect_set(F.struct("line", "chunk", "before", "after")).alias("_matches"))
+    repeated = docs.sparkSession.sparkContext.broadcast(_repeated_runs(texts, min_words))
+    matches = (_later_occurrences(texts, repeated, min_words).groupBy("row_key")
+               .agg(F.collect_set(F.struct("word", "free", "before", "after")).alias("_matches"))
                .withColumnRenamed("row_key", "_row_key"))
     text_name = next(f.name for f in docs.schema if f.name.lower() == text.lower())
     results = StructType([StructField(text_name, StringType()), StructField("removed_words", LongType())])
@@ -200,19 +199,18 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
             texts_out = [None if is_null else part.text(i) for i, is_null in enumerate(nulls.to_pylist())]
             removed = [0] * len(part)
             if found.null_count < len(found):
-                lines = Lines(part)
-                gone = _repeated_lines(lines, found)
-                touched = np.add.reduceat(np.append(gone, False), lines.offsets[:-1]) * (np.diff(lines.offsets) > 0)
+                spaced = SpacedWords(part)
+                gone = _repeated_words(spaced, found, min_words)
+                touched = np.add.reduceat(np.append(gone, False), spaced.offsets[:-1]) * (np.diff(spaced.offsets) > 0)
                 for i in np.flatnonzero(touched):
-                    a, b = lines.offsets[i], lines.offsets[i + 1]
+                    a, b = spaced.offsets[i], spaced.offsets[i + 1]
                     edges = a + np.flatnonzero(np.diff(np.concatenate([[0], gone[a:b], [0]])))
                     pieces, at = [], part.offsets[i]
                     for s, e in zip(edges[::2], edges[1::2], strict=True):
-                        n = int(lines.n_words[s:e].sum())
-                        if n >= min_words:
-                            pieces.append(part.data[at:lines.starts[s]].tobytes())
-                            at = lines.starts[e] if e < b else part.offsets[i + 1]
-                            removed[i] += n
+                        if e - s >= min_words:
+                            pieces.append(part.data[at:spaced.starts[s]].tobytes())
+                            at = spaced.starts[e] if e < b else part.offsets[i + 1]
+                            removed[i] += int(e - s)
                     if removed[i]:
                         texts_out[i] = b"".join([*pieces, part.data[at:part.offsets[i + 1]].tobytes()])
             return [pa.array(texts_out, pa.binary()), removed]

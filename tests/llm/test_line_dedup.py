@@ -15,8 +15,7 @@ def test_later_copies_of_a_passage_go_and_the_rest_stays(spark):
         left = found[i]["text"].split()
         assert set(own[i - 1]) <= set(left)
         assert len(left) + found[i]["removed_words"] == 200
-        # Cuts fall on line ends, so a few words at the passage's edges may stay.
-        assert found[i]["removed_words"] >= 100
+        assert found[i]["removed_words"] == 120
     assert all(found[i]["text"] == texts[i - 1] for i in (4, 5, 6))
 
 
@@ -29,6 +28,24 @@ def test_whole_copies_become_empty_and_short_repeats_stay(spark):
     assert found[2]["removed_words"] == 90
 
 
+def test_every_passage_of_over_fifty_words_is_found(spark):
+    rng = random.Random(8)
+    passages, own = [words(rng, 51) for _ in range(60)], [words(rng, 60) for _ in range(120)]
+    texts = [" ".join(own[i] + p) for i, p in enumerate(passages)]
+    # The later copies are wrapped after every word and have other words on both sides.
+    texts += ["\n ".join(own[60 + i][:30] + p + own[60 + i][30:]) for i, p in enumerate(passages)]
+    found = by_id(without_repeated_passages(documents(spark, texts)))
+    assert all(found[i]["text"] == texts[i - 1] for i in range(1, 61))
+    assert all(found[61 + i]["text"].split() == own[60 + i] and found[61 + i]["removed_words"] == 51 for i in range(60))
+
+
+def test_a_text_that_repeats_itself_keeps_its_first_words(spark):
+    found = by_id(without_repeated_passages(documents(spark, ["la la li " * 100, "no " * 200])))
+    for i, period in ((1, 3), (2, 1)):
+        left = len(found[i]["text"].split())
+        assert 25 <= left < 75 + period and left + found[i]["removed_words"] == (300, 200)[i - 1]
+
+
 def test_odd_rows(spark):
     texts = odd_texts()
     docs = documents(spark, texts, extra="removed_words")
