@@ -28,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -203,8 +203,12 @@ def _fit_curve(score: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def train(texts: DataFrame) -> Machine:
-    """Learn from ``texts(text string, toxic boolean)``, a bounded table."""
+    """Learn from ``texts(text string, toxic boolean)``, a bounded table.
+
+    Copies count as one text, which is toxic when any of them is.
+    """
     spark = texts.sparkSession
+    texts = staged(texts.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
     def words_of(batches):
         for batch in batches:
@@ -213,24 +217,31 @@ def train(texts: DataFrame) -> Machine:
                 (text, number), strings = _strings(part)
                 pairs = np.unique(text * strings.count + number)
                 text, number = pairs // max(strings.count, 1), pairs % max(strings.count, 1)
-                bad = np.bincount(number[toxic[row + text]], minlength=strings.count)
+                in_toxic = toxic[row + text]
+                bad = np.bincount(number[in_toxic], minlength=strings.count)
                 every = np.bincount(number, minlength=strings.count)
+                company = np.zeros(strings.count, dtype=np.uint64)
+                np.bitwise_xor.at(company, number[in_toxic], part.span_hashes(part.offsets[:-1], part.offsets[1:])[text[in_toxic]])
                 offsets = np.searchsorted(strings.owner, np.arange(strings.count + 1)).astype(np.int32)
                 column = pa.Array.from_buffers(pa.binary(), strings.count, [None, pa.py_buffer(offsets), pa.py_buffer(strings.codes.tobytes())])
-                yield pa.RecordBatch.from_arrays([column, pa.array(bad), pa.array(every - bad)], names=["word", "toxic", "clean"])
+                yield pa.RecordBatch.from_arrays([column, pa.array(bad), pa.array(every - bad), pa.array(company.view(np.int64))],
+                                                 names=["word", "toxic", "clean", "company"])
 
     n_toxic, n_clean = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not n_toxic or not n_clean:
         return Machine(np.zeros(1 << 18), -1.0, 1.0, 3.0 if n_toxic else -3.0)
-    words = staged(texts.select("text", "toxic").mapInArrow(words_of, "word binary, toxic long, clean long")
-                   .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    words = staged(texts.select("text", "toxic").mapInArrow(words_of, "word binary, toxic long, clean long, company long")
+                   .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_xor("company").alias("company"))
                    .where(F.length("word") >= 3))
     # Likelihood ratio of "toxic texts have this word more often" against chance; about one word passes by accident.
     share, seen = n_toxic / (n_toxic + n_clean), F.col("toxic") + F.col("clean")
     ratio = 2 * (F.col("toxic") * F.log(F.col("toxic") / seen / share)
                  + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / seen / (1 - share))).otherwise(0))
     enough = 2 * np.log(max(words.count(), 1))
+    # Of words that are in the same toxic texts, three tell as much as all: they always come together.
+    best = Window.partitionBy("company").orderBy(F.desc("ratio"), "word")
     found = (words.where("toxic > clean").withColumn("ratio", ratio).where(F.col("ratio") > float(enough))
+             .withColumn("place", F.row_number().over(best)).where("place <= 3")
              .orderBy(F.desc("ratio"), "word").limit(MAX_CANDIDATES).toArrow())
     candidates = [bytes(w) for w in found["word"].to_pylist()]
     shared = spark.sparkContext.broadcast({w: i for i, w in enumerate(candidates)})
@@ -281,13 +292,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     """Texts of at most ``max_texts`` labelled ids, as ``(text, toxic)``.
 
     Null labels and ids are left out; an id with both labels counts as toxic.
-    The drawn ids are few enough to broadcast, so the texts are not shuffled.
+    The drawn ids are few enough to broadcast, so the other texts are not shuffled.
     """
     drawn = (labels.where(F.col(toxic).isNotNull() & F.col(doc_id).isNotNull())
              .groupBy(F.col(doc_id).alias("_id")).agg((F.max(F.col(toxic).cast("int")) == 1).alias("_toxic"))
              .orderBy(F.xxhash64("_id"), "_id").limit(max_texts))
-    return staged(docs.join(F.broadcast(drawn), F.col(f"`{doc_id}`") == F.col("_id"))
-                  .select(F.col(f"`{text}`").cast("string").alias("text"), F.col("_toxic").alias("toxic")))
+    return (docs.join(F.broadcast(drawn), F.col(f"`{doc_id}`") == F.col("_id"))
+            .select(F.col(f"`{text}`").cast("string").alias("text"), F.col("_toxic").alias("toxic")))
 
 
 def score_toxicity(docs: DataFrame, machine: Machine, text: str = "text", keep: list[str] | None = None) -> DataFrame:

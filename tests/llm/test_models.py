@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -14,7 +15,7 @@ from tessera.llm.lattice_lm import Lattice, load_pieces, text_probabilities
 from tessera.llm.scan import TextSlice
 from tessera.sources.tables import read_table
 
-from .rows import SPACE, by_id, documents, odd_texts
+from .rows import SPACE, by_id, documents, odd_texts, words
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +69,19 @@ def test_toxicity_sees_through_inserted_characters(spark):
     assert toxicity.score_toxicity(documents(spark, ["a"]), nothing).first()["toxicity"] < 0.5
 
 
+def test_copies_of_a_long_toxic_text_leave_room_for_other_insults(spark):
+    # "glorbat" and "snivquex" are made-up insults.
+    rng = random.Random(6)
+    clean = [" ".join(words(rng, 12)) for _ in range(300)]
+    long = " ".join(["snivquex", *dict.fromkeys(w + "xy" for w in words(rng, 6000))])
+    bad = [f"{' '.join(words(rng, 12))} glorbat" for _ in range(8)]
+    # Half of the copies differ by a number at the end.
+    texts = [(t, False) for t in clean] + [(t, True) for t in [*bad, *[long] * 30, *(f"{long} {i}" for i in range(30))]]
+    machine = toxicity.train(spark.createDataFrame(texts, "text string, toxic boolean"))
+    found = by_id(toxicity.score_toxicity(documents(spark, ["la glorbat me", "la me po"]), machine))
+    assert found[1]["toxicity"] > 0.5 > found[2]["toxicity"]
+
+
 def test_lattice_sums_over_all_spellings(vocabulary):
     pieces = load_pieces(vocabulary)
     known = {(size, int(h)): pieces.log_p[n] for size, (hashes, numbers) in pieces.by_length.items()
