@@ -5,12 +5,13 @@ style tree (Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for
 Data Mining", 2003): a node for every path of block elements, with the
 contents and the child layouts that the host's pages show there.  A node's
 importance is the entropy of both.  Text that a host repeats on page after page
-has almost none, and its branch is removed from each page.
+has almost none, and its branch is removed from each page.  Pages with the same
+text and layout count once, so an article with many addresses stays.
 
 Two more rules cover hosts with too few pages for statistics, and parts whose
 text changes from page to page.  Elements that say what they are (menus,
 adverts, forms, comments and so on) have no importance.  Where a page marks its
-article, only that branch is important.
+article, that whole branch is important and nothing else is.
 
 Spark adds up the trees, so a host may have any number of pages.  Only the
 paths of unimportant nodes travel back to the pages.
@@ -121,7 +122,7 @@ def main_text(html: str, unimportant: frozenset[str] = frozenset()) -> str:
     """Text of the important blocks in page order, joined by one space."""
     blocks = PageBlocks(html).blocks
     marked = any(article for _, _, article in blocks)
-    return " ".join(text for path, text, article in blocks if (article or not marked) and path not in unimportant)
+    return " ".join(text for path, text, article in blocks if (article if marked else path not in unimportant))
 
 
 def _host(url: str) -> F.Column:
@@ -132,26 +133,30 @@ def unimportant_nodes(pages: DataFrame, html: str = "html", url: str = "url", mi
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """``(host, path)`` of the nodes of each host's style tree whose importance is too low."""
 
+    node_type = pa.list_(pa.struct([(name, pa.string()) for name in ("path", "content", "layout")]))
+
     def nodes(batches):
         for batch in batches:
-            hosts = batch.column(0).to_pylist()
-            found = []
-            for row, part in text_slices(batch.column(1)):
+            pages_found = []
+            for _, part in text_slices(batch.column(1)):
                 for i in range(len(part)):
                     page = PageBlocks(part.text(i).decode("utf-8", "replace"))
                     content: dict[str, list[str]] = {}
                     for path, text, _ in page.blocks:
                         content.setdefault(path, []).append(text)
-                    for path, texts in content.items():
-                        found.append((hosts[row + i], path, "\n".join(texts), " ".join(page.layout.get(path, ()))))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (zip(*found, strict=True) if found else [[]] * 4)],
-                                             names=["host", "path", "content", "layout"])
+                    pages_found.append([{"path": path, "content": "\n".join(texts), "layout": " ".join(page.layout.get(path, ()))}
+                                        for path, texts in content.items()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pages_found, node_type)], names=["host", "nodes"])
 
     seen = (pages.select(_host(url).alias("host"), F.col(f"`{html}`").cast("string").alias("html"))
-            .mapInArrow(nodes, "host string, path string, content string, layout string")
+            .mapInArrow(nodes, "host string, nodes array<struct<path: string, content: string, layout: string>>")
+            .select("host", F.xxhash64("nodes").alias("page"), F.transform("nodes", lambda node: F.struct(
+                node["path"].alias("path"), F.xxhash64(node["content"]).alias("content"), F.xxhash64(node["layout"]).alias("layout"))).alias("nodes"))
+            .dropDuplicates(["host", "page"])
+            .select("host", F.inline("nodes"))
             .select("host", "path", F.explode(F.array(
-                F.struct(F.lit(True).alias("is_content"), F.xxhash64("content").alias("value")),
-                F.struct(F.lit(False).alias("is_content"), F.xxhash64("layout").alias("value")))).alias("shown"))
+                F.struct(F.lit(True).alias("is_content"), F.col("content").alias("value")),
+                F.struct(F.lit(False).alias("is_content"), F.col("layout").alias("value")))).alias("shown"))
             .select("host", "path", "shown.*"))
     counted = seen.groupBy("host", "path", "is_content", "value").agg(F.count("*").alias("n"))
     n = F.sum("n")

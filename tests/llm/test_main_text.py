@@ -21,3 +21,16 @@ def test_repeated_branches_go_and_the_article_stays(spark):
 def test_a_marked_article_is_all_that_counts():
     html = "<div>Before</div><article><header><h1>Head</h1></header><p>Body</p><aside>Aside</aside></article><div>After</div>"
     assert main_text(html) == "Head Body"
+
+
+def test_an_article_with_many_addresses_stays(spark):
+    # Made-up pages: one article under 90 addresses, and ten other articles of the site.
+    rows = [(i, f"https://a.example/story?from={i}", PAGE.format("X", "a")) for i in range(90)]
+    rows += [(i, f"https://a.example/{i}", PAGE.format(i, "a")) for i in range(90, 100)]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Title {n} First & only{n} line bold. Second{n} part" for i, n in [(0, "X"), (89, "X"), (90, 90), (99, 99)])
+
+
+def test_repeated_subheadings_of_a_marked_article_stay():
+    html = "<div>Menu</div><article><h2>Summary</h2><p>Body</p></article>"
+    assert main_text(html, frozenset({"/div", "/article/h2"})) == "Summary Body"
