@@ -10,7 +10,9 @@ text and layout count once, so an article with many addresses stays.
 
 Two more rules cover hosts with too few pages for statistics, and parts whose
 text changes from page to page.  Elements that say what they are (menus,
-adverts, forms, comments and so on) have no importance.  Where a page marks its
+adverts, forms, comments and so on) have no importance.  A class name or id says
+so only of parts beside the article: a wrapper named after its layout, such as
+``has-sidebar``, holds the article too.  Where a page marks its
 article, that whole branch is important and nothing else is.
 
 Spark adds up the trees, so a host may have any number of pages.  Only the
@@ -62,24 +64,58 @@ class PageBlocks(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, path, noise, article
-        self.blocks: list[tuple[str, str, bool]] = []
-        self.layout: dict[str, list[str]] = {}
+        self.open: list[tuple[str, str, bool, int, int]] = []  # tag, path, noise, article, named part
+        # Articles and parts with a noise name are numbered from 1; each has the part around it.
+        self.articles: list[tuple[str, int]] = [("", 0)]
+        self.parts: list[int] = [0]
+        self.found: list[tuple[str, str, int, int]] = []  # path, text, article, named part
+        self.children: list[tuple[str, str, int]] = []  # path, tag, named part
         self.buffer: list[str] = []
         self.feed(html)
         self.close()
         self._end_block()
+        noise = self._noise_parts()
+        self.blocks = [(path, text, article > 0) for path, text, article, part in self.found if not noise[part]]
+        self.layout: dict[str, list[str]] = {}
+        for path, tag, part in self.children:
+            if not noise[part]:
+                self.layout.setdefault(path, []).append(tag)
+
+    def _noise_parts(self) -> list[bool]:
+        """Whether each named part is noise: not if it holds a main element, the longest article or, without these, most of the text."""
+        holds = [True] + [False] * (len(self.parts) - 1)
+        if len(holds) == 1:
+            return [False]
+        sizes, lengths = [0] * len(self.parts), [0] * len(self.articles)
+        for _, text, article, part in self.found:
+            sizes[part] += len(text)
+            lengths[article] += len(text)
+        for part in range(len(self.parts) - 1, 0, -1):
+            sizes[self.parts[part]] += sizes[part]
+        if any(lengths[1:]):
+            longest = max(range(1, len(lengths)), key=lengths.__getitem__)
+            inside = [part for k, (tag, part) in enumerate(self.articles) if k == longest or tag == "main"]
+        else:
+            inside = [part for part in range(1, len(sizes)) if 2 * sizes[part] > sizes[0]]
+        for part in inside:
+            while not holds[part]:
+                holds[part] = True
+                part = self.parts[part]
+        noise = [False] * len(holds)
+        for part in range(1, len(holds)):
+            noise[part] = noise[self.parts[part]] or not holds[part]
+        return noise
 
     def _top(self):
-        return self.open[-1] if self.open else ("", "", False, False)
+        return self.open[-1] if self.open else ("", "", False, 0, 0)
 
     def _end_block(self):
         if self.buffer:
             words = "".join(self.buffer).split()
             self.buffer.clear()
-            _, path, _, article = self._top()
+            _, path, _, article, part = self._top()
             if words:
-                self.blocks.append((path, " ".join(words), article))
+                self.found.append((path, " ".join(words), article, part))
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS or tag == "br":
@@ -94,16 +130,22 @@ class PageBlocks(HTMLParser):
                     break
                 if self.open[k][0] in BLOCKS:
                     break
-        _, path, noise, article = self._top()
+        _, path, noise, article, part = self._top()
         known = dict(attrs)
         names = {n.lower() for v in (known.get("class"), known.get("id")) if v for n in _NAME_PARTS.split(v)}
         noise = (noise or tag in NOISE_TAGS or (tag == "header" and not article) or known.get("role") in NOISE_ROLES
-                 or "hidden" in known or (tag in BLOCKS and tag not in ("html", "body", "article", "main") and not names.isdisjoint(NOISE_NAMES)))
+                 or "hidden" in known)
+        if not noise and tag in BLOCKS and tag not in ("html", "body", "article", "main") and not names.isdisjoint(NOISE_NAMES):
+            self.parts.append(part)
+            part = len(self.parts) - 1
+        if not noise and tag in ("article", "main"):
+            self.articles.append((tag, part))
+            article = len(self.articles) - 1
         if tag in BLOCKS:
             if not noise:
-                self.layout.setdefault(path, []).append(tag)
+                self.children.append((path, tag, part))
             path = f"{path}/{tag}" + (f".{known['class']}" if known.get("class") else "")
-        self.open.append((tag, path, noise, article or tag in ("article", "main")))
+        self.open.append((tag, path, noise, article, part))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:

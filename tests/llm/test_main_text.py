@@ -34,3 +34,12 @@ def test_an_article_with_many_addresses_stays(spark):
 def test_repeated_subheadings_of_a_marked_article_stay():
     html = "<div>Menu</div><article><h2>Summary</h2><p>Body</p></article>"
     assert main_text(html, frozenset({"/div", "/article/h2"})) == "Summary Body"
+
+
+def test_a_wrapper_named_after_its_layout_keeps_the_article():
+    article, beside = "<h1>Head</h1><p>Body of the page</p>", '<div class="sidebar"><p>Beside</p></div>'
+    comments = '<div class="comments"><article>Reader</article></div>'
+    for tag in ("article", "main", "div"):
+        html = f'<div class="site has-sidebar"><{tag}>{article}</{tag}>{beside}{comments if tag != "div" else ""}</div>'
+        assert main_text(html) == "Head Body of the page"
+    assert main_text(f"<article>{article}</article>{comments}") == "Head Body of the page"
