@@ -83,18 +83,37 @@ def random_windows(candidate: str, min_bits: float) -> list[tuple[int, int]]:
     return spans
 
 
+def _mixed(string: str) -> bool:
+    """Random strings mix digits with letters; words, numbers and rules do not."""
+    return not string.isalpha() and any(map(str.isdigit, string)) and any(map(str.isalpha, string))
+
+
+def random_spans(candidate: str) -> list[tuple[int, int]]:
+    """Merged spans of the windows that look random for their own class, whatever is joined to them."""
+    spans: list[tuple[int, int]] = []
+    for kind in CLASSES:
+        for run in kind.pattern.finditer(candidate):
+            if len(run[0]) >= WINDOW and _mixed(run[0]):
+                spans += [(run.start() + a, run.start() + b) for a, b in random_windows(run[0], kind.min_bits)]
+        if kind.pattern.fullmatch(candidate):
+            break
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start and then kind; positions count code points."""
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     for m in _CANDIDATE.finditer(text):
-        word = m[0]
-        # Random strings mix digits with letters; words, numbers and rules do not.
-        if word.isalpha() or not any(map(str.isdigit, word)) or not any(map(str.isalpha, word)) or ALLOWED.search(word):
-            continue
-        kind = next(c for c in CLASSES if c.pattern.fullmatch(word))
-        found += [("entropy", m.start() + a, m.start() + b) for a, b in random_windows(word, kind.min_bits)]
+        if _mixed(m[0]) and not ALLOWED.search(m[0]):
+            found += [("entropy", m.start() + a, m.start() + b) for a, b in random_spans(m[0])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

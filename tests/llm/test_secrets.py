@@ -40,5 +40,14 @@ def test_random_strings_without_a_known_format():
     assert find_secrets(harmless) == []
 
 
+def test_a_name_in_front_does_not_hide_a_secret():
+    digits = "9F86D081884C7D659A2FEAA0C55AD015A3BF4F1B"
+    for secret in (digits, digits[:28].lower()):
+        for name in ("KEY=", "session=", "my-", "a_", "v/"):
+            spans = [(a, b) for kind, a, b in find_secrets(name + secret) if kind == "entropy"]
+            assert len(spans) == 1 and spans[0][0] <= len(name) and spans[0][1] == len(name + secret)
+    assert find_secrets("order=20270109123456789012345") == []
+
+
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
