@@ -85,7 +85,9 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
     sizes = buckets.groupBy("source_key", "source").agg(F.sum("bucket_size").alias("source_size"))
     quotas = source_quotas(sizes.select("source", "source_size"), weights, percent, max_repeats, block_words, shards)
     # Words of the repeating stream that the source's blocks hold, never more than its documents may give.
-    held = F.least(F.aggregate("quotas", F.lit(0).cast("long"), lambda n, q: n + q) * block_words, F.col("source_size") * max_repeats)
+    # A source too small for a whole block gives part of one.
+    blocks = F.aggregate("quotas", F.lit(0).cast("long"), lambda n, q: n + q)
+    held = F.least(F.when(blocks > 0, blocks * block_words).otherwise(F.ceil("target")), F.col("source_size") * max_repeats)
     plan = quotas.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
                          "source_size", "target", held.alias("held"))
     placed = offsets.select("source_key", "bucket", "offset").join(plan, "source_key")

@@ -40,6 +40,13 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(map(str, found)) == sorted(map(str, again))
 
 
+def test_a_source_smaller_than_a_block_stays(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(words(rng, 200)), "web") for i in range(20)] + [(50, " ".join(words(rng, 20)), "letters")]
+    found = {r["doc_id"]: r for r in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[50]["target"] == found[50]["taken"] == 40
+
+
 def test_empty_and_textless_tables(spark):
     assert mix_sources(documents(spark, [])).collect() == []
     assert [r["taken"] for r in mix_sources(documents(spark, [None, ""])).collect()] == [0, 0]
