@@ -284,10 +284,11 @@ def find_faults(rows: DataFrame) -> DataFrame:
     if its role and text came earlier in the conversation, and ``truncated`` if
     its text ends without a full stop, question or exclamation mark.
     """
-    same = rows.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("copies")).withColumn("digest", F.md5("text"))
-    when = F.struct(F.col("turn").isNotNull(), "turn")
-    said_again = (same.groupBy(F.col("conv_id").alias("_c"), F.col("role").alias("_r"), F.col("digest").alias("_d"))
-                  .agg(F.count("*").alias("_n"), F.min(when).alias("_first")).where("_n > 1"))
+    when, digest = F.struct(F.col("turn").isNotNull(), "turn"), F.md5("text")
+    # Written first, so that its size decides how it is joined before any text moves.
+    said_again = staged(rows.groupBy(F.col("conv_id").alias("_c"), F.col("role").alias("_r"), digest.alias("_d"))
+                        .agg(F.min(when).alias("_first"), F.max(when).alias("_last")).where("_first < _last").drop("_last"))
+    same = rows.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("copies")).withColumn("digest", digest)
     found = same.join(said_again, F.col("conv_id").eqNullSafe(F.col("_c")) & (F.col("role") == F.col("_r")) & (F.col("digest") == F.col("_d")), "left")
     fault = (F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), "blank").when(when > F.col("_first"), "duplicate")
              .when(~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z"), "truncated"))
