@@ -2,14 +2,18 @@
 
 Frequent phrases are found with Toivonen's sampling method.  A sample of the
 texts proposes phrases, with a lower bar than the whole corpus has.  One pass
-over all texts then counts exactly what was proposed and its negative border:
-all phrases that were not proposed although their first and their last words
-were.  If part of the border is frequent, phrases that contain it may be
-missing, so a further pass counts those, until the border holds nothing new.
-
-Proposals are passed to the tasks as a table of bits, one for each hashed
-phrase.  A phrase that shares a bit with another one is counted without need,
-which changes no result.
+over all texts then counts what was proposed and its negative border: all
+phrases that were not proposed although their first and their last words were.
+If part of the border is frequent, phrases that contain it may be missing, so a
+further pass counts those, until the border holds nothing new.
+
+These passes count 64-bit keys of phrases, in sorted blocks that tasks merge,
+so that no text is shuffled.  Two phrases with one key only raise each other's
+count.  The last pass therefore takes the phrases with a frequent key from the
+texts and counts them exactly, word by word.
+
+Sets of keys reach the tasks as a table of bits.  A phrase that shares a bit
+with another one is counted without need, which changes no result.
 """
 
 from __future__ import annotations
@@ -34,11 +38,11 @@ MIN_COUNT = 30
 COVERED = 80
 PER_LANGUAGE = 2000
 
-#: One text in this many is in the sample, where half the expected count is enough.
-SAMPLE = 4
+#: One text in this many is in the sample, where half the expected count is enough, but at least two.
+SAMPLE = 8
 #: Bits for each proposed phrase, and the largest table (2**30 bits are 128 MB).
 _BITS_EACH, _MAX_BITS = 16, 30
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 _BREAK = np.zeros(256, dtype=np.uint8)
 _BREAK[[*b".,;:!?\n\v\f\r"]] = 1
@@ -57,10 +61,7 @@ class Pieces:
         coded = languages.dictionary_encode()
         hashes = [int.from_bytes(blake2b((x or "").encode(), digest_size=8).digest(), "little") for x in coded.dictionary.to_pylist()]
         self.language = np.array([*hashes, 0], dtype=np.uint64)[coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)][self.text]
-        # Each word followed by one space, so that a phrase is one span.
-        at, self.offsets = ranges(words.starts, words.ends + 1)
-        self.spaced = np.append(translate(part.data, FOLD_CASE), np.uint8(0x20))[at]
-        self.spaced[self.offsets[1:] - 1] = 0x20
+        self.data = part.data
 
     def fits(self, n: int) -> np.ndarray:
         """Whether the ``n`` words from each word on lie in one piece."""
@@ -70,75 +71,112 @@ class Pieces:
         return ok
 
     def keys(self, n: int) -> np.ndarray:
-        """Hash of the language and the ``n`` words from each word on."""
-        return mix(run_hashes(self.words.hashes, n) ^ self.language)
+        """Key of the language and the ``n`` words from each word on; its last two bits tell ``n``."""
+        return mix(run_hashes(self.words.hashes, n) ^ self.language) & np.uint64(2**64 - 4) | np.uint64(n - 1)
 
     def phrases(self, first: np.ndarray, n: int) -> pa.Array:
-        return spans_to_arrow(self.spaced, self.offsets[first], self.offsets[first + n] - 1).cast(pa.string())
+        """The ``n`` words from each word of ``first`` on, joined by one space."""
+        word = (first[:, None] + np.arange(n)).ravel()
+        at, offsets = ranges(self.words.starts[word], self.words.ends[word] + 1)
+        spaced = FOLD_CASE[self.data[np.minimum(at, len(self.data) - 1)]]
+        spaced[offsets[1:] - 1] = 0x20
+        return spans_to_arrow(spaced, offsets[:-1:n], offsets[n::n] - 1).cast(pa.string())
 
 
 def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys >> np.uint64(64 - _size(table))
-    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
-
-def _size(table: np.ndarray) -> int:
-    return (len(table) * 64).bit_length() - 1
+    slot = keys >> np.uint64(65 - (len(table) * 8).bit_length())
+    return (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def _bit_table(keys: DataFrame, bits: int) -> np.ndarray:
-    """Table of ``2**bits`` bits, set at the leading bits of the column ``key``."""
-    slot = F.shiftrightunsigned("key", 64 - bits)
-    found = (keys.groupBy(F.shiftright(slot, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - bits}) & 63 as int))")).alias("bits")).toPandas())
-    table = np.zeros(1 << (bits - 6), dtype=np.int64)
-    table[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
-    return table.view(np.uint64)
-
-
-def _proposed(texts: DataFrame, min_count: int) -> DataFrame:
-    """Keys of all phrases but the longest that are frequent in a sample of the texts."""
+    """Table of ``2**bits`` bits, set at the leading bits of the column ``key``; tasks build 128 KB of it at a time."""
+    inside = min(bits, 20)
 
-    def count(batches):
+    def build(batches):
+        chunks: dict[int, np.ndarray] = {}
         for batch in batches:
-            for row, part in text_slices(batch.column(1), _SLICE_BYTES):
-                pieces = Pieces(part, batch.column(0).slice(row, len(part)))
-                for n in range(1, LONGEST):
-                    keys, counts = np.unique(pieces.keys(n)[pieces.fits(n)], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+            slot = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - bits)
+            for chunk in np.unique(slot >> np.uint64(inside)):
+                own = slot[slot >> np.uint64(inside) == chunk] & np.uint64((1 << inside) - 1)
+                chunks.setdefault(int(chunk), np.zeros(1 << inside, dtype=bool))[own] = True
+        for chunk, bit in chunks.items():
+            yield pa.RecordBatch.from_pylist([{"chunk": chunk, "bytes": np.packbits(bit, bitorder="little").tobytes()}])
 
-    sample = texts.where(F.xxhash64("text") % SAMPLE == 0)
-    enough = max(1, min_count // (2 * SAMPLE))
-    return sample.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= enough).select("key")
+    table = np.zeros((1 << (bits - inside), 1 << (inside - 3)), dtype=np.uint8)
+    for row in keys.repartition(F.shiftrightunsigned("key", 64 - bits + inside)).mapInArrow(build, "chunk long, bytes binary").collect():
+        table[row["chunk"]] |= np.frombuffer(row["bytes"], dtype=np.uint8)
+    return table.ravel()
 
 
-def _counted(texts: DataFrame, table: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Exact counts of the phrases whose first and last words are in ``table``, but not both in ``before``.
+def _frequent_keys(texts: DataFrame, min_count: int, buckets: int, table: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
+    """Keys that occur ``min_count`` times, of the phrases whose first and last words are in ``table``, but not both in ``before``.
 
-    Without ``before``, single words are counted too, and the number of all
-    words of a language comes as a phrase of no words.
+    Without ``table`` all phrases are counted but the longest.  ``buckets`` is a
+    power of two; one task merges a bucket of keys at a time.
     """
     shared = texts.sparkSession.sparkContext.broadcast((table, before))
 
     def count(batches):
         new, old = shared.value
+        for batch in batches:
+            for row, part in text_slices(batch.column(1), _SLICE_BYTES):
+                pieces, found = Pieces(part, batch.column(0).slice(row, len(part))), []
+                for n in range(1, LONGEST + 1 if new is not None else LONGEST):
+                    wanted = pieces.fits(n)
+                    if new is not None and n > 1:
+                        known = _has(new, keys)
+                        wanted[:-1] &= known[:-1] & known[1:]
+                        if old is not None:
+                            known = _has(old, keys)
+                            wanted[:-1] &= ~(known[:-1] & known[1:])
+                    keys = pieces.keys(n)
+                    if old is None or n > 1:
+                        found.append(keys[wanted])
+                keys, counts = np.unique(np.concatenate(found), return_counts=True)
+                bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                first = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
+                offsets = pa.array(np.append(first, len(keys)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(bucket[first].astype(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))),
+                    pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int32)))], names=["bucket", "keys", "counts"])
+
+    def merge(batches):
+        held, bucket = [], None
+        for batch in batches:
+            for i, own in enumerate(batch.column(0).to_pylist()):
+                if own != bucket and held:
+                    yield total(held)
+                    held = []
+                bucket = own
+                held.append([batch.column(c)[i].values.to_numpy() for c in (1, 2)])
+        if held:
+            yield total(held)
+
+    def total(held):
+        keys, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        enough = np.add.reduceat(counts, first, dtype=np.int64) >= min_count
+        return pa.RecordBatch.from_arrays([pa.array(keys[first[enough]])], names=["key"])
+
+    return (texts.mapInArrow(count, "bucket long, keys array<long>, counts array<int>")
+            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, "key long"))
+
+
+def _counted(texts: DataFrame, table: np.ndarray) -> DataFrame:
+    """Exact counts of the phrases with a key in ``table``; the number of all words of a language comes as a phrase of no words."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def count(batches):
         for batch in batches:
             for row, part in text_slices(batch.column(1), _SLICE_BYTES):
                 languages = batch.column(0).slice(row, len(part))
                 pieces = Pieces(part, languages)
-                if old is None:
-                    yield found(languages, pa.array([""] * len(part)), 0, pieces.words.counts())
-                keys = pieces.keys(1)
+                yield found(languages, pa.array([""] * len(part)), 0, pieces.words.counts())
                 for n in range(1, LONGEST + 1):
-                    wanted, shorter = pieces.fits(n), keys
-                    if n > 1:
-                        keys = pieces.keys(n)
-                        wanted[:-1] &= _has(new, shorter)[:-1] & _has(new, shorter)[1:]
-                        if old is not None:
-                            wanted[:-1] &= ~(_has(old, shorter)[:-1] & _has(old, shorter)[1:])
-                    elif old is not None:
-                        continue
-                    at = np.flatnonzero(wanted)
+                    keys = pieces.keys(n)
+                    at = np.flatnonzero(pieces.fits(n) & _has(shared.value, keys))
                     _, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
                     yield found(languages.take(pa.array(pieces.text[at[first]])), pieces.phrases(at[first], n), n, counts)
 
@@ -149,19 +187,9 @@ def _counted(texts: DataFrame, table: np.ndarray, before: np.ndarray | None) ->
     return texts.mapInArrow(count, "lang string, words int, phrase string, n long").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _keys_of(phrases: DataFrame) -> DataFrame:
-    def keys(batches):
-        for batch in batches:
-            for row, part in text_slices(batch.column(1), _SLICE_BYTES):
-                pieces = Pieces(part, batch.column(0).slice(row, len(part)))
-                length = pieces.words.counts()
-                key = np.zeros(len(part), dtype=np.uint64)
-                for n in range(1, LONGEST):
-                    own = length == n
-                    key[own] = pieces.keys(n)[pieces.words.offsets[:-1][own]]
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))], names=["key"])
-
-    return phrases.where(F.col("words").between(1, LONGEST - 1)).select("lang", "phrase").mapInArrow(keys, "key long")
+def _proposed(texts: DataFrame, min_count: int) -> DataFrame:
+    """Keys of all phrases but the longest that are frequent in a sample of the texts."""
+    return _frequent_keys(texts.where(F.xxhash64("text") % SAMPLE == 0), max(2, min_count // (2 * SAMPLE)), 256)
 
 
 def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -171,14 +199,16 @@ def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     gives the number of all words of each language.
     """
     keys = staged(_proposed(texts, min_count))
-    bits = min(max(16, (_BITS_EACH * keys.count()).bit_length()), _MAX_BITS)
-    table, before, found = _bit_table(keys, bits), None, None
+    proposed = keys.count()
+    bits = min(max(16, (_BITS_EACH * proposed).bit_length()), _MAX_BITS)
+    buckets = max(256, 1 << (proposed >> 14).bit_length())
+    table, before, frequent = _bit_table(keys, bits), None, 0
     while True:
-        new = staged(_counted(texts, table, before).where((F.col("n") >= min_count) | (F.col("words") == 0)))
-        found = new if found is None else found.unionByName(new)
-        grown = table | _bit_table(_keys_of(new), bits)
+        keys = staged(_frequent_keys(texts, min_count, buckets, table, before))
+        frequent |= _bit_table(keys, bits)
+        grown = table | _bit_table(keys.where(F.col("key").bitwiseAND(3) < LONGEST - 1), bits)
         if (grown == table).all():
-            return found
+            return staged(_counted(texts, frequent).where((F.col("n") >= min_count) | (F.col("words") == 0)))
         table, before = grown, table
 
 
