@@ -40,6 +40,46 @@ def degree_parity(edges: DataFrame) -> DataFrame:
     ).select("vertices", "odd_vertices", (F.col("odd_vertices") == 0).alias("all_even"))
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every vertex, whatever the direction of its edges: ``(vertex, component)``.
+
+    ``component`` is the smallest vertex id of the component, as text.  In
+    turns, every vertex links its larger neighbours, and then its smaller ones,
+    to the smallest vertex it knows (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014).  Distances shrink fast, so that a long chain
+    takes few rounds, and the number of links never grows.  Each round ends in
+    a reliable checkpoint.  Vertices that only link to themselves are their own
+    component.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    links = edges.where("src <> dst").select(F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("w")).distinct().checkpoint()
+    before = None
+    while True:
+        both = links.union(links.select("w", "v"))
+        smallest = both.groupBy("v").agg(F.min("w").alias("m")).select("v", F.least("v", "m").alias("m"))
+        larger = both.join(smallest, "v").where("w > v").select(F.col("w").alias("v"), F.col("m").alias("w")).distinct()
+        smallest = larger.groupBy("v").agg(F.min("w").alias("m"))
+        links = (larger.join(smallest, "v").where("w <> m").select(F.col("w").alias("v"), F.col("m").alias("w"))
+                 .union(smallest).distinct().checkpoint())
+        # Equal counts and checksums of two rounds: every vertex links straight to its component.
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("v", "w")), F.sum(F.xxhash64("w", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return vertices.join(links.withColumnRenamed("v", "vertex"), "vertex", "left").select("vertex", F.coalesce("w", "vertex").alias("component"))
+        before = state
+
+
+def component_trails(edges: DataFrame) -> DataFrame:
+    """Per component: its size, and whether one walk can use every edge exactly once.
+
+    Such a walk returns to its start (``circuit``) if every degree is even, and
+    does not (``path``) if exactly two are odd.
+    """
+    return (vertex_degrees(edges).join(connected_components(edges), "vertex").groupBy("component")
+            .agg(F.count("*").alias("vertices"), (F.sum("degree") / 2).cast("long").alias("edges"), F.count_if(F.col("degree") % 2 == 1).alias("odd_vertices"))
+            .withColumn("trail", F.when(F.col("odd_vertices") == 0, "circuit").when(F.col("odd_vertices") == 2, "path").otherwise("none")))
+
+
 def rank_contributions(edges: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     """Rank sent along each edge: source rank divided by its out-degree.
 

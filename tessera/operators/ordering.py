@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.order_keys import RANK as _RANK
+from ..functions.order_keys import variant_order_key
 from ..session import ensure_checkpoint_dir
 
 
@@ -107,12 +109,6 @@ def split_points(df: DataFrame, key: str, ranges: int = 100) -> DataFrame:
             .select("q", F.col(key).alias("split")))
 
 
-# Document type order used when values of different types are compared, lowest first.
-TYPE_ORDER = ["minkey", "null", "number", "string", "document", "array", "binary",
-              "objectid", "boolean", "date", "regex", "code", "maxkey"]
-_RANK = {name: i for i, name in enumerate(TYPE_ORDER)}
-
-
 def _rank_from_type(v: Column, t: Column) -> Column:
     is_obj = t.startswith("OBJECT")
 
@@ -136,7 +132,7 @@ def _rank_from_type(v: Column, t: Column) -> Column:
 
 
 def variant_type_rank(v) -> Column:
-    """Rank of a variant value in :data:`TYPE_ORDER`.
+    """Rank of a variant value in :data:`~tessera.functions.order_keys.TYPE_ORDER`.
 
     Objects shaped ``{oid, bsontype}`` are object ids, ``{$minKey}`` and
     ``{$maxKey}`` are the bound sentinels, ``{pattern, flags}`` a regex and
@@ -146,20 +142,9 @@ def variant_type_rank(v) -> Column:
     return _rank_from_type(v, F.schema_of_variant(v))
 
 
-def _nested_keys(v: Column) -> Column:
-    """Sort key of a value inside an array or document; deeper arrays and documents compare as JSON text."""
-    rank = variant_type_rank(v)
-    nested = rank.isin(_RANK["document"], _RANK["array"])
-    keys = [*_scalar_keys(v, rank), F.when(nested, F.to_json(v))]
-    return F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
-
-
 def _typed_keys(v: Column, rank: Column) -> list[Column]:
-    members = F.transform(F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")), lambda m: F.struct(
-        variant_type_rank(m["value"]).alias("rank"), m["key"].alias("name"), _nested_keys(m["value"]).alias("value")))
-    elements = F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda e: F.struct(
-        variant_type_rank(e).alias("rank"), _nested_keys(e).alias("value")))
-    return [*_scalar_keys(v, rank), F.when(rank == _RANK["document"], members), F.when(rank == _RANK["array"], elements)]
+    """One key per kind of value; only lists and documents leave the JVM for theirs."""
+    return [*_scalar_keys(v, rank), variant_order_key(F.when(rank.isin(_RANK["document"], _RANK["array"]), v))]
 
 
 def _scalar_keys(v: Column, rank: Column) -> list[Column]:
@@ -180,7 +165,8 @@ def mixed_sort_keys(v) -> list[Column]:
     Numbers compare as doubles, strings by code point, booleans false before
     true, dates by instant, object ids by their hex text, binaries by their
     bytes.  Arrays compare element by element, documents field by field (type,
-    name, value; fields in the order of their names), shorter ones first.
+    name, value; fields in the order of their names), shorter ones first, and
+    so do the values inside them at any depth.
     """
     rank = variant_type_rank(v)
     return [rank, *_typed_keys(v, rank)]

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.documents import extract_path, keyed_documents, wrap_as_tuples
+from ..operators.reshape import renamed_extract
 from ..sources.tables import read_table
 from ..store import Store
 
+#: Fields of a post that are handed on, and their names there.
+SHARED_POST_FIELDS = ["post_id", "user.screen_name", "user.time_zone", "entities.hashtags.text"]
+SHARED_POST_NAMES = {"post_id": "id", "user": "author", "user.screen_name": "author.name", "user.time_zone": "author.zone",
+                     "entities": "topics", "entities.hashtags": "topics.tags", "entities.hashtags.text": "topics.tags.label"}
+
 BOOK_FIELDS = ["book_id", "title", "author", "year", "price"]
 
 
@@ -45,6 +51,11 @@ def post_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("hashtag").agg(F.count(F.lit(1)).alias("count")))
 
 
+def posts_renamed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts as another team reads them: fewer fields, under new names."""
+    return renamed_extract(read_table(spark, data_dir, "posts"), SHARED_POST_NAMES, SHARED_POST_FIELDS)
+
+
 def posts_keyed_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_documents(posts(spark, data_dir), "user.time_zone")
 
@@ -80,3 +91,10 @@ POST_PATH_VALUES_SQL = """
 SELECT post_id, entities.hashtags[1].text AS first_tag, entities.hashtags[2].text AS second_tag,
   "user".time_zone AS tz, "user".id AS uid FROM posts
 """
+
+POSTS_RENAMED_EXTRACT_SQL = """
+SELECT post_id AS id,
+  CASE WHEN "user" IS NOT NULL THEN struct_pack(name := "user".screen_name, zone := "user".time_zone) END AS author,
+  CASE WHEN entities IS NOT NULL THEN struct_pack(tags := list_transform(entities.hashtags, lambda h: struct_pack(label := h.text))) END AS topics
+FROM posts
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from ..functions.json import conform_sql_table, normalize_schemaless, parse_inte
 from ..operators.documents import hoist_map
 from ..operators.ordering import skip_rows
 from ..session import dataset_key
-from ..sinks.collections import insert_select
+from ..sinks.collections import insert_select, with_generated_ids
+from ..sinks.delimited import write_archive
+from ..sources.delimited import read_archive
 from ..sources.tables import read_table
 from ..store import Store
 
@@ -35,6 +39,19 @@ def insert_select_error_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "WHERE priority IN ('ERROR', 'FATAL')")
 
 
+def log_events_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive log events as headerless tab-separated text files and load them back as a typed table."""
+    rows = log_events(spark, data_dir).select("timestamp", "nanoseconds", "hostname", "priority", "message")
+    folder = f"{Store.for_dataset(spark, data_dir).location('log_events_text')}/{uuid.uuid4().hex}"
+    write_archive(rows, folder)
+    return read_archive(spark, folder, rows.schema)
+
+
+def log_events_generated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert log events, which have no key of their own, under ids made from their values."""
+    return Store.for_dataset(spark, data_dir).replace("log_events_with_ids", with_generated_ids(log_events(spark, data_dir)))
+
+
 def event_metadata_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     md = F.col("metadata")
     return log_events(spark, data_dir).select(
@@ -106,3 +123,5 @@ SELECT event_id,
   CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' THEN json_extract_string(props, '$.k') END AS k_text
 FROM events
 """
+
+LOG_EVENTS_TEXT_ARCHIVE_SQL = "SELECT timestamp, nanoseconds, hostname, priority, message FROM log_events"

@@ -38,6 +38,11 @@ def link_euler_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.degree_parity(edges(spark, data_dir))
 
 
+def link_component_trails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full Euler test: whether each connected part of the graph has a walk over all its edges."""
+    return graph.component_trails(edges(spark, data_dir))
+
+
 def link_rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     c = graph.rank_contributions(edges(spark, data_dir, keep_line_no=True))
     return c.select("line_no", "src", "dst", "contribution")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.ids import (document_ref, normalize_object_id, object_id_seconds, object_id_time,
@@ -247,6 +247,18 @@ DEVICE_LOGS_UNIQUE_WRITE_SQL = f"""
 COPY_COLLECTION_SQL = LOGS_SQL
 
 
+def device_silent_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without a reading between each device's first and last reading, to spot dead sensors.
+
+    Only the gaps between neighbouring active days are filled, so the work
+    grows with the readings and the result, not with devices times days.
+    """
+    active = logs(spark, data_dir).where("v IS NOT NULL AND timestamp IS NOT NULL")
+    days = active.select("d_id", F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int")).alias("day")).distinct()
+    gaps = days.withColumn("before", F.lag("day").over(Window.partitionBy("d_id").orderBy("day"))).where(F.datediff("day", "before") > 1)
+    return gaps.select("d_id", F.explode(F.sequence(F.date_add("before", 1), F.date_sub("day", 1))).alias("day"))
+
+
 def device_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and UTC day of the reading: rows, readings present, min, max and mean reading.
 
@@ -266,3 +278,10 @@ SELECT d_id, CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) AS rows,
   min(v) AS min_v, max(v) AS max_v, avg(v) AS avg_v
 FROM device_logs WHERE timestamp IS NOT NULL GROUP BY 1, 2
 """
+
+DEVICE_SILENT_DAYS_SQL = """
+WITH a AS (SELECT DISTINCT d_id, CAST(timezone('UTC', timestamp) AS DATE) AS day FROM device_logs
+           WHERE v IS NOT NULL AND timestamp IS NOT NULL),
+r AS (SELECT d_id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM a GROUP BY d_id)
+SELECT d_id, day FROM r ANTI JOIN a USING (d_id, day)
+"""

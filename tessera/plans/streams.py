@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from ..sources.tables import read_table, table_path
 from ..store import Store
 from ..streaming.sinks import EVENT_COLUMNS, append_events, append_events_bucketed, file_stream
+from ..streaming.tallies import read_totals, tally_events
 
 
 def _events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +35,20 @@ def log_event_bucketed_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("bucket", *EVENT_COLUMNS)
 
 
+def host_hour_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly event and error counts per host, kept up to date as log events arrive."""
+    loc = Store.for_dataset(spark, data_dir).location("host_hour_errors")
+    tally_events(_events_stream(spark, data_dir), f"{loc}/data", f"{loc}/checkpoint")
+    return read_totals(spark, f"{loc}/data").select("hostname", "hour", "events", "errors")
+
+
 LOG_EVENT_SINK_SQL = "SELECT timestamp, nanoseconds, hostname, priority, message, metadata FROM log_events"
 LOG_EVENT_BUCKETED_SINK_SQL = """
 SELECT CASE WHEN hostname IS NULL OR timestamp IS NULL THEN 'default'
   ELSE hostname || '_' || strftime(timezone('UTC', timestamp), '%Y-%m-%d') END AS bucket,
   timestamp, nanoseconds, hostname, priority, message, metadata FROM log_events
 """
+HOST_HOUR_ERRORS_SQL = """
+SELECT hostname, date_trunc('hour', timestamp) AS hour, count(*) AS events,
+  count(*) FILTER (priority IN ('ERROR', 'FATAL')) AS errors FROM log_events GROUP BY ALL
+"""

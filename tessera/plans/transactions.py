@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import recommend
+from ..operators import evaluate, recommend
 from ..operators.keyed import latest_per_key
 from ..operators.setops import union_tagged
 from ..sources.tables import read_table
@@ -122,6 +122,18 @@ def tenant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("tenant_id", "kind", "subject_id", "rank", "item_id", "score")
 
 
+def tenant_holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the recommender finds each user's latest item when it has not seen it, next to plain popularity."""
+    known = latest_transactions(spark, data_dir).where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    return evaluate.holdout_hit_rates(known, TOP_N)
+
+
+def tenant_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each tenant's items that the recommender ever lists."""
+    c = counts(spark, data_dir)
+    return evaluate.item_coverage(c, recommend.user_recommendations(c, TOP_N))
+
+
 # DuckDB: latest upload per transaction id.
 LATEST_SQL = """
 SELECT transaction_id, tenant_id, user_id, item_id, uploaded_at FROM transactions
@@ -205,3 +217,28 @@ def tenant_als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     c = counts(spark, data_dir)
     users, items = als.fit(c, "tenant_id", "user_id", "item_id", "score")
     return als.recommend(users, items, "tenant_id", "user_id", "item_id", n=TOP_N)
+
+
+TENANT_ITEM_COVERAGE_SQL = f"""
+WITH {_SIMS_CTE}, {_USER_RECS},
+i AS (SELECT DISTINCT tenant_id, item_id FROM c), u AS (SELECT DISTINCT tenant_id, item_id, 1 AS hit FROM ur)
+SELECT tenant_id, count(*) AS items, count(hit) AS listed, count(hit) / count(*) AS coverage
+FROM i LEFT JOIN u USING (tenant_id, item_id) GROUP BY tenant_id
+"""
+
+_TRAIN_COUNTS_SQL = "SELECT tenant_id, user_id, item_id, count(*)::DOUBLE AS score FROM train GROUP BY ALL"
+TENANT_HOLDOUT_HIT_RATE_SQL = f"""
+WITH l AS (SELECT * FROM ({LATEST_SQL}) WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
+held AS (SELECT tenant_id, user_id, first(item_id ORDER BY uploaded_at DESC, transaction_id DESC) AS item_id
+         FROM l GROUP BY tenant_id, user_id HAVING count(DISTINCT item_id) > 1),
+train AS (SELECT l.* FROM l ANTI JOIN held USING (tenant_id, user_id, item_id)),
+{_SIMS_CTE.replace(COUNTS_SQL, _TRAIN_COUNTS_SQL)}, {_USER_RECS},
+popular AS (SELECT tenant_id, item_id, count(DISTINCT user_id) AS users FROM train GROUP BY ALL),
+pr AS (SELECT h.tenant_id, h.user_id, p.item_id,
+         row_number() OVER (PARTITION BY h.tenant_id, h.user_id ORDER BY users DESC, p.item_id) AS place
+       FROM held h JOIN popular p USING (tenant_id)
+       ANTI JOIN c ON c.tenant_id = h.tenant_id AND c.user_id = h.user_id AND c.item_id = p.item_id)
+SELECT h.tenant_id, count(*) AS tested, count(ur.rank) AS hits, count(pr.place) AS popular_hits, count(ur.rank) / count(*) AS hit_rate
+FROM held h LEFT JOIN ur USING (tenant_id, user_id, item_id)
+LEFT JOIN (SELECT * FROM pr WHERE place <= 10) pr USING (tenant_id, user_id, item_id) GROUP BY h.tenant_id
+"""

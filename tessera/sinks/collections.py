@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.order_keys import order_key
 from ..operators.keyed import duplicate_keys, latest_per_key
 from ..store import Store, _fs_and_path
 
@@ -50,6 +51,21 @@ def insert_with_id(df: DataFrame, id_col: str | None = None) -> DataFrame:
     return df.select(F.expr("uuid()").alias("_id"), *df.columns)
 
 
+def with_generated_ids(df: DataFrame, name: str = "_id") -> DataFrame:
+    """Every row, copies kept, under an id of 24 hexadecimal digits made from its values.
+
+    The id is a digest of the row and its number among equal rows, so the same
+    rows get the same ids in whatever order and portions they are read, and
+    however often a task runs.  Equal rows are counted before they are spread
+    out again, so many copies of one row do not meet in one task.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    digest = F.md5(order_key(row, df.select(row.alias("r")).schema["r"].dataType))
+    same = df.groupBy(digest.alias("_digest")).agg(F.first(row).alias("_row"), F.count("*").alias("_copies"))
+    numbered = same.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return numbered.select(F.substring(F.md5(F.concat_ws(":", "_digest", "_copy")), 1, 24).alias(name), "_row.*")
+
+
 def write_unique(store: Store, name: str, df: DataFrame, key: str | list[str], on_duplicate: str = "drop",
                  order: list[str] | None = None, sparse: bool = False) -> DataFrame:
     """Write ``df`` under a unique index on ``key`` (one column or several), in key order.

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.delimited import from_field
+
 
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
                    header: bool = False, mode: str = "PERMISSIVE") -> DataFrame:
@@ -18,6 +20,13 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType | str, s
             .option("mode", mode).csv(path))
 
 
+def read_archive(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Headerless tab-separated files written by ``write_archive``, with the supplied names and types."""
+    st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    fields = spark.read.option("lineSep", "\n").text(path).select(F.split("value", "\t", -1).alias("f"))
+    return fields.select(*[from_field(F.col("f")[i], f.dataType).alias(f.name) for i, f in enumerate(st.fields)])
+
+
 def ingest_json(spark: SparkSession, path: str, schema: T.StructType | str,
                 corrupt_column: str | None = None) -> DataFrame:
     """JSON-lines documents read with a declared schema; unparsable lines become nulls

@@ -30,6 +30,16 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def committed_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders directly under ``path`` whose name starts with ``prefix`` and whose Spark job committed."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = [st.getPath() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(f"{path.rstrip('/')}/{f.getName()}" for f in found if f.getName().startswith(prefix) and fs.exists(new_path(f, "_SUCCESS")))
+
+
 class Store:
     """Named collections under one root folder, separated per input dataset."""
 
@@ -47,16 +57,7 @@ class Store:
         return f"{self.root}/{name}"
 
     def _versions(self, name: str) -> list[str]:
-        fs, p = _fs_and_path(self.spark, self.location(name))
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            n = st.getPath().getName()
-            if st.isDirectory() and n.startswith("v") and fs.exists(
-                    self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(n)
-        return sorted(out)
+        return [f.rpartition("/")[2] for f in committed_folders(self.spark, self.location(name), "v")]
 
     def latest_path(self, name: str) -> str | None:
         versions = self._versions(name)

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from tessera.streaming.sinks import EVENT_COLUMNS, append_events, append_events_bucketed, file_stream
+from tessera.streaming.tallies import add_batch, count_events, read_totals, tally_events
 
 SCHEMA = ("timestamp timestamp, nanoseconds long, hostname string, priority string, message string, "
           "metadata map<string,string>")
@@ -53,3 +54,32 @@ def test_bucketed_sink_routes_by_host_and_day(spark):
             day = r.timestamp.astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
             assert got[r.nanoseconds] == f"{r.hostname}_{day}"
     assert set(stored.columns) == set(EVENT_COLUMNS + ["bucket"])
+
+
+def test_hourly_counts_survive_restarts_and_repeated_batches(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    src, out, ck = (os.path.join(root, d) for d in ("in", "out", "ck"))
+    schema = _batch(spark, 0, 1).schema
+
+    def drain():
+        tally_events(file_stream(spark, src + "/*", schema, max_files_per_trigger=1), out, ck)
+        return sorted(map(tuple, read_totals(spark, out).select("hostname", "hour", "events", "errors").collect()), key=repr)
+
+    _batch(spark, 0, 40).coalesce(2).write.parquet(os.path.join(src, "b1"))
+    drain()
+    # The second part arrives late: its hours lie before and among those already counted.
+    late = _batch(spark, 40, 30).selectExpr("timestamp - interval 26 hours timestamp", "nanoseconds", "hostname", "'FATAL' priority", "message", "metadata")
+    late.union(_batch(spark, 0, 5)).write.parquet(os.path.join(src, "b2"))
+    found = drain()
+    assert drain() == found
+    everything = spark.read.parquet(src + "/*")
+    want = count_events(everything).select("hostname", "hour", "events", "errors")
+    assert found == sorted(map(tuple, want.collect()), key=repr) and any(r[3] for r in found)
+    assert read_totals(spark, out).agg({"events": "sum"}).first()[0] == everything.count()
+
+    last = max(int(f.split("=")[1]) for f in os.listdir(out) if f.startswith("batch="))
+    batch = spark.read.schema(schema).parquet(os.path.join(src, "b2"))
+    add_batch(batch, last + 1, out)
+    once = read_totals(spark, out).agg({"events": "sum"}).first()[0]
+    add_batch(batch, last + 1, out)
+    assert read_totals(spark, out).agg({"events": "sum"}).first()[0] == once

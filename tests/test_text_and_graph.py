@@ -106,3 +106,39 @@ def test_adjacency_keeps_parallel_edges(spark):
     e = spark.createDataFrame([("a", "c"), ("a", "b"), ("a", "c"), ("b", "a")], "src string, dst string")
     got = {r.src: (r.neighbours, r.out_degree) for r in graph.adjacency_lists(e).collect()}
     assert got == {"a": (["b", "c", "c"], 3), "b": (["a"], 1)}
+
+
+def _trails(edges):
+    """Component trails by union-find."""
+    root = {v: v for e in edges for v in e}
+
+    def find(v):
+        while root[v] != v:
+            root[v] = root[root[v]]
+            v = root[v]
+        return v
+
+    for a, b in edges:
+        low, high = sorted((find(a), find(b)))
+        root[high] = low
+    degree = collections.Counter(v for e in edges for v in e)
+    parts = collections.defaultdict(list)
+    for v in root:
+        parts[find(v)].append(degree[v])
+    out = []
+    for component, degrees in parts.items():
+        odd = sum(d % 2 for d in degrees)
+        out.append((component, len(degrees), sum(degrees) // 2, odd, {0: "circuit", 2: "path"}.get(odd, "none")))
+    return sorted(out)
+
+
+def test_component_trails_equal_union_find(spark):
+    import random
+    rnd = random.Random(9)
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(3000)]
+    rnd.shuffle(chain)
+    edges = [(str(rnd.randrange(900)), str(rnd.randrange(900))) for _ in range(450)] + [("é", "é"), ("a", "b"), ("b", "a"), ("a", "b")]
+    edges += [(f"hub{i % 2}", f"leaf{i}") for i in range(500)] + chain
+    e = spark.createDataFrame(edges, "src string, dst string")
+    assert sorted(tuple(r) for r in graph.component_trails(e).collect()) == _trails(edges)
+    assert graph.component_trails(e.limit(0)).collect() == []
