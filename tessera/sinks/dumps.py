@@ -22,9 +22,10 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-from ..sources.bson import ObjectId, encode, iter_documents
+from ..sources.bson import ObjectId, Typed, encode, iter_documents
 from ..sources.dumps import local_path, open_decompressed, split_ranges
 
 FORMAT = "tessera_dump"
@@ -172,6 +173,31 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(DumpDataSource)
 
 
+def write_dump(df: DataFrame, path: str, types: dict[str, str] | None = None, codec: str = "none", max_documents: int = 100_000) -> None:
+    """Write every row as one document to dump files under a path or URI of any storage the session reaches.
+
+    ``types`` names the columns stored as special values, by a key of
+    :data:`tessera.sources.bson.TYPED`: for example ``reference`` for a struct of
+    ``ref`` and ``id``.  A file holds at most ``max_documents`` documents, so that
+    one task can read it whole.  ``codec`` is none, gzip, bzip2 or zstd.  The
+    folder must not exist yet.
+
+    Every document ends with a zero byte, so Spark's text writer, with a zero
+    byte as line end, writes a valid dump and brings its commit protocol along.
+    """
+    typed = dict(types or {})
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist(maps_as_pydicts="strict"):
+                out.append(encode({k: Typed(typed[k], v) if k in typed else v for k, v in row.items()})[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["document"])
+
+    (df.mapInArrow(documents, "document binary").select(F.col("document").cast("string").alias("value"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", max_documents).option("compression", codec).text(path))
+
+
 def export_dump(df: DataFrame, path: str, codec: str = "none", max_file_bytes: int = 0,
                 object_ids: list[str] | None = None) -> None:
     """Write every row of ``df`` as one document into dump files under ``path`` (one or more per task).

@@ -4,15 +4,18 @@ A document is a little-endian int32 total length, a list of elements and a
 0 byte.  An element is a type byte, a NUL-terminated name and a value.
 Covered types: double, string, document, array, binary, object id, boolean,
 UTC datetime (milliseconds), null, int32, timestamp, int64, min and max key.
-Read only: symbols (as text), regular expressions (``pattern`` and ``flags``),
-code (``code`` and, if present, ``scope``), document pointers (``ref`` and
-``id``), 128-bit decimals (as their 16 bytes) and undefined (None).  Values are
-plain Python objects; object ids decode to their 24-digit lowercase hex text.
+Symbols (as text), regular expressions (``pattern`` and ``flags``), code
+(``code`` and, if present, ``scope``), document references (``ref`` and ``id``),
+timestamps (``t`` and ``i``) and binaries with a subtype are written from
+:class:`Typed` values.  Read only: 128-bit decimals (as their 16 bytes) and
+undefined (None).  Values are plain Python objects; object ids decode to their
+24-digit lowercase hex text.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import struct
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -21,6 +24,8 @@ _I64 = struct.Struct("<q")
 _U64 = struct.Struct("<Q")
 _F64 = struct.Struct("<d")
 
+_HEX_ID = re.compile("[0-9a-fA-F]{24}")
+
 # Element type codes.
 DOUBLE, STRING, DOCUMENT, ARRAY, BINARY = 0x01, 0x02, 0x03, 0x04, 0x05
 OBJECT_ID, BOOLEAN, DATETIME, NULL = 0x07, 0x08, 0x09, 0x0A
@@ -33,6 +38,23 @@ class ObjectId(str):
     """Hex text that encodes as a 12-byte object id."""
 
 
+class Binary(bytes):
+    """Bytes with a subtype other than 0."""
+
+    subtype = 0
+
+
+class Typed:
+    """A plain value to be stored under a type of its own, see :data:`TYPED`."""
+
+    __slots__ = ("kind", "value")
+
+    def __init__(self, kind: str, value):
+        if kind not in TYPED:
+            raise ValueError(f"unknown value type {kind!r}")
+        self.kind, self.value = kind, value
+
+
 class MinKey:
     pass
 
@@ -142,11 +164,50 @@ def _put_max(buf: bytearray, key: bytes, v) -> None:
     buf += key
 
 
+def _text_of(text: str) -> bytes:
+    raw = text.encode("utf-8")
+    return _I32.pack(len(raw) + 1) + raw + b"\x00"
+
+
+def _reference(v: dict) -> tuple[int, bytes]:
+    if _HEX_ID.fullmatch(v["id"] or ""):
+        return POINTER, _text_of(v["ref"]) + bytes.fromhex(v["id"])
+    return DOCUMENT, encode({"$ref": v["ref"], "$id": v["id"]})
+
+
+def _scoped_code(v: dict) -> tuple[int, bytes]:
+    if v.get("scope") is None:
+        return CODE, _text_of(v["code"])
+    body = _text_of(v["code"]) + encode(v["scope"])
+    return SCOPED_CODE, _I32.pack(len(body) + 4) + body
+
+
+#: Type code and bytes of each special value. A reference to an id that is no object id is stored as a document.
+TYPED = {
+    "timestamp": lambda v: (TIMESTAMP, _U64.pack(v["t"] << 32 | v["i"])),
+    "binary": lambda v: (BINARY, _I32.pack(len(v["data"])) + bytes([v["subtype"]]) + v["data"]),
+    "regex": lambda v: (REGEX, _cstring(v["pattern"]) + _cstring(v["flags"])),
+    "symbol": lambda v: (SYMBOL, _text_of(v)),
+    "reference": _reference,
+    "code": _scoped_code,
+    "objectid": lambda v: (OBJECT_ID, bytes.fromhex(v)) if _HEX_ID.fullmatch(v) else (STRING, _text_of(v)),
+}
+
+
+def _put_typed(buf: bytearray, key: bytes, v: Typed) -> None:
+    if v.value is None:
+        return _put_none(buf, key, None)
+    code, data = TYPED[v.kind](v.value)
+    buf.append(code)
+    buf += key
+    buf += data
+
+
 _PUT = {
     type(None): _put_none, bool: _put_bool, int: _put_int, float: _put_float, ObjectId: _put_oid,
     str: _put_str, bytes: _put_bytes, bytearray: _put_bytes, memoryview: _put_bytes,
     dt.datetime: _put_datetime, dt.date: _put_date, dict: _put_doc, list: _put_list, tuple: _put_list,
-    MinKey: _put_min, MaxKey: _put_max,
+    MinKey: _put_min, MaxKey: _put_max, Typed: _put_typed,
 }
 # Checked in this order for subclasses of the types above.
 _FALLBACK = [(bool, _put_bool), (int, _put_int), (float, _put_float), (ObjectId, _put_oid), (str, _put_str),
@@ -211,6 +272,9 @@ def _decode_body(buf: bytes, pos: int, end: int, as_list: bool):
         elif t == BINARY:
             n = _I32.unpack_from(buf, pos)[0]
             v = bytes(buf[pos + 5:pos + 5 + n])
+            if buf[pos + 4]:
+                v = Binary(v)
+                v.subtype = buf[pos + 4]
             pos += 5 + n
         elif t == OBJECT_ID:
             v = bytes(buf[pos:pos + 12]).hex()

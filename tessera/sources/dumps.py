@@ -11,8 +11,12 @@ byte.  Ingest therefore runs in two distributed stages:
 
 Compressed files (chosen by extension) cannot be cut and are read by one
 task each.  Hidden files (names starting with ``.`` or ``_``) are skipped by
-Spark's file listing.  Paths must be readable by every executor's Python
-worker (a local path in local mode, a shared mount on a cluster).
+Spark's file listing.
+
+Python workers must be able to open the paths for this (a local path in local
+mode, a shared mount on a cluster).  Dumps on any other storage that the session
+reaches go through Spark's own reader, which hands each file to one task whole;
+:func:`~tessera.sinks.dumps.write_dump` bounds the files it writes for that.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ import lzma
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import unquote, urlparse
 
 import pandas as pd
@@ -40,6 +45,7 @@ DEFAULT_SPLIT_BYTES = 64 * 1024 * 1024
 MIN_SPLIT_BYTES = 1024 * 1024
 # Dump file names: a .bson suffix (any case), optionally followed by a compression suffix.
 DUMP_NAME = re.compile(r"(?i)\.bson(\.(gz|gzip|bz2|zst|zstd|xz))?$")
+COMPRESSED_NAME = re.compile(r"(?i)\.(gz|gzip|bz2|zst|zstd|xz)$")
 RANGE_SCHEMA = "path string, start bigint, end bigint, codec string"
 
 
@@ -50,15 +56,21 @@ def local_path(uri: str) -> str:
     raise ValueError(f"dump files must be on a path Python tasks can open, not {uri!r}")
 
 
+def is_local(uri: str) -> bool:
+    """Whether Python tasks can open the path."""
+    return urlparse(uri).scheme in ("", "file")
+
+
 def codec_of(name: str) -> str:
     m = DUMP_NAME.search(name)
     ext = (m.group(2) or "").lower() if m else ""
     return {"gzip": "gz", "zstd": "zst"}.get(ext, ext) or "none"
 
 
-def open_decompressed(path: str, codec: str):
+def open_decompressed(path, codec: str):
+    """The plain bytes of a file, given as a path or as an open binary stream."""
     if codec == "none":
-        return open(path, "rb")
+        return path if hasattr(path, "read") else open(path, "rb")
     if codec == "gz":
         return gzip.open(path, "rb")
     if codec == "bz2":
@@ -67,7 +79,7 @@ def open_decompressed(path: str, codec: str):
         return lzma.open(path, "rb")
     if codec == "zst":
         import zstandard
-        return zstandard.ZstdDecompressor().stream_reader(open(path, "rb"), closefd=True)
+        return zstandard.ZstdDecompressor().stream_reader(path if hasattr(path, "read") else open(path, "rb"), closefd=True, read_across_frames=True)
     raise ValueError(f"unknown codec {codec!r}")
 
 
@@ -135,6 +147,10 @@ def conform_value(v, t: T.DataType):
     if isinstance(t, T.ArrayType):
         return [conform_value(x, t.elementType) for x in v] if isinstance(v, list) else None
     if isinstance(t, T.StructType):
+        if isinstance(v, bytes) and t.names == ["subtype", "data"]:
+            return {"subtype": getattr(v, "subtype", 0), "data": bytes(v)}
+        if isinstance(v, dict) and t.names == ["ref", "id"] and "$ref" in v:
+            v = {"ref": v["$ref"], "id": v.get("$id")}
         return conform_document(v, t) if isinstance(v, dict) else None
     if isinstance(t, T.MapType):
         return {k: conform_value(x, t.valueType) for k, x in v.items()} if isinstance(v, dict) else None
@@ -174,14 +190,39 @@ def decode_ranges(ranges: DataFrame, schema: T.StructType, batch_rows: int = 409
     return ranges.mapInArrow(run, schema)
 
 
+def read_dump(spark: SparkSession, path: str, schema: T.StructType, batch_rows: int = 4096) -> DataFrame:
+    """Read the dump files under a path or URI of any storage the session reaches.
+
+    One task holds a whole file, of at most 2 GB.  Hidden files are skipped.
+    References are read as ``ref`` and ``id``, binaries also as ``subtype`` and ``data``.
+    """
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                suffix = COMPRESSED_NAME.search(uri)
+                codec = codec_of(f".bson{suffix[0]}") if suffix else "none"
+                with open_decompressed(pa.BufferReader(content.as_buffer()), codec) as stream:
+                    documents = iter_documents(stream)
+                    while rows := [conform_document(decode(d), schema) for d in islice(documents, batch_rows)]:
+                        yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "content").mapInArrow(run, schema)
+
+
 def ingest_dump(spark: SparkSession, path: str, schema: T.StructType,
                 split_bytes: int = DEFAULT_SPLIT_BYTES, stock_filter: bool = True) -> DataFrame:
     """Read every dump file under ``path`` into a DataFrame with the declared ``schema``.
 
     Like Spark's own file splits, a range is at most ``split_bytes`` and at
     most the total size divided by the cluster's cores (but not under 1 MiB),
-    so a few small files still spread over every core.
+    so a few small files still spread over every core.  Files on storage that
+    Python tasks cannot open are read whole.
     """
+    if not is_local(path):
+        return read_dump(spark, path, schema)
     files = dump_files(spark, path, stock_filter)
     total = files.agg(F.sum("length")).first()[0] or 0
     cores = spark.sparkContext.defaultParallelism
@@ -197,6 +238,6 @@ def ingest_dump(spark: SparkSession, path: str, schema: T.StructType,
 def ingest_dump_folder(spark: SparkSession, path: str, schema: T.StructType,
                        split_bytes: int = DEFAULT_SPLIT_BYTES) -> DataFrame:
     """Read a folder of plain and compressed dumps (codec by file extension); hidden files are skipped."""
-    if not os.path.isdir(local_path(path)):
+    if is_local(path) and not os.path.isdir(local_path(path)):
         raise FileNotFoundError(path)
     return ingest_dump(spark, path, schema, split_bytes)

@@ -6,11 +6,12 @@ import os
 import struct
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
-from tessera.sinks.dumps import export_dump, rechunk_dump
+from tessera.sinks.dumps import export_dump, rechunk_dump, write_dump
 from tessera.sources import bson
-from tessera.sources.dumps import ingest_dump, ingest_dump_folder
+from tessera.sources.dumps import ingest_dump, ingest_dump_folder, read_dump
 
 SCHEMA = T.StructType([
     T.StructField("person_id", T.LongType()),
@@ -112,3 +113,36 @@ def test_every_value_type_decodes():
     assert bson.decode(document(body)) == {
         "r": {"pattern": "^a", "flags": "i"}, "c": {"code": "f()"}, "s": "sym", "w": {"code": "g()", "scope": {"x": 7}},
         "p": {"ref": "db.t", "id": "0" * 24}, "u": None, "d": bytes(16), "n": 5}
+
+
+SPECIAL = {"ref": "reference", "at": "timestamp", "raw": "binary", "rule": "regex", "script": "code", "kind": "symbol", "_id": "objectid"}
+SPECIAL_SCHEMA = ("_id string, ref struct<ref:string,id:string>, at struct<t:bigint,i:bigint>, raw struct<subtype:int,data:binary>, "
+                  "rule struct<pattern:string,flags:string>, script struct<code:string,scope:struct<x:int>>, kind string, n bigint")
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+@pytest.mark.parametrize("codec", ["none", "gzip"])
+def test_special_values_on_any_storage(spark, scheme, codec):
+    root = tempfile.mkdtemp(prefix="dump-")
+    if scheme == "viewfs":  # a mount that only Spark's file systems resolve
+        name = os.path.basename(root).replace("_", "x").lower()
+        spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./in", f"file://{root}")
+        folder = f"viewfs://{name}/in/special"
+    else:
+        folder = f"file://{root}/special"
+    hex_id = "65a0000000000000000000ff"
+    rows = [(hex_id, ("things", hex_id), (2**32 - 1, 7), (42, b"\x00\xff"), ("^a", "iu"), ("f()", (1,)), "é", 2**40 + i) for i in range(50)]
+    rows += [("no id", ("things", "no id"), None, (5, b""), None, ("g()", None), None, None), (None,) * 8]
+    df = spark.createDataFrame(rows, SPECIAL_SCHEMA)
+    write_dump(df, folder, SPECIAL, codec=codec, max_documents=20)
+    found = ingest_dump_folder(spark, folder, df.schema) if scheme == "viewfs" else read_dump(spark, folder, df.schema)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_special_values_have_their_own_type_codes():
+    values = {"reference": {"ref": "r", "id": "0" * 24}, "timestamp": {"t": 1, "i": 2}, "regex": {"pattern": "a", "flags": "i"},
+              "code": {"code": "f", "scope": None}, "symbol": "s", "objectid": "0" * 24, "binary": {"subtype": 42, "data": b"x"}}
+    codes = {kind: bson.encode({"v": bson.Typed(kind, v)})[4] for kind, v in values.items()}
+    assert codes == {"reference": 0x0C, "timestamp": 0x11, "regex": 0x0B, "code": 0x0D, "symbol": 0x0E, "objectid": 0x07, "binary": 0x05}
+    with pytest.raises(ValueError):
+        bson.Typed("unknown", 1)
