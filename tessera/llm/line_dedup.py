@@ -28,16 +28,22 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.sources.tables import read_table
 
-from .scan import SPACE_SEPARATED, TextSlice, mix, ranges, text_slices, translate, with_text_results
+from .scan import SPACE_SEPARATED, TextSlice, free_name, mix, ranges, text_slices, translate, with_text_results
 from .staging import staged
 
 #: Shorter repeats are phrases that documents may share by chance.
 MIN_WORDS = 25
 
 _FILTER_BITS = 27
+_ROW_BITS = 24
 #: Low bits of a run's rank that tell equal runs of one text apart.
 _PLACE_BITS = 20
 
+#: Bytes of the digest that stands for the words of a run.
+_DIGEST = 12
+#: Bytes of a neighbouring word's hash; two words agree by chance once in 16 million cases.
+_SHORT = 3
+
 _BLANKS = np.where(SPACE_SEPARATED, np.arange(256), 0x20).astype(np.uint8)
 
 
@@ -80,6 +86,11 @@ class SpacedWords:
         return first, runs[first]
 
 
+def _short_hashes(spaced: SpacedWords) -> np.ndarray:
+    """``_SHORT`` bytes of each word's hash, to compare the words around a run."""
+    return np.ascontiguousarray(spaced.words.hashes.view(np.uint8).reshape(-1, 8)[:, :_SHORT])
+
+
 def _repeated_runs(texts: DataFrame, n: int) -> np.ndarray:
     """A bit table, indexed by the leading bits of a run's hash, of the chosen runs that occur more than once."""
 
@@ -98,11 +109,8 @@ def _repeated_runs(texts: DataFrame, n: int) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _later_occurrences(texts: DataFrame, repeated, n: int) -> DataFrame:
-    """Runs that occur before, per row key: their first word, and the words around their first occurrence.
-
-    ``free`` is the first word that may go: a run may overlap its own first occurrence.
-    """
+def _occurrences(texts: DataFrame, repeated, n: int) -> DataFrame:
+    """Where the runs that occur more than once stand, and the words around them."""
 
     def emit(batches):
         table = repeated.value
@@ -114,14 +122,14 @@ def _later_occurrences(texts: DataFrame, repeated, n: int) -> DataFrame:
                 start = start[(table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1]
                 doc = np.searchsorted(spaced.offsets, start, side="right") - 1
                 low, high = spaced.offsets[doc], spaced.offsets[doc + 1]
-                short = spaced.words.hashes.astype(np.uint32).view(np.int32)
+                short = _short_hashes(spaced)
                 data = spaced.text.data.tobytes()
-                digests = [blake2b(data[a:b], digest_size=16).digest()
+                digests = [blake2b(data[a:b], digest_size=_DIGEST).digest()
                            for a, b in zip(spaced.words.starts[start].tolist(), spaced.words.ends[start + n - 1].tolist(), strict=True)]
 
                 def around(first, last):
                     at, offsets = ranges(first, last)
-                    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(short[at]))
+                    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets * np.int32(_SHORT)), pa.py_buffer(short[at].tobytes())])
 
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(row + doc)), batch.column(1).take(pa.array(row + doc)),
@@ -130,16 +138,43 @@ def _later_occurrences(texts: DataFrame, repeated, n: int) -> DataFrame:
                 ], names=["doc", "row_key", "word", "run", "before", "after"])
 
     id_type = texts.schema["doc"].dataType.simpleString()
-    found = staged(texts.select("doc", "row_key", "text").mapInArrow(
-        emit, f"doc {id_type}, row_key long, word int, run binary, before array<int>, after array<int>"))
+    return staged(texts.select("doc", "row_key", "text").mapInArrow(
+        emit, f"doc {id_type}, row_key long, word int, run binary, before binary, after binary"))
+
+
+def _later_occurrences(found: DataFrame, n: int) -> DataFrame:
+    """Runs that occur before, per row key: their first word, and the words around their first occurrence.
+
+    ``free`` is the first word that may go: a run may overlap its own first occurrence.
+    """
     first = (found.groupBy("run").agg(F.min(F.struct("doc", "row_key", "word", "before", "after")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("run", "first"))
+             .where("n > 1").select("run", F.struct("first.row_key", "first.word", "first.before", "first.after").alias("first")))
     same_row = F.col("row_key").eqNullSafe(F.col("first.row_key"))
     return (found.select("row_key", "word", "run").join(first, "run")
             .where(~(same_row & (F.col("word") == F.col("first.word"))))
             .select("row_key", "word", F.when(same_row, F.col("first.word") + n).otherwise(0).alias("free"), "first.before", "first.after"))
 
 
+def _without_runs(docs: DataFrame, found: DataFrame, row_key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``docs`` in rows that may hold one of the runs ``found``, and rows that surely hold none.
+
+    The rows with runs set a table of bits, small enough to broadcast.  With
+    many more such rows than bits, more of the others count as possible.
+    """
+    word, bits = free_name(docs, "_word"), free_name(docs, "_bits")
+
+    def slot(key: str):
+        return F.shiftrightunsigned(F.col(key), 64 - _ROW_BITS)
+
+    def bit(key: str):
+        return F.call_function("shiftleft", F.lit(1).cast("long"), slot(key).bitwiseAND(63).cast("int"))
+
+    table = staged(found.groupBy(F.shiftright(slot("row_key"), 6).alias(word)).agg(F.bit_or(bit("row_key")).alias(bits)))
+    marked = docs.withColumn(word, F.shiftright(slot(row_key), 6)).join(F.broadcast(table), word, "left")
+    possible = F.coalesce(F.col(bits).bitwiseAND(bit(row_key)) != 0, F.lit(False))
+    return marked.where(possible).drop(word, bits), marked.where(~possible).drop(word, bits)
+
+
 def _repeated_words(spaced: SpacedWords, found: pa.ListArray, n: int) -> np.ndarray:
     """Which words of a slice belong to matches, grown over equal neighbouring words."""
     matches = found.flatten()
@@ -152,20 +187,20 @@ def _repeated_words(spaced: SpacedWords, found: pa.ListArray, n: int) -> np.ndar
     np.add.at(change, first, 1)
     np.add.at(change, last, -1)
     gone = np.cumsum(change)[:-1] > 0
-    short = spaced.words.hashes.astype(np.uint32).view(np.int32)
+    short = _short_hashes(spaced).tobytes()
     # Only matches at the edge of a run can grow.
     for k in np.flatnonzero((first > low) & ~gone[first - 1]):
         at = first[k]
-        for h in reversed(matches.field("before")[int(k)].as_py()):
-            if at == low[k] or short[at - 1] != h:
-                break
+        near = matches.field("before")[int(k)].as_py()
+        while near and at > low[k] and near.endswith(short[_SHORT * (at - 1):_SHORT * at]):
+            near = near[:-_SHORT]
             at -= 1
             gone[at] = True
     for k in np.flatnonzero((last < high) & ~gone[np.minimum(last, len(gone) - 1)]):
         at = last[k]
-        for h in matches.field("after")[int(k)].as_py():
-            if at == high[k] or short[at] != h:
-                break
+        near = matches.field("after")[int(k)].as_py()
+        while near and at < high[k] and near.startswith(short[_SHORT * at:_SHORT * (at + 1)]):
+            near = near[_SHORT:]
             gone[at] = True
             at += 1
     return gone
@@ -184,15 +219,20 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     Null texts stay null.  Rows with equal id and text are one document here, so
     they come back equal.  A carried column named ``removed_words`` is replaced.
     """
+    row_key, found_in, no_text, source_text = (free_name(docs, n) for n in ("_row_key", "_matches", "_no_text", "_source_text"))
     key = F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`"))
     texts = docs.select(F.col(f"`{doc_id}`").alias("doc"), key.alias("row_key"), F.col(f"`{text}`").cast("string").alias("text"))
     repeated = docs.sparkSession.sparkContext.broadcast(_repeated_runs(texts, min_words))
-    matches = (_later_occurrences(texts, repeated, min_words).groupBy("row_key")
-               .agg(F.collect_set(F.struct("word", "free", "before", "after")).alias("_matches"))
-               .withColumnRenamed("row_key", "_row_key"))
+    occurrences = _occurrences(texts, repeated, min_words)
+    matches = (_later_occurrences(occurrences, min_words).groupBy("row_key")
+               .agg(F.collect_set(F.struct("word", "free", "before", "after")).alias(found_in))
+               .withColumnRenamed("row_key", row_key))
     text_name = next(f.name for f in docs.schema if f.name.lower() == text.lower())
     results = StructType([StructField(text_name, StringType()), StructField("removed_words", LongType())])
-    joined = docs.withColumn("_row_key", key).join(matches, "_row_key", "left").drop("_row_key")
+    # Only texts with a repeated run move to meet their matches.
+    possible, unique = _without_runs(docs.withColumn(row_key, key), occurrences, row_key)
+    joined = possible.join(matches, row_key, "left")
+    joined = joined.unionByName(unique.withColumn(found_in, F.lit(None).cast(joined.schema[found_in].dataType))).drop(row_key)
 
     def scan_all():
         def scan(part: TextSlice, found: pa.Array, nulls: pa.Array):
@@ -217,9 +257,9 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
 
         return scan
 
-    out = with_text_results(joined.withColumn("_no_text", F.col(f"`{text}`").isNull()).withColumn("_source_text", F.col(f"`{text}`")),
-                            "_source_text", results, scan_all, keep=[c for c in docs.columns if c != text_name],
-                            inputs=("_matches", "_no_text"))
+    out = with_text_results(joined.withColumn(no_text, F.col(f"`{text}`").isNull()).withColumn(source_text, F.col(f"`{text}`")),
+                            source_text, results, scan_all, keep=[c for c in docs.columns if c != text_name],
+                            inputs=(found_in, no_text))
     return out.select(*(f"`{c}`" for c in docs.columns if c.lower() != "removed_words"), "removed_words")
 
 

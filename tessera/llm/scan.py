@@ -167,6 +167,14 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         row = end
 
 
+def free_name(df: DataFrame, stem: str) -> str:
+    """``stem``, lengthened until no column of ``df`` has that name."""
+    taken = {c.lower() for c in df.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def with_text_results(docs: DataFrame, text: str, results: StructType,
                       scan: Callable[[], Callable[..., list]],
                       keep: list[str] | None = None, inputs: tuple[str, ...] = ()) -> DataFrame:

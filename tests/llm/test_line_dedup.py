@@ -54,3 +54,11 @@ def test_odd_rows(spark):
     rows = result.collect()
     assert len(rows) == 2 * len(texts) and all(r["text"] == texts[r["doc_id"] - 1] and r["removed_words"] == 0 for r in rows)
     assert without_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_carried_columns_may_have_any_name(spark):
+    copy = " ".join(words(random.Random(6), 70))
+    names = ["_row_key", "_matches", "_no_text", "_source_text", "row_key", "run", "word"]
+    docs = documents(spark, [copy, copy]).selectExpr("*", *(f"'{n}' as `{n}`" for n in names))
+    found = by_id(without_repeated_passages(docs))
+    assert found[2]["text"] == "" and all(found[i][n] == n for n in names for i in (1, 2))
