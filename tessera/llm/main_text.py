@@ -31,7 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.sources.tables import read_table
 
-from .scan import text_slices, with_text_results
+from .scan import free_name, text_slices, with_text_results
 from .staging import staged
 
 #: Importance (0 to 1) that a node needs on hosts with at least MIN_PAGES pages.
@@ -48,7 +48,7 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 SELF_CLOSING = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
 #: Elements, ARIA roles, and words in class names or ids of parts that do not belong to an article.
-NOISE_TAGS = set("""aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template
+NOISE_TAGS = set("""aside button canvas dialog footer head iframe menu nav noscript object script select style svg template
 textarea""".split())
 NOISE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 NOISE_NAMES = set("""ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
@@ -56,6 +56,11 @@ copyright disclaimer discussion disqus footer login masthead menu modal nav navb
 pagination popup promo promoted recommended related replies respond search share sharing sidebar signup social sponsor
 sponsored subscribe subscription toolbar widget widgets""".split())
 
+#: What may stand in a head; anything else ends one that is still open.
+HEAD_TAGS = set("base head link meta noscript script style template title".split())
+#: Names that would leave less than this share of a page's text say nothing on that page.
+MIN_NAMED_REST = 0.2
+
 _NAME_PARTS = re.compile(r"[^a-z]+|(?<=[a-z])(?=[A-Z])")
 
 
@@ -82,7 +87,10 @@ class PageBlocks(HTMLParser):
                 self.layout.setdefault(path, []).append(tag)
 
     def _noise_parts(self) -> list[bool]:
-        """Whether each named part is noise: not if it holds a main element, the longest article or, without these, most of the text."""
+        """Whether each named part is noise: not if it holds a main element, the longest article or, without these, most of the text.
+
+        Forms count as named parts, because some sites put the whole page into one.
+        """
         holds = [True] + [False] * (len(self.parts) - 1)
         if len(holds) == 1:
             return [False]
@@ -104,7 +112,8 @@ class PageBlocks(HTMLParser):
         noise = [False] * len(holds)
         for part in range(1, len(holds)):
             noise[part] = noise[self.parts[part]] or not holds[part]
-        return noise
+        rest = sum(len(text) for _, text, _, part in self.found if not noise[part])
+        return [False] * len(noise) if rest < MIN_NAMED_REST * sizes[0] and not any(lengths[1:]) else noise
 
     def _top(self):
         return self.open[-1] if self.open else ("", "", False, 0, 0)
@@ -122,6 +131,11 @@ class PageBlocks(HTMLParser):
             self._end_block()
         if tag in VOID:
             return
+        if tag not in HEAD_TAGS:
+            for k, around in enumerate(self.open):
+                if around[0] == "head":
+                    del self.open[k:]
+                    break
         ends = SELF_CLOSING.get(tag, "").split()
         if ends:
             for k in range(len(self.open) - 1, -1, -1):
@@ -135,7 +149,7 @@ class PageBlocks(HTMLParser):
         names = {n.lower() for v in (known.get("class"), known.get("id")) if v for n in _NAME_PARTS.split(v)}
         noise = (noise or tag in NOISE_TAGS or (tag == "header" and not article) or known.get("role") in NOISE_ROLES
                  or "hidden" in known)
-        if not noise and tag in BLOCKS and tag not in ("html", "body", "article", "main") and not names.isdisjoint(NOISE_NAMES):
+        if not noise and (tag == "form" or tag in BLOCKS and tag not in ("html", "body", "main") and not names.isdisjoint(NOISE_NAMES)):
             self.parts.append(part)
             part = len(self.parts) - 1
         if not noise and tag in ("article", "main"):
@@ -144,7 +158,9 @@ class PageBlocks(HTMLParser):
         if tag in BLOCKS:
             if not noise:
                 self.children.append((path, tag, part))
-            path = f"{path}/{tag}" + (f".{known['class']}" if known.get("class") else "")
+            # Numbers, and the classes of the whole page, differ between pages of one layout.
+            style = re.sub(r"\d+", "", known.get("class") or "") if tag not in ("html", "body") else ""
+            path = f"{path}/{tag}" + (f".{style}" if style else "")
         self.open.append((tag, path, noise, article, part))
 
     def handle_endtag(self, tag):
@@ -217,11 +233,12 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", ke
     give an empty text.  Pages without a host share one tree.  A carried column
     named ``text`` is replaced.
     """
+    host, unimportant_paths = free_name(pages, "_host"), free_name(pages, "_unimportant")
     nodes = staged(unimportant_nodes(pages, html, url))
-    trees = nodes.groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_unimportant"))
+    trees = nodes.groupBy(F.col("host").alias(host)).agg(F.collect_set("path").alias(unimportant_paths))
     if nodes.count() <= BROADCAST_NODES:
         trees = F.broadcast(trees)
-    joined = pages.withColumn("_host", _host(url)).join(trees, "_host", "left")
+    joined = pages.withColumn(host, _host(url)).join(trees, host, "left")
 
     def scan_all():
         def scan(part, unimportant):
@@ -231,7 +248,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", ke
         return scan
 
     return with_text_results(joined, html, StructType([StructField("text", StringType())]), scan_all,
-                             keep or pages.columns, inputs=("_unimportant",))
+                             keep or pages.columns, inputs=(unimportant_paths,))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

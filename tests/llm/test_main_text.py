@@ -43,3 +43,33 @@ def test_a_wrapper_named_after_its_layout_keeps_the_article():
         html = f'<div class="site has-sidebar"><{tag}>{article}</{tag}>{beside}{comments if tag != "div" else ""}</div>'
         assert main_text(html) == "Head Body of the page"
     assert main_text(f"<article>{article}</article>{comments}") == "Head Body of the page"
+
+
+def test_an_open_head_ends_with_the_page_body():
+    for body in ("<body><p>Words of the page</p>", "<p>Words of the page</p>", "<article>Words of the page</article>"):
+        assert main_text(f"<html><head><title>T</title><meta charset=utf-8>{body}</html>") == "Words of the page"
+
+
+def test_a_form_around_the_page_keeps_it_and_other_forms_go():
+    login = "<form><p>Name</p></form>"
+    for tag in ("article", "div"):
+        page = f"<{tag}><h1>Head</h1><p>Body of the page</p>{login}</{tag}>"
+        assert main_text(f"<body><form action=x>{page}</form></body>") == "Head Body of the page"
+
+
+def test_names_that_every_block_carries_say_nothing():
+    blocks = "".join(f'<div class="text-widget"><p>Part {i} of the page</p></div>' for i in range(4))
+    assert main_text(f"<body>{blocks}</body>") == " ".join(f"Part {i} of the page" for i in range(4))
+
+
+def test_a_reader_comment_marked_as_article_goes():
+    assert main_text('<article><p>Body of the page</p></article><article class="comment"><p>Reader</p></article>') == "Body of the page"
+
+
+def test_classes_of_single_pages_do_not_keep_a_site_apart(spark):
+    # Made-up pages whose body and blocks carry the page's number.
+    html = '<body class="postid-{0} k{0}"><div class="b-{0}"><p>Only {0}</p></div><div class="k7"><p>The same words</p></div></body>'
+    rows = [(i, f"https://b.example/{i}", html.format(i)) for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 as _unimportant", "2 as _host", "3 as host")
+    found = extract_main_text(pages).collect()
+    assert all(r["text"] == f"Only {r['page_id']}" and (r["_unimportant"], r["_host"], r["host"]) == (1, 2, 3) for r in found)
