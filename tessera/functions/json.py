@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Variant type names that hold a JSON number.
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -60,26 +61,32 @@ def epoch_millis_to_iso(c) -> Column:
                                   "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit("Z"))
 
 
+def _plain(c: Column, kind: T.DataType, ref_fields: tuple[str, str]) -> Column:
+    """A value as schemaless documents hold it, and everything inside it likewise."""
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_millis(c.cast("timestamp"))
+    if isinstance(kind, T.DateType):
+        return F.unix_date(c).cast("bigint") * 86_400_000
+    if isinstance(kind, T.BinaryType):
+        return F.lower(F.hex(c))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(c, lambda x: _plain(x, kind.elementType, ref_fields))
+    if isinstance(kind, T.MapType):
+        return F.transform_values(c, lambda _, x: _plain(x, kind.valueType, ref_fields))
+    if isinstance(kind, T.StructType):
+        if sorted(kind.names) == sorted(ref_fields):
+            value = F.create_map(*[x for n in kind.names for x in (F.lit(n), c[n].cast("string"))])
+        else:
+            value = F.struct(*[_plain(c[f.name], f.dataType, ref_fields).alias(f.name) for f in kind.fields])
+        return F.when(c.isNotNull(), value)
+    return c
+
+
 def normalize_schemaless(df, ref_fields: tuple[str, str] = ("ref", "id")) -> Column:
     """One schemaless (variant) document per row built from every column.
 
     Timestamps and dates become epoch milliseconds, binary values their hex
-    text, and reference structs (exactly the fields ``ref`` and ``id``) maps;
-    everything else keeps its value.
+    text, and reference structs (exactly the fields ``ref`` and ``id``) maps, at
+    every depth; everything else keeps its value.
     """
-    from pyspark.sql import types as T
-    fields = {}
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        t = f.dataType
-        if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
-            c = F.unix_millis(c.cast("timestamp"))
-        elif isinstance(t, T.DateType):
-            c = F.unix_date(c).cast("bigint") * 86_400_000
-        elif isinstance(t, T.BinaryType):
-            c = F.lower(F.hex(c))
-        elif isinstance(t, T.StructType) and sorted(t.names) == sorted(ref_fields):
-            c = F.when(c.isNull(), F.lit(None)).otherwise(
-                F.create_map(*[x for n in t.names for x in (F.lit(n), c.getField(n).cast("string"))]))
-        fields[f.name] = c
-    return schemaless_document(fields)
+    return schemaless_document({f.name: _plain(F.col(f"`{f.name}`"), f.dataType, ref_fields) for f in df.schema.fields})

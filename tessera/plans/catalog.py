@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..operators.conform import conform_sql_table
 from ..operators.documents import extract_path, keyed_documents, wrap_as_tuples
 from ..operators.reshape import renamed_extract
 from ..sources.tables import read_table
 from ..store import Store
 
+#: Types that a reader declares for posts.
+DECLARED_POST = ("post_id bigint, user struct<id:string,screen_name:string,time_zone:int>, "
+                 "entities struct<hashtags:array<struct<text:string,indices:array<smallint>>>>")
+
 #: Fields of a post that are handed on, and their names there.
 SHARED_POST_FIELDS = ["post_id", "user.screen_name", "user.time_zone", "entities.hashtags.text"]
 SHARED_POST_NAMES = {"post_id": "id", "user": "author", "user.screen_name": "author.name", "user.time_zone": "author.zone",
@@ -51,6 +57,11 @@ def post_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("hashtag").agg(F.count(F.lit(1)).alias("count")))
 
 
+def conform_posts_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts read into declared nested types; one value that does not fit makes its whole column null."""
+    return conform_sql_table(read_table(spark, data_dir, "posts"), T._parse_datatype_string(DECLARED_POST))
+
+
 def posts_renamed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts as another team reads them: fewer fields, under new names."""
     return renamed_extract(read_table(spark, data_dir, "posts"), SHARED_POST_NAMES, SHARED_POST_FIELDS)
@@ -98,3 +109,11 @@ SELECT post_id AS id,
   CASE WHEN entities IS NOT NULL THEN struct_pack(tags := list_transform(entities.hashtags, lambda h: struct_pack(label := h.text))) END AS topics
 FROM posts
 """
+CONFORM_POSTS_NESTED_SQL = """
+SELECT post_id,
+  CASE WHEN "user" IS NOT NULL AND "user".time_zone IS NULL
+    THEN struct_pack(id := "user".id::VARCHAR, screen_name := "user".screen_name, time_zone := NULL::INT) END AS "user",
+  CASE WHEN coalesce(len(list_filter(flatten(list_transform(entities.hashtags, lambda h: h.indices)),
+    lambda i: i NOT BETWEEN -32768 AND 32767)), 0) = 0 THEN entities END AS entities
+FROM posts
+"""

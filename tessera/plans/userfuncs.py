@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators.mapreduce import map_combine_reduce, map_documents, map_reduce_pairs, reduce_documents
 from ..sources.tables import read_table
+from ..store import Store
 from .rates import rates
 
 _BLANKS = "".join(chr(c) for c in range(33))
@@ -84,10 +85,11 @@ def user_map_reduce_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_map_combine_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log rows per device with a mapper, a combiner that pre-sums inside each map task, and a reducer."""
+    """Log rows per device with a mapper, a combiner that pre-sums inside each map task, and a reducer, written to a collection."""
     logs = read_table(spark, data_dir, "device_logs").select("d_id")
-    return map_combine_reduce(logs, device_log_mapper, sum_values, "string", "bigint",
-                              "_id string, value bigint", combiner=sum_values)
+    totals = map_combine_reduce(logs, device_log_mapper, sum_values, "string", "bigint",
+                                "_id string, value bigint", combiner=sum_values)
+    return Store.for_dataset(spark, data_dir).replace("device_log_totals", totals)
 
 
 # DuckDB: one row per recipient occurrence.

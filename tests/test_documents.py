@@ -1,12 +1,14 @@
 """Projections, column mappings, paths, the two cast policies, JSON fields and keyed documents."""
 
+import json
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.ids import (document_ref, normalize_object_id, object_id_seconds, tagged_object_id,
                                    to_binary)
 from tessera.functions.json import conform_sql_table as conform_field
-from tessera.functions.json import parse_integer_field
+from tessera.functions.json import normalize_schemaless, parse_integer_field
 from tessera.operators.conform import conform_parsed, conform_sql_table
 from tessera.operators.documents import (extract_path, hoist_map, keyed_documents, map_columns, project_fields,
                                          unmap_columns)
@@ -112,3 +114,25 @@ def test_paths_lead_through_arrays(spark):
     assert kept.asDict(recursive=True) == {"x": [{"b": {"c": 2}}, None]}
     rest = project_fields(docs, exclude=["x.b.c", "x.none"]).first()
     assert rest.asDict(recursive=True) == {"x": [{"a": 1, "b": {"d": 3}}, None], "y": 5}
+
+
+def test_casts_reach_maps_and_schemaless_values(spark):
+    src = spark.sql("""SELECT map('a', '3') AS a, map('a', 1.9D, 'b', NULL) AS b, map('a', parse_json('1.9'), 'b', parse_json('null')) AS c,
+                              map('a', parse_json('1'), 'b', parse_json('"1"')) AS d, parse_json('{"x": [1, 2.5]}') AS e, map('k', 1e12D) AS f""")
+    target = T._parse_datatype_string("a map<string,int>, b map<string,int>, c map<string,int>, d map<string,int>, e map<string,array<int>>, f map<string,int>")
+    row = conform_sql_table(src, target).first()
+    assert tuple(row) == (None, {"a": 1, "b": None}, {"a": 1, "b": None}, None, {"x": [1, 2]}, None)
+
+
+def test_parsed_policy_holds_at_every_depth(spark):
+    src = spark.sql("SELECT array('2', ' 2', 'x') AS a, map('k', '1.5') AS m, array(named_struct('n', ' 2', 's', 'y')) AS s")
+    target = T._parse_datatype_string("a array<int>, m map<string,double>, s array<struct<n:int,s:string,z:int>>, t int")
+    assert conform_parsed(src, target).first().asDict(recursive=True) == {
+        "a": [2, None, None], "m": {"k": 1.5}, "s": [{"n": None, "s": "y", "z": None}], "t": None}
+
+
+def test_nested_dates_become_milliseconds(spark):
+    src = spark.sql("""SELECT named_struct('t', timestamp'1970-01-01 00:00:01Z', 'r', named_struct('ref', 'a', 'id', 7)) AS a,
+                              array(date'1970-01-02', NULL) AS b, map('k', X'0AFF') AS c, CAST(NULL AS struct<t:timestamp>) AS d""")
+    assert json.loads(src.select(F.to_json(normalize_schemaless(src))).first()[0]) == {
+        "a": {"t": 1000, "r": {"ref": "a", "id": "7"}}, "b": [86_400_000, None], "c": {"k": "0aff"}, "d": None}
