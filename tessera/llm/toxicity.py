@@ -39,7 +39,6 @@ from .staging import staged
 
 #: Labelled texts that the machine learns from, at most; they are drawn by a hash of their id.
 MAX_TEXTS = 20_000
-MAX_CANDIDATES = 2_000
 MAX_NEGATIVES = 6_000
 LANDMARKS = 96
 #: Weight of a subsequence for each position that it spans, and the longest span.
@@ -242,7 +241,7 @@ def train(texts: DataFrame) -> Machine:
     best = Window.partitionBy("company").orderBy(F.desc("ratio"), "word")
     found = (words.where("toxic > clean").withColumn("ratio", ratio).where(F.col("ratio") > float(enough))
              .withColumn("place", F.row_number().over(best)).where("place <= 3")
-             .orderBy(F.desc("ratio"), "word").limit(MAX_CANDIDATES).toArrow())
+             .orderBy(F.desc("ratio"), "word").toArrow())
     candidates = [bytes(w) for w in found["word"].to_pylist()]
     shared = spark.sparkContext.broadcast({w: i for i, w in enumerate(candidates)})
 
@@ -297,8 +296,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     drawn = (labels.where(F.col(toxic).isNotNull() & F.col(doc_id).isNotNull())
              .groupBy(F.col(doc_id).alias("_id")).agg((F.max(F.col(toxic).cast("int")) == 1).alias("_toxic"))
              .orderBy(F.xxhash64("_id"), "_id").limit(max_texts))
-    return (docs.join(F.broadcast(drawn), F.col(f"`{doc_id}`") == F.col("_id"))
-            .select(F.col(f"`{text}`").cast("string").alias("text"), F.col("_toxic").alias("toxic")))
+    texts = docs.select(F.col(f"`{doc_id}`").alias("_id"), F.col(f"`{text}`").cast("string").alias("text"))
+    return texts.join(F.broadcast(drawn), "_id").select("text", F.col("_toxic").alias("toxic"))
 
 
 def score_toxicity(docs: DataFrame, machine: Machine, text: str = "text", keep: list[str] | None = None) -> DataFrame:

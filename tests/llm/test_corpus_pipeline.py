@@ -17,5 +17,5 @@ def test_clean_documents_reach_the_mixture(spark, small_dir):
 def test_stages_take_empty_tables_and_odd_rows(spark, odd_dir, stage):
     docs = read_table(spark, odd_dir, "documents")
     assert stage(spark, docs.limit(0), odd_dir).count() == 0
-    out = stage(spark, docs.selectExpr("*", "1 as row_key", "'x' as component_id"), odd_dir)
+    out = stage(spark, docs.selectExpr("*", "1 as row_key", "'x' as component_id", "2 as _id", "3 as _toxic", "4 as _matches"), odd_dir)
     assert out.columns[:len(docs.columns)] == docs.columns and out.count() > 0
