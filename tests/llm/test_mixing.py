@@ -1,6 +1,6 @@
 import random
 
-from tessera.llm.mixing import BLOCK_WORDS, mix_sources
+from tessera.llm.mixing import BLOCK_WORDS, mix_sources, source_quotas
 
 from .rows import SCHEMA, documents, odd_texts, words
 
@@ -50,3 +50,38 @@ def test_a_source_smaller_than_a_block_stays(spark):
 def test_empty_and_textless_tables(spark):
     assert mix_sources(documents(spark, [])).collect() == []
     assert [r["taken"] for r in mix_sources(documents(spark, [None, ""])).collect()] == [0, 0]
+
+
+def test_blocks_go_to_the_highest_quotients(spark):
+    rng = random.Random(8)
+    sizes = {f"s{i}": rng.choice([0, 3, 90, 700, 4_000, 90_000]) + rng.randint(0, 50) for i in range(9)} | {None: 12_345}
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    found = {r["source"]: r for r in source_quotas(table, shards=7).collect()}
+    targets = {s: r["target"] for s, r in found.items()}
+    n_blocks = int(sum(targets.values()) / BLOCK_WORDS + 0.5)
+    order, held = sorted(sizes, key=lambda s: (s is None, s or "")), dict.fromkeys(sizes, 0)
+    quotas = {s: [] for s in sizes}
+    for shard in range(1, 8):
+        before = dict(held)
+        while sum(held.values()) < n_blocks * shard // 7:
+            held[max(order, key=lambda s: targets[s] / (2 * held[s] + 1))] += 1
+        for s in sizes:
+            quotas[s].append(held[s] - before[s])
+    assert {s: r["quotas"] for s, r in found.items()} == quotas
+
+
+def test_shards_change_the_selection_and_not_the_totals(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(words(rng, rng.randint(0, 400))), rng.choice(["web", "web", "code", "books"])) for i in range(300)]
+    rows.append((999, " ".join(words(rng, 20_000)), "books"))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    runs = [{r["doc_id"]: r for r in mix_sources(docs, shards=n).collect()} for n in (1, 16)]
+    totals = [{s: sum(r["taken"] for r in run.values() if r["source"] == s) for s in ("web", "code", "books")} for run in runs]
+    assert totals[0] == totals[1]
+    assert any(runs[0][i]["taken"] != runs[1][i]["taken"] for i in runs[0])
+    assert all(0 <= r["taken"] <= 2 * r["size"] for run in runs for r in run.values())
+
+
+def test_documents_without_other_columns_and_with_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c", "web", 5)], "doc_id long, text string, source string, _ int")
+    assert mix_sources(docs).first()["_"] == 5
