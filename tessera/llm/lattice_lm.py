@@ -7,9 +7,10 @@ tokenizer vocabulary, whose scores rank the pieces; Zipf's law turns the ranks
 into first probabilities, and two rounds of expectation maximisation fit them
 to the distinct words of the training documents.
 
-Words seen in training also have counts.  With absolute discounting, a seen
-word keeps its count less ``DISCOUNT``, and the mass set free goes to the
-lattice, so known and unknown words share one normalised distribution:
+Words seen in training are pieces of their own: the lattice of such a word has
+one more path, the word as a whole.  By absolute discounting this path weighs
+the word's count less ``DISCOUNT``, and the mass set free goes to the paths of
+vocabulary pieces, so all words share one normalised distribution:
 
     P(word) = (1 - P(end)) * (max(count - d, 0) + d * distinct * P_lattice(word)) / counted
 
@@ -23,6 +24,7 @@ bounded by ``COMMON_WORDS``, are broadcast; rare ones are looked up by a join.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
-from .scan import FOLD_CASE, SPACE_SEPARATED, TextSlice, spans_to_arrow, text_slices, translate
+from .scan import FOLD_CASE, SPACE_SEPARATED, TextSlice, ranges, spans_to_arrow, text_slices, translate
 from .staging import staged
 
 DISCOUNT = 0.75
@@ -41,6 +43,9 @@ COMMON_WORDS = 1_000_000
 FIT_ROUNDS = 2
 WORD_START = "▁".encode()
 
+#: Longer words, such as encoded data or text without blanks, are worked through one by one.
+LONG_WORD = 512
+
 _LATTICE_BYTES = 1 << 15
 _FILTER_BITS = 20
 
@@ -141,15 +146,71 @@ def _log_sum(ways: np.ndarray) -> np.ndarray:
     return top + np.log(np.exp(ways - top).sum(axis=0))
 
 
+def _long_word(part: TextSlice, word: int, pieces: Pieces) -> float:
+    """Log probability of one word of any length.
+
+    A position passes its share on to the ends of the pieces that begin there,
+    so only positions within the longest piece are open at a time.
+    """
+    start, end, longest = int(part.offsets[word]), int(part.offsets[word + 1]), max(pieces.by_length)
+    share, log_scale = [1.0] + [0.0] * longest, 0.0
+    for a in range(start, end, _LATTICE_BYTES):
+        b = min(a + _LATTICE_BYTES, end)
+        places, sizes, numbers = [], [], []
+        for size, (hashes, own) in pieces.by_length.items():
+            at = np.arange(a, min(b, end - size + 1))
+            found = part.span_hashes(at, at + size)
+            slot = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+            same = hashes[slot] == found
+            places.append(at[same] - a)
+            sizes.append(np.full(same.sum(), size))
+            numbers.append(own[slot[same]])
+        place = np.concatenate(places)
+        order = np.argsort(place, kind="stable")
+        weight = np.exp(pieces.log_p[np.concatenate(numbers)[order]])
+        share += [0.0] * (b - a)
+        for i, size, p in zip(place[order].tolist(), np.concatenate(sizes)[order].tolist(), weight.tolist(), strict=True):
+            if share[i] < 1e-100:
+                share[i:i + longest + 1] = [x * 1e100 for x in share[i:i + longest + 1]]
+                log_scale -= 100 * np.log(10)
+            share[i + size] += share[i] * p
+        share = share[b - a:]
+    return float(np.log(share[0]) + log_scale)
+
+
+def word_log_p(part: TextSlice, pieces: Pieces) -> np.ndarray:
+    """Log probability of every word of a slice, over all its spellings."""
+    long = np.diff(part.offsets) > LONG_WORD
+    if not long.any():
+        return Lattice(part, pieces).forward()[0]
+    out = np.empty(len(part))
+    at, offsets = ranges(part.offsets[:-1][~long], part.offsets[1:][~long])
+    out[~long] = Lattice(TextSlice(part.data[at], offsets.astype(np.int64)), pieces).forward()[0]
+    out[long] = [_long_word(part, word, pieces) for word in np.flatnonzero(long)]
+    return out
+
+
+def _stretches(part: TextSlice) -> Iterator[TextSlice]:
+    """The words of a slice with long ones cut into stretches, in slices of bounded size."""
+    cuts = [np.arange(part.offsets[w], part.offsets[w + 1], LONG_WORD) for w in np.flatnonzero(np.diff(part.offsets) > LONG_WORD)]
+    offsets = np.unique(np.concatenate([part.offsets, *cuts]))
+    first = 0
+    while first < len(offsets) - 1:
+        last = max(int(np.searchsorted(offsets, offsets[first] + _LATTICE_BYTES, side="right")) - 1, first + 1)
+        yield TextSlice(part.data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+        first = last
+
+
 def _fit(lexicon: DataFrame, pieces: Pieces) -> Pieces:
-    """Refit the piece probabilities to the distinct training words."""
+    """Refit the piece probabilities to the distinct training words; long ones count in stretches."""
     shared, n = lexicon.sparkSession.sparkContext.broadcast(pieces), len(pieces.log_p)
 
     def count(batches):
         total = np.zeros(n)
         for batch in batches:
             for _, part in text_slices(batch.column(0), _LATTICE_BYTES):
-                total += Lattice(part, shared.value).expected_counts(n)
+                for stretch in _stretches(part):
+                    total += Lattice(stretch, shared.value).expected_counts(n)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["piece", "n"])
 
@@ -212,7 +273,7 @@ def text_probabilities(docs: DataFrame, train: Column, vocabulary: str, text: st
     def score(batches):
         for batch in batches:
             for row, part in text_slices(batch.column(2), _LATTICE_BYTES):
-                log_p, _ = Lattice(part, spelled.value).forward()
+                log_p = word_log_p(part, spelled.value)
                 n = batch.column(1).slice(row, len(part)).to_numpy()
                 if counted:
                     seen = np.log(np.maximum(n - DISCOUNT, 1e-300) / counted)

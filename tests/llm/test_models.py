@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import language, toxicity
-from tessera.llm.lattice_lm import Lattice, load_pieces, text_probabilities
+from tessera.llm.lattice_lm import DISCOUNT, Lattice, load_pieces, text_probabilities, word_log_p
 from tessera.llm.scan import TextSlice
 from tessera.sources.tables import read_table
 
@@ -103,6 +104,33 @@ def test_lattice_sums_over_all_spellings(vocabulary):
     assert np.allclose(found, [math.log(likelihood(w)) for w in words])
 
 
+def test_long_words_take_seconds_and_sum_over_all_spellings(vocabulary):
+    pieces, rng = load_pieces(vocabulary), np.random.default_rng(3)
+    texts = [b"water", bytes(rng.integers(0x30, 0x7B, 3_000, dtype=np.uint8)), "日本語の文".encode() * 200, b"the"]
+    part = TextSlice(np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert np.allclose(word_log_p(part, pieces), Lattice(part, pieces).forward()[0])
+    data = rng.integers(0x30, 0x7B, 1_000_000, dtype=np.uint8)
+    began = time.process_time()
+    assert word_log_p(TextSlice(data, np.array([0, len(data)])), pieces)[0] < -1_000_000
+    assert time.process_time() - began < 20
+
+
+def test_score_of_a_text_sums_over_counted_words_and_spellings(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr("tessera.llm.lattice_lm.FIT_ROUNDS", 0)
+    train, text = ["the cat saw the dog", "a dog ran", "x" * 2_000], "the zebra saw a dog"
+    found = by_id(text_probabilities(documents(spark, [*train, text]), F.col("doc_id") < 4, vocabulary))
+    counts = Counter(w for t in train for w in t.split())
+    counted, distinct, ends, pieces = sum(counts.values()), len(counts), len(train), load_pieces(vocabulary)
+    end_p = (ends + 0.5) / (counted + ends + 1)
+    total = math.log10(end_p)
+    for w in text.split():
+        spelling = "▁".encode() + w.encode()
+        part = TextSlice(np.frombuffer(spelling, dtype=np.uint8), np.array([0, len(spelling)]))
+        spelled = math.exp(Lattice(part, pieces).forward()[0][0])
+        total += math.log10((1 - end_p) * (max(counts[w] - DISCOUNT, 0) + DISCOUNT * distinct * spelled) / counted)
+    assert math.isclose(found[4]["score"], total, rel_tol=1e-9)
+
+
 def test_base_score_equals_a_direct_sum(spark, vocabulary):
     texts = ["The cat saw the dog", "the dog ran", "a zebra Ran", *odd_texts()]
     train = {i: i != 3 for i in range(1, len(texts) + 1)}
