@@ -15,6 +15,9 @@ from tessera.llm import decontamination, jaccard_join, line_dedup, mixing, toxic
 from tessera.llm.staging import staged
 from tessera.sources.tables import read_table
 
+#: Share of a document's words that repeated passages must leave for the rest to be a text of its own.
+MIN_LEFT = 1 / 3
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic, by a machine trained on the labelled ones."""
@@ -23,8 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; those with nothing else in them go."""
-    cut = line_dedup.without_repeated_passages(docs).where((F.col("removed_words") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Documents without passages that an earlier one holds.
+
+    A copy that differs in a few places would leave scraps, sewn together from
+    all over its text.  So a document goes when less than ``MIN_LEFT`` of it is left.
+    """
+    words = F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
+    cut = line_dedup.without_repeated_passages(docs).where(
+        (F.col("removed_words") == 0) | (words >= (words + F.col("removed_words")) * MIN_LEFT))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return cut.select(*(f"`{c}`" for c in docs.columns))
