@@ -14,6 +14,7 @@ from ..functions.ids import to_binary
 from ..functions.text import split_members
 from ..operators.documents import count_documents, map_columns, project_fields
 from ..operators.recommend import top_n
+from ..operators.replies import with_replies
 from ..sinks.collections import pairs_to_documents
 from ..sources.tables import read_table
 from ..session import dataset_key
@@ -94,6 +95,17 @@ def body_to_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     return mail(spark, data_dir).select("mail_id", to_binary("body").alias("body_bytes"))
 
 
+def mail_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and recipient: mails, how many were answered, and the mean wait for an answer in seconds."""
+    header = F.col("headers").getField
+    sent = (mail(spark, data_dir).select("mail_id", header("From").alias("f"), to_header().alias("to"), F.unix_micros(header("Date")).alias("at"))
+            .where("f is not null and to is not null and at is not null").dropDuplicates(["mail_id"]))
+    pairs = sent.select("f", F.explode(F.array_distinct(split_members(F.col("to")))).alias("t"), "at").where("f <> t")
+    wait = F.col("replied") - F.col("at")
+    return with_replies(pairs).groupBy("f", "t").agg(
+        F.count("*").alias("mails"), F.count("replied").alias("answered"), (F.avg(wait) / 1e6).alias("mean_wait"))
+
+
 _CTRL = r"regexp_replace(raw, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 # DuckDB: sender-recipient pair counts.
 PAIRS_SQL = f"""
@@ -104,6 +116,15 @@ SELECT f, t, count(*) AS count FROM (
 WHERE t <> '' GROUP BY ALL
 """
 MAIL_PAIR_COUNTS_SQL = PAIRS_SQL
+# The first answer is the next later mail in the other direction.
+MAIL_REPLY_TIMES_SQL = f"""
+WITH one AS (SELECT DISTINCT mail_id, headers."From" AS f, headers."To" AS raws, headers.Date AS sent FROM mail_messages),
+m AS (SELECT DISTINCT mail_id, f, {_CTRL} AS t, sent FROM (SELECT mail_id, f, sent, unnest(string_split(raws, ',')) AS raw FROM one)
+  WHERE f IS NOT NULL AND sent IS NOT NULL),
+p AS (SELECT * FROM m WHERE t <> '' AND t <> f)
+SELECT p.f, p.t, count(*) AS mails, count(r.sent) AS answered, avg(epoch_us(r.sent) - epoch_us(p.sent)) / 1e6 AS mean_wait
+FROM p ASOF LEFT JOIN (SELECT DISTINCT f, t, sent FROM p) r ON p.f = r.t AND p.t = r.f AND p.sent < r.sent GROUP BY ALL
+"""
 MAIL_PAIRS_AS_DOCUMENTS_SQL = f"SELECT {{'f': f, 't': t}} AS _id, count AS value FROM ({PAIRS_SQL})"
 MAIL_TOP_RECIPIENTS_SQL = f"""
 SELECT f, CAST(rank AS INTEGER) AS rank, t, count FROM (

@@ -40,6 +40,27 @@ def ingest_json(spark: SparkSession, path: str, schema: T.StructType | str,
     return reader.json(path)
 
 
+def import_json_lines(spark: SparkSession, path: str, schema: T.StructType | str, quarantine: str,
+                      timestamp_format: str | None = None) -> DataFrame:
+    """Documents of the whole JSON lines under ``path``, with the declared types.
+
+    A line that is cut off, or whose values don't fit the types, gives no row.
+    It is written to text files under ``quarantine`` as it stands.
+    """
+    st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    broken = "broken_line"
+    while broken in st.names:
+        broken += "_"
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": broken}
+    if timestamp_format:
+        options["timestampFormat"] = timestamp_format
+    doc = F.from_json("value", T.StructType([*st.fields, T.StructField(broken, T.StringType())]), options)
+    lines = spark.read.option("lineSep", "\n").text(path).withColumn("doc", doc)
+    whole = F.col("doc").isNotNull() & F.col("doc")[broken].isNull()
+    lines.where(~whole).select("value").write.mode("overwrite").option("lineSep", "\n").text(quarantine)
+    return lines.where(whole).select(*(F.col("doc")[f.name].alias(f.name) for f in st.fields))
+
+
 def parse_json_column(df: DataFrame, col: str, schema: T.StructType | str, alias: str = "doc") -> DataFrame:
     """A JSON text column parsed into a struct of the declared schema (invalid text gives null)."""
     return df.withColumn(alias, F.from_json(F.col(col), schema))

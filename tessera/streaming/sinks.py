@@ -36,7 +36,8 @@ def host_day_bucket(host: str = "hostname", ts: str = "timestamp") -> Column:
             .otherwise(F.concat(F.col(host), F.lit("_"), day)))
 
 
-def _run(writer, target: str, available_now: bool, timeout_s: float | None):
+def run_sink(writer, target: str, available_now: bool, timeout_s: float | None):
+    """Start a file sink; with ``available_now``, wait until it has stored all that has arrived."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start(target)
@@ -50,7 +51,7 @@ def append_events(events: DataFrame, target: str, checkpoint: str, available_now
     """Append every arriving event, unchanged, to the Parquet collection at ``target``."""
     writer = (events.select(*EVENT_COLUMNS).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, target, available_now, timeout_s)
+    return run_sink(writer, target, available_now, timeout_s)
 
 
 def append_events_bucketed(events: DataFrame, target: str, checkpoint: str, bucket: Column | None = None,
@@ -68,4 +69,4 @@ def append_events_bucketed(events: DataFrame, target: str, checkpoint: str, buck
     routed = events.select(b.alias("bucket"), *EVENT_COLUMNS).repartition(parts, "bucket")
     writer = (routed.writeStream.format("parquet")
               .partitionBy("bucket").option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, target, available_now, timeout_s)
+    return run_sink(writer, target, available_now, timeout_s)

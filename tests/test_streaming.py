@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+from tessera.streaming.loads import QUARANTINED, load_known, read_loaded
 from tessera.streaming.sinks import EVENT_COLUMNS, append_events, append_events_bucketed, file_stream
 from tessera.streaming.tallies import add_batch, count_events, read_totals, tally_events
 
@@ -83,3 +84,18 @@ def test_hourly_counts_survive_restarts_and_repeated_batches(spark):
     once = read_totals(spark, out).agg({"events": "sum"}).first()[0]
     add_batch(batch, last + 1, out)
     assert read_totals(spark, out).agg({"events": "sum"}).first()[0] == once
+
+
+def test_each_reading_is_loaded_once_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    src, out, ck = (os.path.join(root, d) for d in ("in", "out", "ck"))
+    schema = "_id string, d_id string, v int"
+    devices = spark.createDataFrame([("a", "meter"), ("b", None), ("b", None), (None, "lost")], "d_id string, type string")
+    batches = [[("1", "a", 5), ("2", "b", None), ("2", "b", None), ("3", "x", 7)], [("1", "a", 5), ("4", None, 1), ("3", "x", 7), ("5", "a", 2)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(src, f"b{i}"))
+        for _ in range(2):
+            load_known(file_stream(spark, src + "/*", spark.createDataFrame([], schema).schema), "_id", devices, "d_id", out, ck)
+    columns = spark.createDataFrame([], schema + ", type string").schema
+    assert sorted(map(tuple, read_loaded(spark, out, columns).collect())) == [("1", "a", 5, "meter"), ("2", "b", None, None), ("5", "a", 2, "meter")]
+    assert sorted(r[0] for r in read_loaded(spark, out, columns, QUARANTINED).collect()) == ["3", "4"]
