@@ -34,7 +34,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tessera.sources.tables import read_table
 
-from .scan import SPACE_SEPARATED, TextSlice, text_slices, translate, with_text_results
+from .scan import SPACE_SEPARATED, TextSlice, ranges, text_slices, translate, with_text_results
 from .staging import staged
 
 #: Labelled texts that the machine learns from, at most; they are drawn by a hash of their id.
@@ -171,21 +171,33 @@ def _telling_words(texts: list[set[int]], words: list[bytes]) -> list[bytes]:
     rare among such words.  The fewest words, by greedy choice, that occur in
     the remaining texts are added; each must add two texts.
     """
-    table = np.zeros((len(texts), len(words)), dtype=np.float32)
-    for i, found in enumerate(texts):
-        table[i, list(found)] = 1
-    seen = table.sum(axis=0)
-    alone = (table.T @ table >= 0.75 * seen[:, None]).sum(axis=1) <= 2
+    found = np.array([w for t in texts for w in t], dtype=np.int64)
+    offsets = np.cumsum([0, *map(len, texts)])
+    order = np.argsort(found, kind="stable")
+    holders = np.repeat(np.arange(len(texts)), np.diff(offsets))[order]
+    cuts = np.searchsorted(found[order], np.arange(len(words) + 1))
+    seen = np.diff(cuts)
+
+    def words_in(some: np.ndarray) -> np.ndarray:
+        return found[ranges(offsets[some], offsets[some + 1])[0]]
+
+    def always_near(word: int) -> int:
+        """How many words, itself included, are in three quarters of the word's texts."""
+        return int((np.unique(words_in(holders[cuts[word]:cuts[word + 1]]), return_counts=True)[1] >= 0.75 * seen[word]).sum())
+
+    alone = np.array([always_near(w) <= 2 for w in range(len(words))], dtype=bool)
     alone &= seen >= 0.2 * np.max(seen[alone], initial=0)
     chosen = [w for w, ok in zip(words, alone, strict=True) if ok]
-    table = table[~table[:, alone].any(axis=1)]
-    while table.size:
-        adds = table.sum(axis=0)
+    left = np.ones(len(texts), dtype=bool)
+    left[holders[alone[found[order]]]] = False
+    adds = np.bincount(words_in(np.flatnonzero(left)), minlength=len(words))
+    while np.max(adds, initial=0) >= 2:
         best = int(adds.argmax())
-        if adds[best] < 2:
-            break
         chosen.append(words[best])
-        table = table[table[:, best] == 0]
+        gone = holders[cuts[best]:cuts[best + 1]]
+        gone = gone[left[gone]]
+        left[gone] = False
+        adds -= np.bincount(words_in(gone), minlength=len(words))
     return chosen
 
 
