@@ -13,12 +13,21 @@ the result does not depend on the order rows arrive in.
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .pairs import DEFAULT_BLOCK_ROWS, blocked_join
-
 TENANT = "tenant_id"
+# Items of a tenant in one block, and interaction counts in one block: about so many at most.
+BLOCK_ITEMS, BLOCK_COUNTS = 1024, 2_000_000
+# Users whose scores for one block of items are added up together: about so many at most.
+BLOCK_USERS = 16_384
+# Products of counts, and users of one item, that are held at a time.
+PRODUCTS_AT_ONCE, USERS_AT_ONCE = 1 << 21, 1024
 
 
 def interaction_counts(tx: DataFrame, tenant: str = TENANT, user: str = "user_id",
@@ -39,28 +48,108 @@ def top_n(df: DataFrame, group: list[str], order: list, n: int, rank_col: str =
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def item_similarities(counts: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """All ``(tenant_id, item_id, other_id, sim)`` for item pairs sharing a user, both directions.
-
-    Pairs are generated once per unordered pair (``item < other``) by a
-    blocked self-join on (tenant, user), so a user with a very long history
-    is spread over many tasks, then mirrored.
+def _item_blocks(counts: DataFrame, block_rows: int) -> DataFrame:
+    """Per tenant, the number of blocks that its items are cut into."""
+    return counts.groupBy(TENANT).agg(F.ceil(F.greatest(
+        F.approx_count_distinct("item_id") / block_rows, F.count("*") / BLOCK_COUNTS, F.lit(1))).cast("int").alias("blocks"))
+
+
+def _coded(column: pa.ChunkedArray | pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values of a column, ascending, and the place of each row's value among them."""
+    coded = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).dictionary_encode()
+    order = pc.sort_indices(coded.dictionary)
+    place = np.empty(len(order), dtype=np.int64)
+    place[order.to_numpy()] = np.arange(len(order))
+    return coded.dictionary.take(order), place[coded.indices.to_numpy()]
+
+
+def _rounded(x: np.ndarray) -> np.ndarray:
+    """Millionths, halves of the decimal text rounded up as Spark's ``round`` does."""
+    scaled = x * 1e6 + 0.5
+    whole = np.floor(scaled)
+    near = np.flatnonzero(np.abs(scaled - np.rint(scaled)) < 1e-4 + scaled * 1e-15)
+    values, which = np.unique(x[near], return_inverse=True)
+    exact = [float(Decimal(repr(v)).scaleb(6).to_integral_value(ROUND_HALF_UP)) for v in values.tolist()]
+    whole[near] = np.array(exact, dtype=float)[which]
+    return whole
+
+
+def _best(scores: np.ndarray, n: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``n`` best positive scores of each row (all without ``n``), best first, ties by column."""
+    wanted = scores > 0
+    if n is not None and n < scores.shape[1]:
+        # What rounds to the same value as the last one wanted stays in.
+        wanted &= scores >= np.partition(scores, -n, axis=1)[:, [-n]] - 2e-6
+    rows, columns = np.nonzero(wanted)
+    order = np.lexsort((columns, -_rounded(scores[rows, columns]), rows))
+    rows, columns = rows[order], columns[order]
+    if n is not None:
+        first = np.arange(len(rows)) - np.searchsorted(rows, rows) < n
+        rows, columns = rows[first], columns[first]
+    return rows, columns
+
+
+def _dot_products(left: tuple, right: tuple, shape: tuple[int, int]) -> np.ndarray:
+    """Sums over common users of the products of counts; each side is (user, item place, count), the right one sorted by user."""
+    (lu, li, lc), (ru, ri, rc) = left, right
+    start = np.searchsorted(ru, lu)
+    partners = np.searchsorted(ru, lu, "right") - start
+    dots = np.zeros(shape[0] * shape[1])
+    steps = np.flatnonzero(np.diff(np.cumsum(partners) // PRODUCTS_AT_ONCE, prepend=0))
+    for part in np.split(np.arange(len(lu)), steps):
+        k = partners[part]
+        own = np.repeat(part, k)
+        other = np.arange(len(own)) + np.repeat(start[part] - np.cumsum(k) + k, k)
+        dots += np.bincount(li[own] * shape[1] + ri[other], lc[own] * rc[other], len(dots))
+    return dots.reshape(shape)
+
+
+def _block_similarities(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+    """Similar items of each item of two blocks in the other block."""
+    tenant, a, b = key
+    n = left.num_rows
+    users = _coded(pa.chunked_array(left["user_id"].chunks + right["user_id"].chunks, left["user_id"].type))[1]
+    sides = []
+    for table, user in ((left, users[:n]), (right, users[n:])):
+        items, item = _coded(table["item_id"])
+        count = table["score"].to_numpy()
+        order = np.argsort(user, kind="stable")
+        sides.append((items, np.sqrt(np.bincount(item, count * count, len(items))), (user[order], item[order], count[order])))
+    (rows, row_norms, x), (columns, column_norms, y) = sides
+    sims = _dot_products(x, y, (len(rows), len(columns))) / (row_norms[:, None] * column_norms)
+    if a == b:
+        np.fill_diagonal(sims, 0)
+    parts = []
+    for items, others, block, m in ((rows, columns, b, sims), (columns, rows, a, sims.T))[:1 if a == b else 2]:
+        r, c = _best(m)
+        found, first = np.unique(r, return_index=True)
+        offsets = pa.array(np.append(first, len(r)), pa.int32())
+        parts.append(pa.table({
+            TENANT: pa.repeat(tenant, len(found)), "item_id": items.take(pa.array(found)), "block": pa.repeat(block, len(found)),
+            "others": pa.ListArray.from_arrays(offsets, others.take(pa.array(c))),
+            "sims": pa.ListArray.from_arrays(offsets, pa.array(m[r, c]))}))
+    return pa.concat_tables(parts)
+
+
+def item_similarities(counts: DataFrame, block_rows: int = BLOCK_ITEMS) -> DataFrame:
+    """The similar items of every item, those that share a user: ``(tenant_id, item_id, block, others, sims)``.
+
+    Each tenant's items are cut into blocks of about ``block_rows``.  A row lists
+    one item's similar items in one block with their similarities, the most
+    similar first, under the order of :func:`similar_items`.  Two blocks of
+    items meet in one group with the counts of their users, which sums their
+    dot products in place, so no pair of items is shuffled once per user.
     """
-    c = counts.select(TENANT, "user_id", "item_id", "score")
-    left = c.select(TENANT, "user_id", F.col("item_id").alias("i"), F.col("score").alias("ci"))
-    right = c.select(TENANT, "user_id", F.col("item_id").alias("j"), F.col("score").alias("cj"))
-    pairs = (blocked_join(left, right, [TENANT, "user_id"], "i", "j", block_rows)
-             .where(F.col("i") < F.col("j")))
-    dots = pairs.groupBy(TENANT, "i", "j").agg(F.sum(F.col("ci") * F.col("cj")).alias("dot"))
-    norms = c.groupBy(TENANT, "item_id").agg(F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("norm"))
-    ni = norms.select(TENANT, F.col("item_id").alias("i"), F.col("norm").alias("ni"))
-    nj = norms.select(TENANT, F.col("item_id").alias("j"), F.col("norm").alias("nj"))
-    sims = (dots.join(ni, [TENANT, "i"]).join(nj, [TENANT, "j"])
-            .select(TENANT, "i", "j", (F.col("dot") / (F.col("ni") * F.col("nj"))).alias("sim")))
-    both = sims.select(TENANT, F.explode(F.array(
-        F.struct(F.col("i").alias("item_id"), F.col("j").alias("other_id"), "sim"),
-        F.struct(F.col("j").alias("item_id"), F.col("i").alias("other_id"), "sim"))).alias("p"))
-    return both.select(TENANT, "p.item_id", "p.other_id", "p.sim")
+    kinds = dict(counts.dtypes)
+    block = F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int")
+    c = (counts.join(_item_blocks(counts, block_rows), TENANT)
+         .select(TENANT, "user_id", "item_id", F.col("score").cast("double").alias("score"), "blocks", block.alias("block")))
+    left = c.select(TENANT, F.col("block").alias("a"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("b"), "user_id", "item_id", "score")
+    right = c.select(F.explode(F.sequence(F.lit(0), "block")).alias("a"), F.col("block").alias("b"),
+                     *(F.col(x).alias(x) for x in (TENANT, "user_id", "item_id", "score")))
+    met = left.groupBy(TENANT, "a", "b").cogroup(right.groupBy(TENANT, "a", "b"))
+    return met.applyInArrow(_block_similarities, f"{TENANT} {kinds[TENANT]}, item_id {kinds['item_id']}, block int, "
+                                                 f"others array<{kinds['item_id']}>, sims array<double>")
 
 
 def similar_items(counts: DataFrame, n: int = 10, sims: DataFrame | None = None) -> DataFrame:
@@ -70,32 +159,66 @@ def similar_items(counts: DataFrame, n: int = 10, sims: DataFrame | None = None)
     ``score`` keeps the unrounded similarity.
     """
     s = sims if sims is not None else item_similarities(counts)
-    ranked = top_n(s, [TENANT, "item_id"], [F.round("sim", 6).desc(), F.col("other_id")], n)
+    first = s.select(TENANT, "item_id", F.explode(F.arrays_zip(
+        F.slice("others", 1, n).alias("other_id"), F.slice("sims", 1, n).alias("sim"))).alias("p")).select(TENANT, "item_id", "p.*")
+    ranked = top_n(first, [TENANT, "item_id"], [F.round("sim", 6).desc(), F.col("other_id")], n)
     return ranked.select(TENANT, "item_id", F.col("rank").cast("int").alias("rank"),
                          F.col("other_id").alias("similar_item_id"), F.col("sim").alias("score"))
 
 
+def _block_scores(n: int):
+    def best_unseen(key: tuple, mine: pa.Table, links: pa.Table) -> pa.Table:
+        """The ``n`` best items of one block that are new to each of some users."""
+        users, user = _coded(mine["user_id"])
+        count = mine["score"].to_numpy()
+        lists = links["others"].combine_chunks()
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        items, column = _coded(lists.flatten())
+        sims = links["sims"].combine_chunks().flatten().to_numpy()
+        item = pc.fill_null(pc.index_in(mine["item_id"], links["item_id"]), -1).to_numpy()
+        order = np.argsort(item, kind="stable")
+        bounds = np.searchsorted(item[order], np.arange(links.num_rows + 1))
+        scores = np.zeros((len(users), len(items)))
+        for i in pc.sort_indices(links["item_id"]).to_numpy():
+            others = slice(ends[i - 1] if i else 0, ends[i])
+            for at in range(bounds[i], bounds[i + 1], USERS_AT_ONCE):
+                own = order[at:min(at + USERS_AT_ONCE, bounds[i + 1])]
+                scores[user[own][:, None], column[others]] += count[own][:, None] * sims[others]
+        seen = pc.fill_null(pc.index_in(mine["item_id"], items), -1).to_numpy()
+        scores[user[seen >= 0], seen[seen >= 0]] = 0
+        found = [(at + r, c) for at in range(0, len(users), USERS_AT_ONCE) for r, c in [_best(scores[at:at + USERS_AT_ONCE], n)]]
+        r, c = (np.concatenate(x) if found else np.zeros(0, dtype=np.int64) for x in (list(zip(*found)) or [(), ()]))
+        return pa.table({TENANT: pa.repeat(key[0], len(r)), "user_id": users.take(pa.array(r)), "item_id": items.take(pa.array(c)), "score": scores[r, c]})
+
+    return best_unseen
+
+
 def user_recommendations(counts: DataFrame, n: int = 10, sims: DataFrame | None = None,
-                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                         block_rows: int = BLOCK_USERS) -> DataFrame:
     """For each tenant and user, the ``n`` best items the user has no interaction with.
 
-    ``score(u, j) = sum over u's items i of c(u, i) * sim(i, j)``.  The join of
-    a user's items with all their similar items is blocked on (tenant, item)
-    so popular items do not concentrate in one task; candidate scores are
-    summed with map-side partial aggregation, seen items removed by an
-    anti-join, and the top ``n`` kept per user.
+    ``score(u, j) = sum over u's items i of c(u, i) * sim(i, j)``.  About
+    ``block_rows`` users of a tenant meet the similarities to one block of its
+    items in one group, which adds up their scores and keeps the ``n`` best
+    unseen items of each user; only those are shuffled and ranked.  ``sims``
+    are the :func:`item_similarities`, best stored beforehand if given.
     """
-    s = sims if sims is not None else item_similarities(counts)
-    mine = counts.select(TENANT, "user_id", F.col("item_id").alias("i"), F.col("score").alias("c"))
-    links = s.select(TENANT, F.col("item_id").alias("i"), F.col("other_id").alias("j"), "sim")
-    contrib = blocked_join(mine, links, [TENANT, "i"], "user_id", "j", block_rows)
-    cand = (contrib.groupBy(TENANT, "user_id", "j")
-            .agg(F.sum(F.col("c") * F.col("sim")).alias("score")))
-    seen = counts.select(TENANT, "user_id", F.col("item_id").alias("j"))
-    unseen = cand.join(seen, [TENANT, "user_id", "j"], "left_anti")
-    ranked = top_n(unseen, [TENANT, "user_id"], [F.round("score", 6).desc(), F.col("j")], n)
-    return ranked.select(TENANT, "user_id", F.col("rank").cast("int").alias("rank"),
-                         F.col("j").alias("item_id"), "score")
+    if sims is None:
+        sims, blocks = item_similarities(counts), _item_blocks(counts, BLOCK_ITEMS)
+    else:
+        blocks = sims.groupBy(TENANT).agg((F.max("block") + 1).alias("blocks"))
+    kinds = dict(counts.dtypes)
+    parts = counts.groupBy(TENANT).agg(F.ceil(F.greatest(F.approx_count_distinct("user_id") / block_rows, F.lit(1))).cast("int").alias("parts"))
+    mine = counts.join(blocks.join(parts, TENANT), TENANT).select(
+        TENANT, F.pmod(F.xxhash64("user_id"), "parts").cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        "user_id", "item_id", F.col("score").cast("double").alias("score"))
+    links = sims.join(parts, TENANT).select(
+        TENANT, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "block", "item_id", "others", "sims")
+    keys = [TENANT, "part", "block"]
+    best = mine.groupBy(*keys).cogroup(links.groupBy(*keys)).applyInArrow(
+        _block_scores(n), f"{TENANT} {kinds[TENANT]}, user_id {kinds['user_id']}, item_id {kinds['item_id']}, score double")
+    ranked = top_n(best, [TENANT, "user_id"], [F.round("score", 6).desc(), F.col("item_id")], n)
+    return ranked.select(TENANT, "user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score")
 
 
 def user_item_lists(counts: DataFrame) -> DataFrame:

@@ -4,9 +4,12 @@ import collections
 import math
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tessera.operators import als, recommend
 from tessera.operators.pairs import blocked_join
+from tessera.operators.recommend import top_n
 
 
 def _counts(spark, rows):
@@ -138,3 +141,33 @@ def test_popular_items_ties(spark):
     got = [(r.rank, r.item_id, r.users, r.transactions) for r in recommend.popular_items(tx, 2).orderBy("rank")
            .collect()]
     assert got == [(1, 6, 2, 3), (2, 5, 2, 2)]
+
+
+JOBS = {
+    "similar items": lambda tx, c: recommend.similar_items(c),
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_only_the_best_of_each_block_are_shuffled_for_ranking(spark, monkeypatch, job):
+    """Ranked are ten rows for each item or user at most, not every candidate."""
+    tx = spark.createDataFrame([(t, u, i, k) for k, (t, u, i, _) in enumerate(_random_rows())],
+                               "tenant_id string, user_id long, item_id long, transaction_id long").withColumn("uploaded_at", F.col("transaction_id"))
+    ranked = []
+    monkeypatch.setattr(recommend, "top_n", lambda df, group, *rest: ranked.append((df, group)) or top_n(df, group, *rest))
+    JOBS[job](tx, recommend.interaction_counts(tx))
+    (df, group), = ranked
+    assert df.groupBy(*group).count().agg(F.max("count")).first()[0] == 10
+
+
+def test_lonely_items_and_empty_blocks(spark):
+    c = _counts(spark, [("a", 1, 1, 1.0), ("b", 1, 1, 1.0), ("b", 1, 2, 1.0), ("b", 2, 2, 2.0)])
+    sims = recommend.item_similarities(c, block_rows=1)
+    assert sorted(r[:4] for r in recommend.similar_items(c, sims=sims).collect()) == [("b", 1, 1, 2), ("b", 2, 1, 1)]
+    assert [r[:4] for r in recommend.user_recommendations(c, sims=sims, block_rows=1).collect()] == [("b", 2, 1, 1)]
+
+
+def test_halves_round_as_in_spark(spark):
+    values = [1 / 128, 0.1234565, 1.0000005, 0.3, 2.5e-7, 123.4567895, 0.9999995]
+    want = [r[0] for r in spark.createDataFrame([(v,) for v in values], "x double").select(F.round("x", 6)).collect()]
+    assert (recommend._rounded(np.array(values)) / 1e6).tolist() == want
