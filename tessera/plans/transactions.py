@@ -102,7 +102,8 @@ def tenant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: per-user and per-item top-10 tables, both emptied and refilled, read as one tagged result.
 
     The interaction counts and the similarity table are each computed once
-    and checkpointed, since both result tables are built from them.
+    and checkpointed, since both result tables are built from them.  The
+    similarities are stored as one list per item and block of items.
     """
     from ..session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)

@@ -146,6 +146,7 @@ def test_popular_items_ties(spark):
 JOBS = {
     "similar items": lambda tx, c: recommend.similar_items(c),
     "user lists": lambda tx, c: recommend.user_recommendations(c),
+    "both from stored similarities": lambda tx, c: recommend.user_recommendations(c, sims=recommend.item_similarities(c).localCheckpoint()),
 }
 
 
