@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tessera.operators import als, recommend
+from tessera.operators import als, evaluate, recommend
 from tessera.operators.pairs import blocked_join
 from tessera.operators.recommend import top_n
 
@@ -147,6 +147,7 @@ JOBS = {
     "similar items": lambda tx, c: recommend.similar_items(c),
     "user lists": lambda tx, c: recommend.user_recommendations(c),
     "both from stored similarities": lambda tx, c: recommend.user_recommendations(c, sims=recommend.item_similarities(c).localCheckpoint()),
+    "coverage": lambda tx, c: evaluate.item_coverage(c, recommend.user_recommendations(c)),
 }
 
 
