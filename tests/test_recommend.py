@@ -148,6 +148,7 @@ JOBS = {
     "user lists": lambda tx, c: recommend.user_recommendations(c),
     "both from stored similarities": lambda tx, c: recommend.user_recommendations(c, sims=recommend.item_similarities(c).localCheckpoint()),
     "coverage": lambda tx, c: evaluate.item_coverage(c, recommend.user_recommendations(c)),
+    "hit rates": lambda tx, c: evaluate.holdout_hit_rates(tx),
 }
 
 
