@@ -23,10 +23,9 @@ final ranked window keeps the k best over all item blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,15 +96,6 @@ def fit(ratings: DataFrame, group: str, user: str, item: str, rating: str, rank:
     return users, items
 
 
-def _blocks(factors: DataFrame, group: str, ident: str, k: int, counts: DataFrame, own: str) -> DataFrame:
-    f = factors.join(counts, group)
-    return (f.withColumn(own, F.pmod(F.xxhash64(F.col(ident)), F.col(f"_n_{own}")))
-            .groupBy(group, own)
-            .agg(F.collect_list(F.struct(F.col(ident).alias("id"),
-                                         F.array(*[F.col(f"f{j}") for j in range(k)]).alias("v")))
-                 .alias(f"{own}_rows")))
-
-
 def recommend(subjects: DataFrame, candidates: DataFrame, group: str, subject: str, candidate: str,
               n: int = 10, block: int = 512) -> DataFrame:
     """For every subject, the ``n`` candidates of its group with the highest factor dot product.
@@ -117,44 +107,32 @@ def recommend(subjects: DataFrame, candidates: DataFrame, group: str, subject: s
     ``block`` members.  Every subject block is copied once per candidate
     block of its group and vice versa, and the copies meet on the key
     (group, subject block, candidate block), so each block pair is its own
-    join key and a large group spreads over many tasks.
+    join key and a large group spreads over many tasks.  A task holds one
+    block pair at a time.
     """
-    k = len([c for c in subjects.columns if c.startswith("f") and c[1:].isdigit()])
+    factors = [c for c in subjects.columns if c.startswith("f") and c[1:].isdigit()]
     ns = subjects.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_n_sb"))
     nc = candidates.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_n_cb"))
     counts = ns.join(nc, group)
-    sb = _blocks(subjects, group, subject, k, counts.select(group, "_n_sb"), "sb")
-    cb = _blocks(candidates, group, candidate, k, counts.select(group, "_n_cb"), "cb")
-    sb = (sb.join(counts.select(group, "_n_cb"), group)
-          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("_n_cb") - 1))).drop("_n_cb"))
-    cb = (cb.join(counts.select(group, "_n_sb"), group)
-          .withColumn("sb", F.explode(F.sequence(F.lit(0), F.col("_n_sb") - 1))).drop("_n_sb"))
-    pairs = sb.join(cb, [group, "sb", "cb"])
-    id_s = subjects.schema[subject].dataType.simpleString()
-    id_c = candidates.schema[candidate].dataType.simpleString()
-    gtype = subjects.schema[group].dataType.simpleString()
-    out_schema = f"{group} {gtype}, {subject} {id_s}, {candidate} {id_c}, score double"
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            parts = []
-            for g, srows, crows in zip(b[group], b["sb_rows"], b["cb_rows"]):
-                s_ids = [r["id"] for r in srows]
-                c_ids = np.array([r["id"] for r in crows], dtype=object)
-                s_mat = np.stack([np.asarray(r["v"], dtype=float) for r in srows])
-                c_mat = np.stack([np.asarray(r["v"], dtype=float) for r in crows])
-                sc = s_mat @ c_mat.T
-                keep = min(n, sc.shape[1])
-                idx = np.argpartition(-sc, keep - 1, axis=1)[:, :keep] if keep < sc.shape[1] else \
-                    np.tile(np.arange(sc.shape[1]), (sc.shape[0], 1))
-                rows = np.repeat(np.arange(sc.shape[0]), idx.shape[1])
-                cols = idx.reshape(-1)
-                parts.append(pd.DataFrame({
-                    group: g, subject: [s_ids[i] for i in rows], candidate: c_ids[cols],
-                    "score": sc[rows, cols]}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    scored = pairs.mapInPandas(score, out_schema)
+
+    def copies(df: DataFrame, ident: str, own: str, other: str) -> DataFrame:
+        return df.join(counts, group).select(
+            F.col(group).alias(group), F.pmod(F.xxhash64(ident), f"_n_{own}").cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"_n_{other}") - 1)).alias(other), F.col(ident).alias("id"), *(F.col(f).alias(f) for f in factors))
+
+    def score(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        s_mat, c_mat = (np.column_stack([t[f].to_numpy() for f in factors]) for t in (left, right))
+        sc = s_mat @ c_mat.T
+        keep = min(n, sc.shape[1])
+        idx = np.argpartition(-sc, keep - 1, axis=1)[:, :keep] if keep < sc.shape[1] else \
+            np.tile(np.arange(sc.shape[1]), (sc.shape[0], 1))
+        rows, cols = np.repeat(np.arange(sc.shape[0]), keep), idx.reshape(-1)
+        return pa.table({group: pa.repeat(key[0], len(rows)), subject: left["id"].take(pa.array(rows)),
+                         candidate: right["id"].take(pa.array(cols)), "score": sc[rows, cols]})
+
+    keys = [group, "sb", "cb"]
+    kinds = dict(subjects.dtypes) | dict(candidates.dtypes)
+    scored = (copies(subjects, subject, "sb", "cb").groupBy(*keys).cogroup(copies(candidates, candidate, "cb", "sb").groupBy(*keys))
+              .applyInArrow(score, f"{group} {kinds[group]}, {subject} {kinds[subject]}, {candidate} {kinds[candidate]}, score double"))
     ranked = top_n(scored, [group, subject], [F.col("score").desc(), F.col(candidate)], n)
     return ranked.select(group, subject, F.col("rank").cast("int").alias("rank"), candidate, "score")

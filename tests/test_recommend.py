@@ -175,3 +175,10 @@ def test_halves_round_as_in_spark(spark):
     values = [1 / 128, 0.1234565, 1.0000005, 0.3, 2.5e-7, 123.4567895, 0.9999995]
     want = [r[0] for r in spark.createDataFrame([(v,) for v in values], "x double").select(F.round("x", 6)).collect()]
     assert (recommend._rounded(np.array(values)) / 1e6).tolist() == want
+
+
+def test_factor_blocks_are_not_collected_into_rows(spark):
+    factors = spark.createDataFrame([("t", i, float(i), 1.0) for i in range(30)], "g string, id long, f0 double, f1 double")
+    got = als.recommend(factors.withColumnRenamed("id", "u"), factors.withColumnRenamed("id", "i"), "g", "u", "i", n=3, block=7)
+    assert "collect_list" not in got._jdf.queryExecution().toString()
+    assert {r.u: r.i for r in got.where("rank = 1").collect()} == {0: 0} | {u: 29 for u in range(1, 30)}
