@@ -177,11 +177,15 @@ def sort_mixed_types(df: DataFrame, col: str, *tie_breakers) -> DataFrame:
 
     The value's type is inspected once per row into plain sort columns, so
     sampling for the range partitioner and the sort itself compare ordinary
-    values.
+    values.  The ranges are as many as the session's shuffle partitions and are
+    never merged: the keys shrink so well in a shuffle that merging by shuffled
+    size would give one task far more rows than it can hold in memory.
     """
     v = F.col(col)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     typed = df.withColumn("_t", F.schema_of_variant(v))
     ranked = typed.withColumn("_rank", _rank_from_type(v, F.col("_t")))
     keyed = ranked.withColumn("_k", F.struct(*[k.alias(f"k{i}") for i, k in
                                                 enumerate(_typed_keys(v, F.col("_rank")))]))
-    return keyed.orderBy(F.col("_rank"), F.col("_k"), *tie_breakers).drop("_t", "_rank", "_k")
+    order = [F.col("_rank"), F.col("_k"), *tie_breakers]
+    return keyed.drop("_t").repartitionByRange(parts, *order).sortWithinPartitions(*order).drop("_rank", "_k")

@@ -155,3 +155,9 @@ def test_nested_numbers_sort_as_numbers(spark):
     assert [r.t for r in sort_mixed_types(df, "v", F.col("t")).collect()] == [
         'null', '3', '{"a":{"b":9}}', '{"a":{"b":10}}', '[[9]]', '[[9],1]', '[[10]]', '[["1"]]', '[[[2]]]']
     assert df.select(key_type(variant_order_key(F.col("v"))).alias("k")).where("k = 'array'").count() == 5
+
+
+def test_ranges_of_mixed_values_are_not_merged(spark):
+    df = spark.range(1000).select("id", F.col("id").cast("variant").alias("v"))
+    ranges = sort_mixed_types(df, "v", F.col("id")).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert ranges == int(spark.conf.get("spark.sql.shuffle.partitions"))
