@@ -34,6 +34,20 @@ CODEC_SUFFIX = {"none": ".bson", "gz": ".bson.gz", "bz2": ".bson.bz2", "xz": ".b
 _OID = re.compile(r"^[0-9a-fA-F]{24}$")
 
 
+def plain_values(column: pa.Array) -> list:
+    """The Python values of an Arrow column, whole columns at a time where Arrow's own conversion goes value by value."""
+    kind = column.type
+    if pa.types.is_struct(kind) and kind.num_fields:
+        names = [f.name for f in kind]
+        rows = [dict(zip(names, row)) for row in zip(*map(plain_values, column.flatten()))]
+        return [r if known else None for r, known in zip(rows, column.is_valid().to_numpy(zero_copy_only=False))] if column.null_count else rows
+    if pa.types.is_string(kind) or pa.types.is_binary(kind) or (pa.types.is_integer(kind) and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_timestamp(kind):
+        return column.cast(pa.timestamp(kind.unit)).to_pylist()
+    return column.to_pylist(maps_as_pydicts="strict")
+
+
 def _open_out(path: str, codec: str):
     if codec == "none":
         return open(path, "wb")
@@ -101,7 +115,7 @@ class _Writer(DataSourceArrowWriter):
         done, out, size, current = [], None, 0, None
         try:
             for batch in iterator:
-                for row in batch.to_pylist(maps_as_pydicts="strict"):
+                for row in plain_values(batch.to_struct_array()):
                     if self.ranges and row["codec"] != "none":
                         done += self._cut_compressed(row, names)
                         continue
@@ -190,7 +204,7 @@ def write_dump(df: DataFrame, path: str, types: dict[str, str] | None = None, co
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for row in batch.to_pylist(maps_as_pydicts="strict"):
+            for row in plain_values(batch.to_struct_array()):
                 out.append(encode({k: Typed(typed[k], v) if k in typed else v for k, v in row.items()})[:-1])
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["document"])
 

@@ -27,7 +27,7 @@ import gzip
 import lzma
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 from urllib.parse import unquote, urlparse
 
@@ -123,48 +123,54 @@ def split_ranges(files: DataFrame, split_bytes: int = DEFAULT_SPLIT_BYTES) -> Da
     return files.mapInPandas(lambda it: _hop(it, split_bytes), RANGE_SCHEMA)
 
 
-def conform_value(v, t: T.DataType):
-    """A decoded value in the declared type, or None when it does not fit."""
-    if v is None:
-        return None
+def _converter(t: T.DataType) -> Callable:
+    """Function that gives a decoded value in the declared type, or None when it does not fit."""
     if isinstance(t, T.StringType):
-        return v if isinstance(v, str) else None
+        return lambda v: v if isinstance(v, str) else None
     if isinstance(t, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        if isinstance(v, bool) or not isinstance(v, int):
-            return None
-        bits = {T.LongType: 64, T.IntegerType: 32, T.ShortType: 16, T.ByteType: 8}[type(t)]
-        return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+        top = 2 ** ({T.LongType: 64, T.IntegerType: 32, T.ShortType: 16, T.ByteType: 8}[type(t)] - 1)
+        return lambda v: v if isinstance(v, int) and not isinstance(v, bool) and -top <= v < top else None
     if isinstance(t, (T.DoubleType, T.FloatType)):
-        return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+        return lambda v: float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
     if isinstance(t, T.BooleanType):
-        return v if isinstance(v, bool) else None
+        return lambda v: v if isinstance(v, bool) else None
     if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
-        return v if isinstance(v, dt.datetime) else None
+        return lambda v: v if isinstance(v, dt.datetime) else None
     if isinstance(t, T.DateType):
-        return v.date() if isinstance(v, dt.datetime) else None
+        return lambda v: v.date() if isinstance(v, dt.datetime) else None
     if isinstance(t, T.BinaryType):
-        return v if isinstance(v, bytes) else None
+        return lambda v: v if isinstance(v, bytes) else None
     if isinstance(t, T.ArrayType):
-        return [conform_value(x, t.elementType) for x in v] if isinstance(v, list) else None
-    if isinstance(t, T.StructType):
-        if isinstance(v, bytes) and t.names == ["subtype", "data"]:
-            return {"subtype": getattr(v, "subtype", 0), "data": bytes(v)}
-        if isinstance(v, dict) and t.names == ["ref", "id"] and "$ref" in v:
-            v = {"ref": v["$ref"], "id": v.get("$id")}
-        return conform_document(v, t) if isinstance(v, dict) else None
+        element = _converter(t.elementType)
+        return lambda v: [element(x) for x in v] if isinstance(v, list) else None
     if isinstance(t, T.MapType):
-        return {k: conform_value(x, t.valueType) for k, x in v.items()} if isinstance(v, dict) else None
-    return None
+        value = _converter(t.valueType)
+        return lambda v: {k: value(x) for k, x in v.items()} if isinstance(v, dict) else None
+    if isinstance(t, T.StructType):
+        document, binary, reference = document_converter(t), t.names == ["subtype", "data"], t.names == ["ref", "id"]
+
+        def struct(v):
+            if binary and isinstance(v, bytes):
+                return {"subtype": getattr(v, "subtype", 0), "data": bytes(v)}
+            if reference and isinstance(v, dict) and "$ref" in v:
+                v = {"ref": v["$ref"], "id": v.get("$id")}
+            return document(v) if isinstance(v, dict) else None
+
+        return struct
+    return lambda v: None
 
 
-def conform_document(doc: dict, schema: T.StructType) -> dict:
-    return {f.name: conform_value(doc.get(f.name), f.dataType) for f in schema.fields}
+def document_converter(schema: T.StructType) -> Callable[[dict], dict]:
+    """Function that gives a decoded document the fields of ``schema``; types are looked at once, not per document."""
+    fields = [(f.name, _converter(f.dataType)) for f in schema.fields]
+    return lambda doc: {name: convert(doc.get(name)) for name, convert in fields}
 
 
 def decode_ranges(ranges: DataFrame, schema: T.StructType, batch_rows: int = 4096) -> DataFrame:
     """Decode each range into rows of ``schema``; absent or mistyped fields read as null."""
     arrow_schema = to_arrow_schema(schema)
     names = schema.names
+    conform = document_converter(schema)
 
     def flush(rows):
         return pa.RecordBatch.from_pydict(
@@ -180,7 +186,7 @@ def decode_ranges(ranges: DataFrame, schema: T.StructType, batch_rows: int = 409
                     limit = None if end < 0 else end - start
                     rows = []
                     for raw in iter_documents(fh, limit):
-                        rows.append(conform_document(decode(raw), schema))
+                        rows.append(conform(decode(raw)))
                         if len(rows) >= batch_rows:
                             yield flush(rows)
                             rows = []
@@ -197,6 +203,7 @@ def read_dump(spark: SparkSession, path: str, schema: T.StructType, batch_rows:
     References are read as ``ref`` and ``id``, binaries also as ``subtype`` and ``data``.
     """
     arrow_schema = to_arrow_schema(schema)
+    conform = document_converter(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +212,7 @@ def read_dump(spark: SparkSession, path: str, schema: T.StructType, batch_rows:
                 codec = codec_of(f".bson{suffix[0]}") if suffix else "none"
                 with open_decompressed(pa.BufferReader(content.as_buffer()), codec) as stream:
                     documents = iter_documents(stream)
-                    while rows := [conform_document(decode(d), schema) for d in islice(documents, batch_rows)]:
+                    while rows := [conform(decode(d)) for d in islice(documents, batch_rows)]:
                         yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)

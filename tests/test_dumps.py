@@ -6,10 +6,11 @@ import os
 import struct
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
-from tessera.sinks.dumps import export_dump, rechunk_dump, write_dump
+from tessera.sinks.dumps import export_dump, plain_values, rechunk_dump, write_dump
 from tessera.sources import bson
 from tessera.sources.dumps import ingest_dump, ingest_dump_folder, read_dump
 
@@ -146,3 +147,10 @@ def test_special_values_have_their_own_type_codes():
     assert codes == {"reference": 0x0C, "timestamp": 0x11, "regex": 0x0B, "code": 0x0D, "symbol": 0x0E, "objectid": 0x07, "binary": 0x05}
     with pytest.raises(ValueError):
         bson.Typed("unknown", 1)
+
+
+def test_columns_become_the_same_values_as_rows():
+    kind = pa.struct([("s", pa.string()), ("n", pa.int64()), ("b", pa.struct([("data", pa.binary()), ("l", pa.list_(pa.int32()))]))])
+    rows = [{"s": "é", "n": 1 << 40, "b": {"data": b"\0x", "l": [1, None]}}, None, {"s": None, "n": None, "b": None}]
+    assert plain_values(pa.array(rows, kind)) == rows
+    assert plain_values(pa.array(rows, kind).slice(1)) == rows[1:]
