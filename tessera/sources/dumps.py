@@ -225,8 +225,9 @@ def ingest_dump(spark: SparkSession, path: str, schema: T.StructType,
 
     Like Spark's own file splits, a range is at most ``split_bytes`` and at
     most the total size divided by the cluster's cores (but not under 1 MiB),
-    so a few small files still spread over every core.  Files on storage that
-    Python tasks cannot open are read whole.
+    so a few small files still spread over every core.  Many small files share
+    a task up to that size, with a few tasks per core at least.  Files on
+    storage that Python tasks cannot open are read whole.
     """
     if not is_local(path):
         return read_dump(spark, path, schema)
@@ -238,7 +239,7 @@ def ingest_dump(spark: SparkSession, path: str, schema: T.StructType,
     from ..session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     ranges = ranges.checkpoint(eager=True)
-    n = max(1, ranges.count())
+    n = max(1, min(ranges.count(), max(4 * cores, total // split_bytes)))
     return decode_ranges(ranges.repartition(n), schema)
 
 

@@ -149,6 +149,13 @@ def test_special_values_have_their_own_type_codes():
         bson.Typed("unknown", 1)
 
 
+def test_many_small_dumps_share_tasks(spark, tmp_path):
+    export_dump(spark.range(200).repartition(40), str(tmp_path / "d"), codec="gz")
+    read = ingest_dump(spark, str(tmp_path / "d"), T.StructType([T.StructField("id", T.LongType())]))
+    assert read.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in read.collect()) == list(range(200))
+
+
 def test_columns_become_the_same_values_as_rows():
     kind = pa.struct([("s", pa.string()), ("n", pa.int64()), ("b", pa.struct([("data", pa.binary()), ("l", pa.list_(pa.int32()))]))])
     rows = [{"s": "é", "n": 1 << 40, "b": {"data": b"\0x", "l": [1, None]}}, None, {"s": None, "n": None, "b": None}]
