@@ -13,6 +13,7 @@ the result does not depend on the order rows arrive in.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -105,7 +106,7 @@ def _dot_products(left: tuple, right: tuple, shape: tuple[int, int]) -> np.ndarr
 
 
 def _block_similarities(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-    """Similar items of each item of two blocks in the other block."""
+    """The dot products of the items of two blocks, in one row; none if no user has items of both."""
     tenant, a, b = key
     n = left.num_rows
     users = _coded(pa.chunked_array(left["user_id"].chunks + right["user_id"].chunks, left["user_id"].type))[1]
@@ -116,29 +117,47 @@ def _block_similarities(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table
         order = np.argsort(user, kind="stable")
         sides.append((items, np.sqrt(np.bincount(item, count * count, len(items))), (user[order], item[order], count[order])))
     (rows, row_norms, x), (columns, column_norms, y) = sides
-    sims = _dot_products(x, y, (len(rows), len(columns))) / (row_norms[:, None] * column_norms)
+    dots = _dot_products(x, y, (len(rows), len(columns)))
     if a == b:
-        np.fill_diagonal(sims, 0)
-    parts = []
-    for items, others, block, m in ((rows, columns, b, sims), (columns, rows, a, sims.T))[:1 if a == b else 2]:
-        r, c = _best(m)
-        found, first = np.unique(r, return_index=True)
-        offsets = pa.array(np.append(first, len(r)), pa.int32())
-        parts.append(pa.table({
-            TENANT: pa.repeat(tenant, len(found)), "item_id": items.take(pa.array(found)), "block": pa.repeat(block, len(found)),
-            "others": pa.ListArray.from_arrays(offsets, others.take(pa.array(c))),
-            "sims": pa.ListArray.from_arrays(offsets, pa.array(m[r, c]))}))
-    return pa.concat_tables(parts)
+        np.fill_diagonal(dots, 0)
+    kind, packed = _packed(dots)
+    return pa.table({TENANT: [tenant], "a": pa.array([a], pa.int32()), "b": pa.array([b], pa.int32()),
+                     "items": _one_list(rows), "norms": _one_list(pa.array(row_norms)),
+                     "others": _one_list(columns), "other_norms": _one_list(pa.array(column_norms)),
+                     "kind": [kind], "dots": pa.array([packed], pa.binary())}).slice(0, int(dots.any()))
 
 
-def item_similarities(counts: DataFrame, block_rows: int = BLOCK_ITEMS) -> DataFrame:
-    """The similar items of every item, those that share a user: ``(tenant_id, item_id, block, others, sims)``.
+def _one_list(values: pa.Array) -> pa.Array:
+    """A column of one row that lists all the values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _packed(dots: np.ndarray) -> tuple[str, bytes]:
+    """Numbers compressed in the smallest type that holds them all exactly, and that type."""
+    top = dots.max(initial=0)
+    whole = top < 2 ** 32 and (dots == np.floor(dots)).all()
+    kind = np.min_scalar_type(int(top)) if whole else dots.dtype
+    return kind.str, pa.compress(dots.astype(kind).tobytes(), "zstd", asbytes=True)
+
 
-    Each tenant's items are cut into blocks of about ``block_rows``.  A row lists
-    one item's similar items in one block with their similarities, the most
-    similar first, under the order of :func:`similar_items`.  Two blocks of
-    items meet in one group with the counts of their users, which sums their
-    dot products in place, so no pair of items is shuffled once per user.
+def _unpacked(pair: dict) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The items of two blocks and the similarities between them, from a row of :func:`item_similarities`."""
+    items, others = pair["items"].values, pair["others"].values
+    shape, kind = (len(items), len(others)), np.dtype(pair["kind"].as_py())
+    dots = np.frombuffer(pa.decompress(pair["dots"].as_buffer(), shape[0] * shape[1] * kind.itemsize, "zstd"), kind).reshape(shape)
+    return items, others, dots / (pair["norms"].values.to_numpy()[:, None] * pair["other_norms"].values.to_numpy())
+
+
+def item_similarities(counts: DataFrame, block_rows: int = BLOCK_ITEMS) -> DataFrame:
+    """The similarities of all items that share a user, one row for each two blocks of a tenant's items.
+
+    Each tenant's items are cut into blocks of about ``block_rows``.  Two blocks
+    of items meet in one group with the counts of their users, which sums their
+    dot products in place, so no pair of items is shuffled once per user.  A row
+    ``(tenant_id, a, b, items, norms, others, other_norms, kind, dots)`` holds the
+    items of both blocks with the norms of their counts, and all dot products
+    compressed.  These are small whole numbers: about a byte for each pair of
+    items, where a list of similar items would take sixteen.
     """
     kinds = dict(counts.dtypes)
     block = F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int")
@@ -148,8 +167,26 @@ def item_similarities(counts: DataFrame, block_rows: int = BLOCK_ITEMS) -> DataF
     right = c.select(F.explode(F.sequence(F.lit(0), "block")).alias("a"), F.col("block").alias("b"),
                      *(F.col(x).alias(x) for x in (TENANT, "user_id", "item_id", "score")))
     met = left.groupBy(TENANT, "a", "b").cogroup(right.groupBy(TENANT, "a", "b"))
-    return met.applyInArrow(_block_similarities, f"{TENANT} {kinds[TENANT]}, item_id {kinds['item_id']}, block int, "
-                                                 f"others array<{kinds['item_id']}>, sims array<double>")
+    return met.applyInArrow(_block_similarities, f"{TENANT} {kinds[TENANT]}, a int, b int, items array<{kinds['item_id']}>, norms array<double>, "
+                                                 f"others array<{kinds['item_id']}>, other_norms array<double>, kind string, dots binary")
+
+
+def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a table, their values still in Arrow."""
+    return (dict(zip(table.column_names, values)) for values in zip(*table.columns))
+
+
+def _most_similar(n: int):
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``n`` most similar items of each item of two blocks in the other block."""
+        for pair in (row for batch in batches for row in _rows(batch)):
+            items, others, sims = _unpacked(pair)
+            for mine, found, m in ((items, others, sims), (others, items, sims.T))[:1 if pair["a"] == pair["b"] else 2]:
+                r, c = _best(m, n)
+                yield pa.RecordBatch.from_pydict({TENANT: pa.repeat(pair[TENANT], len(r)), "item_id": mine.take(pa.array(r)),
+                                                  "other_id": found.take(pa.array(c)), "sim": m[r, c]})
+
+    return first
 
 
 def similar_items(counts: DataFrame, n: int = 10, sims: DataFrame | None = None) -> DataFrame:
@@ -159,8 +196,8 @@ def similar_items(counts: DataFrame, n: int = 10, sims: DataFrame | None = None)
     ``score`` keeps the unrounded similarity.
     """
     s = sims if sims is not None else item_similarities(counts)
-    first = s.select(TENANT, "item_id", F.explode(F.arrays_zip(
-        F.slice("others", 1, n).alias("other_id"), F.slice("sims", 1, n).alias("sim"))).alias("p")).select(TENANT, "item_id", "p.*")
+    kinds = dict(counts.dtypes)
+    first = s.mapInArrow(_most_similar(n), f"{TENANT} {kinds[TENANT]}, item_id {kinds['item_id']}, other_id {kinds['item_id']}, sim double")
     ranked = top_n(first, [TENANT, "item_id"], [F.round("sim", 6).desc(), F.col("other_id")], n)
     return ranked.select(TENANT, "item_id", F.col("rank").cast("int").alias("rank"),
                          F.col("other_id").alias("similar_item_id"), F.col("sim").alias("score"))
@@ -171,19 +208,20 @@ def _block_scores(n: int):
         """The ``n`` best items of one block that are new to each of some users."""
         users, user = _coded(mine["user_id"])
         count = mine["score"].to_numpy()
-        lists = links["others"].combine_chunks()
-        ends = np.cumsum(lists.value_lengths().to_numpy())
-        items, column = _coded(lists.flatten())
-        sims = links["sims"].combine_chunks().flatten().to_numpy()
-        item = pc.fill_null(pc.index_in(mine["item_id"], links["item_id"]), -1).to_numpy()
-        order = np.argsort(item, kind="stable")
-        bounds = np.searchsorted(item[order], np.arange(links.num_rows + 1))
-        scores = np.zeros((len(users), len(items)))
-        for i in pc.sort_indices(links["item_id"]).to_numpy():
-            others = slice(ends[i - 1] if i else 0, ends[i])
-            for at in range(bounds[i], bounds[i + 1], USERS_AT_ONCE):
-                own = order[at:min(at + USERS_AT_ONCE, bounds[i + 1])]
-                scores[user[own][:, None], column[others]] += count[own][:, None] * sims[others]
+        items, scores = mine["item_id"].slice(0, 0), np.zeros((len(users), 0))
+        for pair in _rows(links.sort_by([("a", "ascending"), ("b", "ascending")]) if len(users) else links.slice(0, 0)):
+            known, items, sims = _unpacked(pair)
+            if pair["b"] != key[2]:
+                known, items, sims = items, known, sims.T
+            if not scores.size:
+                scores = np.zeros((len(users), len(items)))
+            item = pc.fill_null(pc.index_in(mine["item_id"], known), -1).to_numpy()
+            order = np.argsort(item, kind="stable")
+            bounds = np.searchsorted(item[order], np.arange(len(known) + 1))
+            for i, similar in enumerate(np.ascontiguousarray(sims)):
+                for at in range(bounds[i], bounds[i + 1], USERS_AT_ONCE):
+                    own = order[at:min(at + USERS_AT_ONCE, bounds[i + 1])]
+                    scores[user[own]] += count[own][:, None] * similar
         seen = pc.fill_null(pc.index_in(mine["item_id"], items), -1).to_numpy()
         scores[user[seen >= 0], seen[seen >= 0]] = 0
         found = [(at + r, c) for at in range(0, len(users), USERS_AT_ONCE) for r, c in [_best(scores[at:at + USERS_AT_ONCE], n)]]
@@ -206,14 +244,15 @@ def user_recommendations(counts: DataFrame, n: int = 10, sims: DataFrame | None
     if sims is None:
         sims, blocks = item_similarities(counts), _item_blocks(counts, BLOCK_ITEMS)
     else:
-        blocks = sims.groupBy(TENANT).agg((F.max("block") + 1).alias("blocks"))
+        blocks = sims.groupBy(TENANT).agg((F.max("b") + 1).alias("blocks"))
     kinds = dict(counts.dtypes)
     parts = counts.groupBy(TENANT).agg(F.ceil(F.greatest(F.approx_count_distinct("user_id") / block_rows, F.lit(1))).cast("int").alias("parts"))
     mine = counts.join(blocks.join(parts, TENANT), TENANT).select(
         TENANT, F.pmod(F.xxhash64("user_id"), "parts").cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         "user_id", "item_id", F.col("score").cast("double").alias("score"))
     links = sims.join(parts, TENANT).select(
-        TENANT, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "block", "item_id", "others", "sims")
+        TENANT, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.explode(F.array_distinct(F.array("a", "b"))).alias("block"), *(c for c in sims.columns if c != TENANT))
     keys = [TENANT, "part", "block"]
     best = mine.groupBy(*keys).cogroup(links.groupBy(*keys)).applyInArrow(
         _block_scores(n), f"{TENANT} {kinds[TENANT]}, user_id {kinds['user_id']}, item_id {kinds['item_id']}, score double")

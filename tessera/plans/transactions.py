@@ -103,7 +103,7 @@ def tenant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The interaction counts and the similarity table are each computed once
     and checkpointed, since both result tables are built from them.  The
-    similarities are stored as one list per item and block of items.
+    similarities are stored as one compressed row per two blocks of items.
     """
     from ..session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)

@@ -164,6 +164,22 @@ def test_only_the_best_of_each_block_are_shuffled_for_ranking(spark, monkeypatch
     assert df.groupBy(*group).count().agg(F.max("count")).first()[0] == 10
 
 
+def test_similarities_take_few_bytes_for_each_pair_of_items(spark):
+    """One user with every item makes all items similar; their table stays small."""
+    items = 300
+    rows = [("t", 0, i, 1.0 + i % 3) for i in range(items)] + [("t", u, u * i % items, 1.0) for u in range(1, 40) for i in range(1, 5)]
+    found = recommend.item_similarities(recommend.interaction_counts(_counts(spark, rows)), block_rows=100).toArrow()
+    assert 0 < found.nbytes < 2 * items * items
+
+
+def test_scores_that_are_not_whole_numbers(spark):
+    rows = [(t, u, i, c / 7) for t, u, i, c in _random_rows(5)]
+    c = _counts(spark, rows)
+    sims = recommend.item_similarities(c, block_rows=7)
+    got = {(r.tenant_id, r.item_id, r.similar_item_id): r.score for r in recommend.similar_items(c, 10, sims=sims).collect()}
+    assert got == pytest.approx({(*k, j): v for k, found in _brute(rows)[0].items() for j, v in found})
+
+
 def test_lonely_items_and_empty_blocks(spark):
     c = _counts(spark, [("a", 1, 1, 1.0), ("b", 1, 1, 1.0), ("b", 1, 2, 1.0), ("b", 2, 2, 2.0)])
     sims = recommend.item_similarities(c, block_rows=1)
