@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.ids import document_ref_from_map, max_key, min_key
 from tessera.operators.documents import array_member_join, check_mapping, unwrap_single_field, wrap_as_tuples
+from tessera.operators.keyed import latest_per_key
 from tessera.operators.ordering import sort_mixed_types
 from tessera.sinks.collections import load_keyed_table
 from tessera.sources.delimited import ingest_json, scan_delimited
@@ -133,3 +134,12 @@ def test_iso_text_and_schemaless_documents(spark):
     import json
     got = json.loads(docs.select(F.to_json(normalize_schemaless(docs))).first()[0])
     assert got == {"t": 1438846350062, "b": "01ff", "r": {"ref": "devices", "id": "x1"}}
+
+
+def test_latest_row_per_key_shuffles_each_column_once(spark):
+    rows = spark.createDataFrame([(1, 5, "old"), (1, 6, "new"), (2, None, "b"), (2, None, None), (None, 1, "c")], "id int, at int, body string")
+    got = latest_per_key(rows.select("body", "id", "at"), "id", ["at"])
+    assert got.columns == ["body", "id", "at"]
+    assert {tuple(r) for r in got.collect()} == {("new", 1, 6), ("b", 2, None), ("c", None, 1)}
+    grouped, = [x for x in got._jdf.queryExecution().analyzed().toString().splitlines() if "Aggregate" in x]
+    assert grouped.count("body#") == 1
