@@ -42,7 +42,7 @@ def popular_hits(train: DataFrame, held: DataFrame, n: int) -> DataFrame:
 def holdout_hit_rates(tx: DataFrame, n: int = 10) -> DataFrame:
     """Per tenant, how many held-out items the recommender and plain popularity find in lists of ``n``."""
     train, held = hold_out_latest(tx)
-    listed = user_recommendations(interaction_counts(train), n).select(*USER_ITEM, F.lit(1).alias("hit"))
+    listed = user_recommendations(interaction_counts(train), n, users=held).select(*USER_ITEM, F.lit(1).alias("hit"))
     popular = popular_hits(train, held, n).withColumn("popular_hit", F.lit(1))
     return (held.join(listed, USER_ITEM, "left").join(popular, USER_ITEM, "left").groupBy(TENANT)
             .agg(F.count("*").alias("tested"), F.count("hit").alias("hits"), F.count("popular_hit").alias("popular_hits"))

@@ -232,20 +232,24 @@ def _block_scores(n: int):
 
 
 def user_recommendations(counts: DataFrame, n: int = 10, sims: DataFrame | None = None,
-                         block_rows: int = BLOCK_USERS) -> DataFrame:
+                         block_rows: int = BLOCK_USERS, users: DataFrame | None = None) -> DataFrame:
     """For each tenant and user, the ``n`` best items the user has no interaction with.
 
     ``score(u, j) = sum over u's items i of c(u, i) * sim(i, j)``.  About
     ``block_rows`` users of a tenant meet the similarities to one block of its
     items in one group, which adds up their scores and keeps the ``n`` best
     unseen items of each user; only those are shuffled and ranked.  ``sims``
-    are the :func:`item_similarities`, best stored beforehand if given.
+    are the :func:`item_similarities`, best stored beforehand if given.  With
+    ``users``, keys ``(tenant_id, user_id)``, only these users get lists; the
+    similarities come from all counts.
     """
     if sims is None:
         sims, blocks = item_similarities(counts), _item_blocks(counts, BLOCK_ITEMS)
     else:
         blocks = sims.groupBy(TENANT).agg((F.max("b") + 1).alias("blocks"))
     kinds = dict(counts.dtypes)
+    if users is not None:
+        counts = counts.join(users, [TENANT, "user_id"], "left_semi")
     parts = counts.groupBy(TENANT).agg(F.ceil(F.greatest(F.approx_count_distinct("user_id") / block_rows, F.lit(1))).cast("int").alias("parts"))
     mine = counts.join(blocks.join(parts, TENANT), TENANT).select(
         TENANT, F.pmod(F.xxhash64("user_id"), "parts").cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),

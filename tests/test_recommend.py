@@ -180,6 +180,17 @@ def test_scores_that_are_not_whole_numbers(spark):
     assert got == pytest.approx({(*k, j): v for k, found in _brute(rows)[0].items() for j, v in found})
 
 
+def test_only_tested_users_get_lists(spark, monkeypatch):
+    """Users with a single item have nothing held out, so no list is made for them."""
+    rows = [("t", u, i) for u in range(4) for i in range(u, u + 4)] + [("t", u, 2) for u in range(10, 30)]
+    tx = spark.createDataFrame([(*r, k) for k, r in enumerate(rows)], "tenant_id string, user_id long, item_id long, transaction_id long")
+    ranked = []
+    monkeypatch.setattr(recommend, "top_n", lambda df, *rest: ranked.append(df) or top_n(df, *rest))
+    rates = evaluate.holdout_hit_rates(tx.withColumn("uploaded_at", F.col("transaction_id")))
+    assert rates.first().tested == 4
+    assert {r.user_id for r in ranked[0].select("user_id").distinct().collect()} == set(range(4))
+
+
 def test_lonely_items_and_empty_blocks(spark):
     c = _counts(spark, [("a", 1, 1, 1.0), ("b", 1, 1, 1.0), ("b", 1, 2, 1.0), ("b", 2, 2, 2.0)])
     sims = recommend.item_similarities(c, block_rows=1)
